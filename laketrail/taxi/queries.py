@@ -8,10 +8,15 @@ definition (a top-k), never a cap on input.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.profile import profile_columns
-from laketrail.taxi import green, reports, tables, yellow
+from laketrail.plans import catalog
+from laketrail.session import run_dir
+from laketrail.sinks import files as sink_files
+from laketrail.taxi import green, jobs, pipeline, reports, schemas, tables, yellow
 
 
 def _clean_green(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,3 +161,191 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables.prepare(spark)
     return query_parquet_path(spark, tables.table_path(data_dir, "yellow_trips"))
+
+
+# ---------------------------------------------------------------------------
+# Load jobs and the catalog
+
+
+def green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean green trips and replace the managed table taxidb.greentaxis."""
+    tables.prepare(spark)
+    return jobs.green_trips_job(spark, tables.table_path(data_dir, "green_trips"))
+
+
+def zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the zone dimension into the managed table taxidb.taxizones."""
+    tables.prepare(spark)
+    return jobs.zones_job(spark, tables.table_path(data_dir, "taxi_zones"))
+
+
+def database_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create taxidb if missing, run both load jobs and list its tables."""
+    tables.prepare(spark)
+    jobs.ensure_trip_database(spark)
+    jobs.ensure_trip_database(spark)
+    jobs.green_trips_job(spark, tables.table_path(data_dir, "green_trips"))
+    jobs.zones_job(spark, tables.table_path(data_dir, "taxi_zones"))
+    listed = catalog.list_tables(spark, jobs.TRIP_DATABASE)
+    return listed.where(listed["table_name"].isin(jobs.GREEN_TABLE, jobs.ZONES_TABLE))
+
+
+def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the green table, drop it (then again with IF EXISTS) and list
+    what is left under its name: nothing."""
+    tables.prepare(spark)
+    jobs.green_trips_job(spark, tables.table_path(data_dir, "green_trips"))
+    name = f"{jobs.TRIP_DATABASE}.{jobs.GREEN_TABLE}"
+    catalog.drop_table(spark, name)
+    catalog.drop_table(spark, name, if_exists=True)
+    listed = catalog.list_tables(spark, jobs.TRIP_DATABASE)
+    return listed.where(listed["table_name"] == jobs.GREEN_TABLE).select("table_name")
+
+
+def table_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declared schema of the loaded trip and zone tables, one row per column."""
+    tables.prepare(spark)
+    jobs.green_trips_job(spark, tables.table_path(data_dir, "green_trips"))
+    jobs.zones_job(spark, tables.table_path(data_dir, "taxi_zones"))
+    green_rows = catalog.table_schema_rows(spark, f"{jobs.TRIP_DATABASE}.{jobs.GREEN_TABLE}")
+    zone_rows = catalog.table_schema_rows(spark, f"{jobs.TRIP_DATABASE}.{jobs.ZONES_TABLE}")
+    return green_rows.unionByName(zone_rows)
+
+
+def sql_over_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean green trips as temp view GreenTaxiTripData, queried in SQL."""
+    tables.prepare(spark)
+    _clean_green(spark, data_dir).createOrReplaceTempView("GreenTaxiTripData")
+    return spark.sql("SELECT PassengerCount, PickupTime FROM GreenTaxiTripData WHERE PickupLocationID = 1")
+
+
+# ---------------------------------------------------------------------------
+# File writers
+
+
+def parquet_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean green trips written to a Parquet folder and read back."""
+    tables.prepare(spark)
+    out = run_dir(spark, "green-parquet")
+    sink_files.write_parquet(_clean_green(spark, data_dir), out)
+    return spark.read.schema(schemas.CLEAN_GREEN).parquet(out)
+
+
+def csv_write_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean green trips exported as CSV with a header and read back."""
+    tables.prepare(spark)
+    out = run_dir(spark, "green-csv")
+    sink_files.write_csv(_clean_green(spark, data_dir), out)
+    return sink_files.read_csv_back(spark, out, schemas.CLEAN_GREEN)
+
+
+def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw green trips laid out per vendor; vendor 2 read back."""
+    tables.prepare(spark)
+    out = run_dir(spark, "green-by-vendor")
+    sink_files.write_partitioned(tables.green_trips(spark, data_dir), out, ["VendorId"])
+    back = sink_files.read_partitioned(spark, out, schemas.GREEN)
+    return back.where(back["VendorId"] == 2)
+
+
+# ---------------------------------------------------------------------------
+# Layered pipeline
+
+
+def _store(spark: SparkSession):
+    root = run_dir(spark, "lake")
+    return pipeline.open_store(spark, "lake_" + root.rsplit("-", 1)[-1], root)
+
+
+def _refresh(spark: SparkSession, data_dir: str, names: list[str]):
+    store = _store(spark)
+    when = dt.datetime.now(dt.timezone.utc)
+    views = {
+        v.name: v
+        for v in pipeline.layered_views(
+            tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips"), when
+        )
+    }
+    for name in names:
+        store.refresh(views[name], when)
+    return store
+
+
+def zones_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw zones stored as TaxiZones_Bronze."""
+    tables.prepare(spark)
+    return _refresh(spark, data_dir, [pipeline.ZONES_BRONZE]).read(pipeline.ZONES_BRONZE)
+
+
+def zones_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones with a present, positive ID stored as TaxiZones_Silver."""
+    tables.prepare(spark)
+    store = _refresh(spark, data_dir, [pipeline.ZONES_BRONZE, pipeline.ZONES_SILVER])
+    return store.read(pipeline.ZONES_SILVER)
+
+
+def yellow_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips with file name and load time, stored per vendor."""
+    tables.prepare(spark)
+    return _refresh(spark, data_dir, [pipeline.YELLOW_BRONZE_VIEW]).read(pipeline.YELLOW_BRONZE_VIEW)
+
+
+def yellow_silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule-checked yellow trips with pickup date parts, per pickup zone."""
+    tables.prepare(spark)
+    store = _refresh(spark, data_dir, [pipeline.YELLOW_BRONZE_VIEW, pipeline.YELLOW_SILVER_VIEW])
+    return store.read(pipeline.YELLOW_SILVER_VIEW)
+
+
+def gold_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored gold summary per pickup and drop location."""
+    tables.prepare(spark)
+    store = _refresh(
+        spark, data_dir, [pipeline.YELLOW_BRONZE_VIEW, pipeline.YELLOW_SILVER_VIEW, pipeline.GOLD_BY_LOCATION]
+    )
+    return store.read(pipeline.GOLD_BY_LOCATION)
+
+
+def gold_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored gold summary per pickup zone and borough."""
+    tables.prepare(spark)
+    store = _refresh(
+        spark,
+        data_dir,
+        [
+            pipeline.ZONES_BRONZE,
+            pipeline.ZONES_SILVER,
+            pipeline.YELLOW_BRONZE_VIEW,
+            pipeline.YELLOW_SILVER_VIEW,
+            pipeline.GOLD_BY_ZONE,
+        ],
+    )
+    return store.read(pipeline.GOLD_BY_ZONE)
+
+
+def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all six datasets in order; returns the gold-by-zone result."""
+    tables.prepare(spark)
+    store = _store(spark)
+    pipeline.refresh_all(
+        store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
+    )
+    return store.read(pipeline.GOLD_BY_ZONE)
+
+
+def describe_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types, comments and partitioning of the stored silver table."""
+    tables.prepare(spark)
+    store = _refresh(spark, data_dir, [pipeline.YELLOW_BRONZE_VIEW, pipeline.YELLOW_SILVER_VIEW])
+    name = pipeline.YELLOW_SILVER_VIEW
+    return catalog.describe_columns(spark, store.table_name(name), order=store.declared_columns(name))
+
+
+def table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table descriptions of the datasets after a full refresh."""
+    tables.prepare(spark)
+    store = _store(spark)
+    pipeline.refresh_all(
+        store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
+    )
+    return pipeline.stored_comments(store)
