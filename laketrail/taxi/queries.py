@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.profile import profile_columns
 from laketrail.plans import catalog
+from laketrail.plans.versioned import VersionedTable
 from laketrail.session import run_dir
 from laketrail.sinks import files as sink_files
-from laketrail.taxi import green, jobs, pipeline, reports, schemas, tables, yellow
+from laketrail.taxi import green, history, jobs, pipeline, reports, schemas, tables, yellow
 
 
 def _clean_green(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,3 +350,148 @@ def table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
     )
     return pipeline.stored_comments(store)
+
+
+# ---------------------------------------------------------------------------
+# The versioned green table
+
+
+def _green_table(spark: SparkSession, data_dir: str):
+    return history.create_green_table(spark, run_dir(spark, history.TABLE_NAME), tables.green_trips(spark, data_dir))
+
+
+def _scenario(spark: SparkSession, data_dir: str):
+    return history.run_scenario(
+        spark,
+        run_dir(spark, history.TABLE_NAME),
+        tables.green_trips(spark, data_dir),
+        tables.green_trip_changes(spark, data_dir),
+    ).table
+
+
+def versioned_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Green trips written as a new version of GreenTaxis, per vendor."""
+    tables.prepare(spark)
+    table = history.open_table(spark, run_dir(spark, history.TABLE_NAME))
+    table.overwrite(tables.green_trips(spark, data_dir), history.PARTITION_BY, schema=schemas.GREEN)
+    return table.read()
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GreenTaxis after appending every change row, without de-duplication."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    table.append(tables.green_trip_changes(spark, data_dir))
+    return table.read()
+
+
+def insert_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GreenTaxis after inserting one literal trip by column list."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    table.insert_values([history.INSERT_ROW])
+    return table.read()
+
+
+def enforce_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of a rejected insert that do not fit the column types."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    return history.rejected_values(spark, table, [history.BAD_TYPE_ROW])
+
+
+def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GreenTaxis after the literal insert and setting rate code 2 on vendor 4."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    table.insert_values([history.INSERT_ROW])
+    table.update(history.UPDATE_SET, history.UPDATE_WHERE)
+    return table.read()
+
+
+def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GreenTaxis after removing trips with a non-positive distance."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    table.delete(history.DELETE_WHERE)
+    return table.read()
+
+
+def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GreenTaxis after merging the change file."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    table.merge(tables.green_trip_changes(spark, data_dir), schemas.GREEN_MERGE_KEYS, history.MERGE_UPDATES)
+    return table.read()
+
+
+def add_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts to add the passenger rule at 6 and then at 9."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    return history.attempt_rules(table, history.RULE_NAME, [history.RULE_AT_MOST_6, history.RULE_AT_MOST_9])
+
+
+def enforce_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two writes under the passenger rule: the change rows, then a
+    10-passenger trip."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    table.add_constraint(history.RULE_NAME, history.RULE_AT_MOST_9)
+    writes = [
+        tables.green_trip_changes(spark, data_dir),
+        history.literal_rows_frame(spark, [history.TOO_MANY_PASSENGERS_ROW]),
+    ]
+    return history.checked_writes(table, writes)
+
+
+def history_scenario(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Version, operation and row count after replaying the change sequence."""
+    tables.prepare(spark)
+    return history.version_summary(_scenario(spark, data_dir))
+
+
+def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Committed operations of the replayed table, newest first."""
+    tables.prepare(spark)
+    return _scenario(spark, data_dir).history().select("version", "timestamp", "operation", "num_rows")
+
+
+def read_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed table as of version 4 (just before the merge)."""
+    tables.prepare(spark)
+    return _scenario(spark, data_dir).read(version=4)
+
+
+def read_as_of_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed table as of the commit time of version 4."""
+    tables.prepare(spark)
+    table = _scenario(spark, data_dir)
+    when = table.history().where("version = 4").select("timestamp").collect()[0][0]
+    return table.read(timestamp=when)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added and removed by the merge (version 4 to 5)."""
+    tables.prepare(spark)
+    return _scenario(spark, data_dir).diff(4, 5)
+
+
+def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replayed table compacted into one file per vendor."""
+    tables.prepare(spark)
+    table = _scenario(spark, data_dir)
+    table.compact()
+    return table.read()
+
+
+def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows plus bronze rows appended with a new CabNumber column."""
+    tables.prepare(spark)
+    yellow_raw = tables.yellow_trips(spark, data_dir)
+    silver = yellow.silver_rows(yellow_raw).drop("CreatedOn")
+    table = VersionedTable(spark, run_dir(spark, "YellowSilver"), "YellowSilver")
+    table.create(silver)
+    incoming = yellow.silver_candidates(yellow_raw.where("RideId > 0"), extra=["CabNumber"]).drop("CreatedOn")
+    table.append(incoming, evolve=True)
+    return table.read()
