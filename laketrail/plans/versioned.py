@@ -114,9 +114,17 @@ class VersionedTable:
             self._history = sorted(rows, key=lambda r: r["version"])
         return self._history
 
+    def reload(self) -> None:
+        """Forget the cached history; the next call reads it from storage."""
+        self._history = None
+
     def exists(self) -> bool:
         return bool(self._history_rows())
 
+    def history_entry(self, version: int):
+        """The history row of a committed version."""
+        return self._entry(version)
+
     def latest_version(self) -> int:
         rows = self._history_rows()
         if not rows:

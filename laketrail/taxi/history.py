@@ -142,7 +142,7 @@ def checked_writes(table: VersionedTable, writes: list[DataFrame]) -> DataFrame:
         try:
             before = table.latest_version()
             table.append(df, operation="write")
-            offered = int(table._entry(table.latest_version())["rows_inserted"])
+            offered = int(table.history_entry(table.latest_version())["rows_inserted"])
             rows.append((i, offered, 0, table.latest_version() > before))
         except RuleViolation as exc:
             broken = sum(v for k, v in exc.counts.items() if k is not None)

@@ -16,9 +16,11 @@ ZONES_TABLE = "taxizones"
 
 
 def ensure_trip_database(spark: SparkSession, database: str = TRIP_DATABASE, location: str | None = None) -> None:
-    """Create the trip database if missing, under the shared folder unless
-    a location is given."""
-    ensure_database(spark, database, location or f"{shared_dir(spark)}/warehouse/{database}.db")
+    """Create the trip database if missing.  Unless a location is given it
+    goes under the shared folder, in a folder of this Spark application, so
+    managed-table folders left by another application cannot collide."""
+    app = spark.sparkContext.applicationId
+    ensure_database(spark, database, location or f"{shared_dir(spark)}/warehouse/{app}/{database}.db")
 
 
 def green_trips_job(spark: SparkSession, green_path: str, database: str = TRIP_DATABASE,

@@ -17,7 +17,7 @@ from laketrail.plans import catalog
 from laketrail.plans.versioned import VersionedTable
 from laketrail.session import run_dir
 from laketrail.sinks import files as sink_files
-from laketrail.taxi import green, history, jobs, pipeline, reports, schemas, tables, yellow
+from laketrail.taxi import csv_jobs, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
 
 
 def _clean_green(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,3 +495,50 @@ def evolve_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     incoming = yellow.silver_candidates(yellow_raw.where("RideId > 0"), extra=["CabNumber"]).drop("CreatedOn")
     table.append(incoming, evolve=True)
     return table.read()
+
+
+# ---------------------------------------------------------------------------
+# Landed CSV lines
+
+
+def csv_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed green lines that do not fit the declared schema, quarantined."""
+    tables.prepare(spark)
+    return csv_jobs.quarantine_bad_lines(tables.green_csv_lines(spark, data_dir), run_dir(spark, "quarantine"))
+
+
+def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five lines of each landed green file."""
+    tables.prepare(spark)
+    return csv_jobs.preview(tables.green_csv_lines(spark, data_dir), 5)
+
+
+# ---------------------------------------------------------------------------
+# Incremental loads
+
+
+def yellow_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow files ingested incrementally into bronze."""
+    tables.prepare(spark)
+    out = run_dir(spark, "yellow-bronze-stream")
+    return streams.yellow_bronze_stream(
+        spark, tables.table_path(data_dir, "yellow_trips"), f"{out}/bronze", f"{out}/_checkpoint"
+    )
+
+
+def gold_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-location gold summary maintained from a yellow stream."""
+    tables.prepare(spark)
+    out = run_dir(spark, "gold-stream")
+    return streams.gold_by_location_stream(
+        spark, tables.table_path(data_dir, "yellow_trips"), f"{out}/gold", f"{out}/_checkpoint"
+    )
+
+
+def green_changes_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change rows merged into GreenTaxis batch by batch."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    return streams.green_changes_stream_merge(
+        spark, tables.table_path(data_dir, "green_trip_changes"), table, f"{table.root}/_stream_checkpoint"
+    )
