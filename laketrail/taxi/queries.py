@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.profile import profile_columns
 from laketrail.plans import catalog
-from laketrail.plans.versioned import VersionedTable
+from laketrail.plans.versioned import MergeConflict, VersionedTable
 from laketrail.session import run_dir
 from laketrail.sinks import files as sink_files
 from laketrail.taxi import csv_jobs, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
@@ -418,10 +418,15 @@ def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """GreenTaxis after merging the change file."""
+    """GreenTaxis after merging the change file.  A merge in which several
+    change rows match one trip is rejected; the table then stays as it was
+    and that unchanged state is returned."""
     tables.prepare(spark)
     table = _green_table(spark, data_dir)
-    table.merge(tables.green_trip_changes(spark, data_dir), schemas.GREEN_MERGE_KEYS, history.MERGE_UPDATES)
+    try:
+        table.merge(tables.green_trip_changes(spark, data_dir), schemas.GREEN_MERGE_KEYS, history.MERGE_UPDATES)
+    except MergeConflict:
+        pass
     return table.read()
 
 
