@@ -162,8 +162,12 @@ def conform(df: DataFrame, schema: T.StructType, allow_new_columns: bool = False
     value does not fit its column type; the error names the columns.
     """
     by_lower, unknown = _resolve(df, schema, allow_new_columns)
-    bad = type_violations(df, schema)
-    if not bad.isEmpty():
+    src_types = {c.lower(): t for c, t in ((f.name, f.dataType) for f in df.schema.fields)}
+    needs_check = any(
+        f.name.lower() in src_types and src_types[f.name.lower()] != f.dataType for f in schema.fields
+    )
+    bad = type_violations(df, schema) if needs_check else None
+    if bad is not None and not bad.isEmpty():
         sample = bad.limit(20).collect()
         cols = sorted({r["column_name"] for r in sample})
         shown = "; ".join(f"{r['column_name']}={r['bad_value']!r}" for r in sample[:5])

@@ -313,13 +313,10 @@ class VersionedTable:
             txn[0] if txn else None,
             int(txn[1]) if txn else None,
         )
-        (
-            self.spark.createDataFrame([entry], HISTORY_SCHEMA)
-            .coalesce(1)
-            .write.mode("overwrite")
-            .parquet(f"{self.root}/_history/{version:012d}")
-        )
-        self._history = None
+        committed = self.spark.createDataFrame([entry], HISTORY_SCHEMA)
+        committed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_history/{version:012d}")
+        # Single writer: the committed row joins the cached history directly.
+        self._history = [*rows, committed.collect()[0]] if self._history is not None else None
         return version
 
     def _check_constraints(self, rows: DataFrame, constraints: Mapping[str, str], what: str) -> None:

@@ -105,6 +105,8 @@ class ViewStore:
         self.spark = spark
         self.database = database
         self.root = root.rstrip("/")
+        self._pending_log: list[tuple] = []
+        self._buffer_log = False
         ensure_database(spark, database, f"{self.root}/{database}.db")
 
     def table_name(self, view: str) -> str:
@@ -180,9 +182,17 @@ class ViewStore:
             (refresh_id, view.name, when, status, r.name, r.action, counts.get(None), counts.get(r.name))
             for r in view.rules
         ] or [(refresh_id, view.name, when, status, None, None, None, None)]
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{self.root}/_refresh_log"
-        )
+        self._pending_log.extend(rows)
+        if not self._buffer_log:
+            self.flush_log()
+
+    def flush_log(self) -> None:
+        """Append the buffered refresh records to the refresh log table."""
+        if self._pending_log:
+            rows, self._pending_log = self._pending_log, []
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+                f"{self.root}/_refresh_log"
+            )
 
     def refresh_log(self) -> DataFrame:
         """Every recorded refresh with its per-rule counts."""
@@ -196,15 +206,20 @@ def refresh_in_order(store: ViewStore, views: Sequence[View], depends_on: dict[s
     not, is skipped and keeps its previous result too."""
     failed: set[str] = set()
     results = []
-    for view in views:
-        blocked = [d for d in depends_on.get(view.name, ()) if d in failed]
-        if blocked:
-            failed.add(view.name)
-            results.append(RefreshResult(view.name, False, {}, f"skipped: upstream failed ({', '.join(blocked)})"))
-            continue
-        try:
-            results.append(store.refresh(view, refreshed_at))
-        except RuleViolation as exc:
-            failed.add(view.name)
-            results.append(RefreshResult(view.name, False, exc.counts, str(exc)))
+    store._buffer_log = True
+    try:
+        for view in views:
+            blocked = [d for d in depends_on.get(view.name, ()) if d in failed]
+            if blocked:
+                failed.add(view.name)
+                results.append(RefreshResult(view.name, False, {}, f"skipped: upstream failed ({', '.join(blocked)})"))
+                continue
+            try:
+                results.append(store.refresh(view, refreshed_at))
+            except RuleViolation as exc:
+                failed.add(view.name)
+                results.append(RefreshResult(view.name, False, exc.counts, str(exc)))
+    finally:
+        store._buffer_log = False
+        store.flush_log()
     return results
