@@ -14,14 +14,16 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laketrail.functions import rule_holds, timestamp_literal
+from laketrail.functions import timestamp_literal
 
 
 def keep_positive(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep rows whose listed columns are all > 0.  NULL fails the test."""
+    """Keep rows whose listed columns are all > 0.  NULL fails the test: a
+    filter keeps only rows where the condition is TRUE, and the plain
+    comparison lets Parquet skip row groups on it."""
     cond = None
     for name in columns:
-        term = rule_holds(F.col(name) > 0)
+        term = F.col(name) > 0
         cond = term if cond is None else cond & term
     return df.where(cond) if cond is not None else df
 

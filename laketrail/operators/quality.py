@@ -81,10 +81,13 @@ def rule_report(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 
 def keep_passing(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Drop rows that break any of the given rules."""
+    """Drop rows that break any of the given rules.  A filter keeps only
+    rows where its condition is TRUE, so the bare predicates are used:
+    NULL still fails, and simple comparisons reach the Parquet scan."""
     cond = None
     for r in rules:
-        cond = r.holds() if cond is None else cond & r.holds()
+        term = F.expr(r.expression)
+        cond = term if cond is None else cond & term
     return df.where(cond) if cond is not None else df
 
 
