@@ -13,6 +13,7 @@ from laketrail.taxi.schemas import ZONES
 TRIP_DATABASE = "taxidb"
 GREEN_TABLE = "greentaxis"
 ZONES_TABLE = "taxizones"
+QUARANTINE_TABLE = "greentaxis_quarantine"
 
 
 def ensure_trip_database(spark: SparkSession, database: str = TRIP_DATABASE, location: str | None = None) -> None:
@@ -46,3 +47,12 @@ def zones_job(spark: SparkSession, zones_path: str, database: str = TRIP_DATABAS
     zones = spark.read.schema(ZONES).parquet(zones_path)
     ensure_trip_database(spark, database)
     return replace_table(zones, f"{database}.{table}")
+
+
+def green_quarantine_job(spark: SparkSession, green_path: str, database: str = TRIP_DATABASE,
+                         table: str = QUARANTINE_TABLE) -> DataFrame:
+    """Store the rows the green job rejects, with the reason, in a managed
+    table beside the clean trip table; returns the table."""
+    rejected = green.quarantine_green(spark, green_path)
+    ensure_trip_database(spark, database)
+    return replace_table(rejected, f"{database}.{table}")

@@ -107,9 +107,10 @@ def unmatched_zone_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def green_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Green rows the cleaning job rejects, with the step that removed them."""
+    """Green rows the cleaning job rejects, with the step that removed them,
+    stored beside the clean trip table as taxidb.greentaxis_quarantine."""
     tables.prepare(spark)
-    return green.quarantine_green(spark, tables.table_path(data_dir, "green_trips"))
+    return jobs.green_quarantine_job(spark, tables.table_path(data_dir, "green_trips"))
 
 
 def top_routes_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

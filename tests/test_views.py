@@ -101,3 +101,16 @@ def test_database_lifecycle_and_drop(spark, sf0001):
         catalog.drop_database(spark, jobs.TRIP_DATABASE, cascade=False)
     catalog.drop_database(spark, jobs.TRIP_DATABASE, cascade=True)
     assert not spark.catalog.databaseExists(jobs.TRIP_DATABASE)
+
+
+def test_drop_table_removes_its_data(spark, sf0001):
+    import os
+
+    from laketrail.session import local_path
+    from laketrail.taxi import queries
+
+    queries.green_trips_job(spark, sf0001)
+    location = spark.sql("DESCRIBE TABLE EXTENDED taxidb.greentaxis").where("col_name = 'Location'").collect()[0][1]
+    assert os.path.exists(local_path(location))
+    assert queries.drop_table(spark, sf0001).count() == 0
+    assert not os.path.exists(local_path(location))
