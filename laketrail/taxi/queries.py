@@ -548,3 +548,21 @@ def green_changes_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.green_changes_stream_merge(
         spark, tables.table_path(data_dir, "green_trip_changes"), table, f"{table.root}/_stream_checkpoint"
     )
+
+
+# ---------------------------------------------------------------------------
+# Further reports
+
+
+def hourly_demand_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides and revenue per fleet, pickup borough and hour of day."""
+    tables.prepare(spark)
+    return reports.hourly_demand_by_borough(
+        _clean_green(spark, data_dir), _silver(spark, data_dir), _silver_zones(spark, data_dir)
+    )
+
+
+def trip_speed_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average yellow trip speed per pickup borough."""
+    tables.prepare(spark)
+    return reports.trip_speed_by_borough(_silver(spark, data_dir), _silver_zones(spark, data_dir))

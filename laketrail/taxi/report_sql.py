@@ -305,3 +305,29 @@ FILE_INVENTORY_SQL = """
 SELECT file_name, COUNT(*) AS lines, SUM(octet_length(encode(line)) + 1) AS bytes
 FROM green_csv_lines GROUP BY file_name
 """
+
+HOURLY_DEMAND_BY_BOROUGH_SQL = f"""
+WITH {CLEAN_GREEN_CTE}, {SILVER_CTE},
+trips AS (
+    SELECT 'green' AS fleet, PickupLocationId, CAST(hour(timezone('UTC', PickupTime)) AS INTEGER) AS pickup_hour,
+           TotalAmount FROM clean
+    UNION ALL
+    SELECT 'yellow', PickupLocationId, CAST(hour(timezone('UTC', PickupTime)) AS INTEGER), TotalAmount FROM silver
+)
+SELECT t.fleet, z.Borough, t.pickup_hour, COUNT(*) AS rides, SUM(t.TotalAmount) AS revenue
+FROM trips t JOIN zones_silver z ON t.PickupLocationId = z.LocationID
+GROUP BY t.fleet, z.Borough, t.pickup_hour
+"""
+
+TRIP_SPEED_BY_BOROUGH_SQL = f"""
+WITH {SILVER_CTE},
+timed AS (
+    SELECT PickupLocationId, TripDistance,
+           (floor(epoch(DropTime)) - floor(epoch(PickupTime))) / 3600.0 AS hours
+    FROM silver WHERE floor(epoch(DropTime)) - floor(epoch(PickupTime)) > 0
+)
+SELECT z.Borough, COUNT(*) AS trips, SUM(t.TripDistance) AS total_miles, SUM(t.hours) AS total_hours,
+       SUM(t.TripDistance) / SUM(t.hours) AS avg_mph
+FROM timed t JOIN zones_silver z ON t.PickupLocationId = z.LocationID
+GROUP BY z.Borough
+"""

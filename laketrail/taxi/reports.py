@@ -209,3 +209,45 @@ def amount_quantiles_by_borough(silver: DataFrame, zones: DataFrame, accuracy: i
     return joined.groupBy("Borough").agg(F.count(F.lit(1)).alias("rides"), q.alias("_q")).select(
         "Borough", "rides", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90")
     )
+
+
+def hourly_demand_by_borough(clean_green: DataFrame, silver_yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Rides and revenue per fleet, pickup borough and pickup hour (UTC).
+
+    Trips are counted per (fleet, pickup ID, hour) first, so the zone join
+    sees at most a few thousand rows; trips whose pickup has no zone row
+    are left out.
+    """
+    def per_zone_hour(df, fleet):
+        return df.select(
+            F.lit(fleet).alias("fleet"), "PickupLocationId", F.hour("PickupTime").alias("pickup_hour"), "TotalAmount"
+        )
+
+    trips = per_zone_hour(clean_green, "green").unionByName(per_zone_hour(silver_yellow, "yellow"))
+    counted = trips.groupBy("fleet", "PickupLocationId", "pickup_hour").agg(
+        F.count(F.lit(1)).alias("_rides"), F.sum("TotalAmount").alias("_revenue")
+    )
+    z = broadcast_if_small(zones.select("LocationID", "Borough"))
+    joined = counted.join(z, counted["PickupLocationId"] == z["LocationID"], "inner")
+    return joined.groupBy("fleet", "Borough", "pickup_hour").agg(
+        F.sum("_rides").cast("long").alias("rides"), F.sum("_revenue").alias("revenue")
+    )
+
+
+def trip_speed_by_borough(silver_yellow: DataFrame, zones: DataFrame) -> DataFrame:
+    """Distance-weighted average speed (miles per hour) of trips with a
+    positive duration, per pickup borough: total miles over total hours."""
+    seconds = F.unix_timestamp("DropTime") - F.unix_timestamp("PickupTime")
+    timed = silver_yellow.where(seconds > 0).select(
+        "PickupLocationId", "TripDistance", (seconds / F.lit(3600.0)).alias("_hours")
+    )
+    per_id = timed.groupBy("PickupLocationId").agg(
+        F.count(F.lit(1)).alias("_trips"), F.sum("TripDistance").alias("_miles"), F.sum("_hours").alias("_h")
+    )
+    z = broadcast_if_small(zones.select("LocationID", "Borough"))
+    joined = per_id.join(z, per_id["PickupLocationId"] == z["LocationID"], "inner")
+    return joined.groupBy("Borough").agg(
+        F.sum("_trips").cast("long").alias("trips"),
+        F.sum("_miles").alias("total_miles"),
+        F.sum("_h").alias("total_hours"),
+    ).withColumn("avg_mph", F.col("total_miles") / F.col("total_hours"))

@@ -45,6 +45,8 @@ CASES = [
     (q.merge_upsert, sql.MERGE_UPSERT_SQL),
     (q.green_changes_stream_merge, sql.MERGE_UPSERT_SQL),
     (q.raw_preview, sql.RAW_PREVIEW_SQL),
+    (q.hourly_demand_by_borough, sql.HOURLY_DEMAND_BY_BOROUGH_SQL),
+    (q.trip_speed_by_borough, sql.TRIP_SPEED_BY_BOROUGH_SQL),
 ]
 
 
@@ -56,7 +58,7 @@ def test_matches_sql(spark, sf001, query, statement):
 ODD_CASES = [c for c in CASES if c[0].__name__ in {
     "daily_revenue", "cleaning_row_counts", "trip_column_profile", "route_average_amount", "payment_type_mix",
     "late_trip_report", "redelivered_rides", "unmatched_zone_ids", "cab_daily_activity", "gold_by_zone",
-    "delete_where", "green_trips_job",
+    "delete_where", "green_trips_job", "hourly_demand_by_borough", "trip_speed_by_borough",
 }]
 
 

@@ -34,9 +34,11 @@ def test_gold_stream_equals_batch_gold(spark, sf0001):
         spark, tables.table_path(sf0001, "yellow_trips"), f"{out}/gold", f"{out}/_cp"
     )
     batch = yellow.gold_by_location(yellow.silver_rows(tables.yellow_trips(spark, sf0001)))
-    key = lambda r: (r["PickupLocationId"], r["DropLocationId"])
-    got_rows = {key(r): (r["TotalRides"], round(r["TotalDistance"], 6)) for r in got.collect()}
-    exp_rows = {key(r): (r["TotalRides"], round(r["TotalDistance"], 6)) for r in batch.collect()}
+    def by_pair(df):
+        return {(r["PickupLocationId"], r["DropLocationId"]): (r["TotalRides"], round(r["TotalDistance"], 6))
+                for r in df.collect()}
+
+    got_rows, exp_rows = by_pair(got), by_pair(batch)
     assert got_rows == exp_rows
 
 
