@@ -1,0 +1,29 @@
+"""Projection helpers for SQL-text expressions and positional names."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def with_sql_columns(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Keep every column and add (or replace) columns given as SQL text,
+    e.g. ``{"TripMonth": "month(PickupTime)"}``."""
+    return df.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def where_sql(df: DataFrame, *conditions: str) -> DataFrame:
+    """Filter on SQL text; several conditions are ANDed, and a row whose
+    condition is NULL is dropped."""
+    for text in conditions:
+        df = df.where(text)
+    return df
+
+
+def name_positionally(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename all columns in order (for headerless files read as _c0, _c1...)."""
+    if len(names) != len(df.columns):
+        raise ValueError(f"expected {len(df.columns)} names, got {len(names)}")
+    return df.toDF(*names)

@@ -48,6 +48,9 @@ IDENTITY = [ROW_VERSION, ROW_ID]
 BROADCAST_DELETES_MAX_ROWS = 5_000_000
 # Sources up to this many rows are broadcast when matched against the table.
 BROADCAST_SOURCE_MAX_ROWS = 5_000_000
+# A merge reads only the target partitions whose values occur in the source
+# when there are at most this many such values.
+PRUNE_MAX_VALUES = 10_000
 
 HISTORY_SCHEMA = T.StructType(
     [
@@ -183,7 +186,7 @@ class VersionedTable:
             T.StructField(VERSION, T.LongType()),
             T.StructField(CHANGE, T.StringType()),
         ]
-        return T.StructType(data + meta[:2] + [meta[2], meta[3]] + parts)
+        return T.StructType(data + meta + parts)
 
     def _changes(self, lo: int, hi: int, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame | None:
         paths = [
@@ -458,6 +461,13 @@ class VersionedTable:
         if src_rows <= BROADCAST_SOURCE_MAX_ROWS:
             renamed = F.broadcast(renamed)
         target = self._state(self.latest_version(), with_identity=True)
+        for key in [k for k in on if k in parts]:
+            # A merge key that is also a partition column limits the target
+            # scan to the partitions the source touches (NULL never matches).
+            values = staged.where(F.col(key).isNotNull()).select(key).distinct().limit(PRUNE_MAX_VALUES + 1)
+            found = [r[0] for r in values.collect()]
+            if len(found) <= PRUNE_MAX_VALUES:
+                target = target.where(F.col(key).isin(found))
         cond = None
         for k in on:
             term = target[k] == renamed[f"_s_{k}"]

@@ -181,3 +181,15 @@ def test_random_changes_match_a_python_bag(spark, ops):
                 updated[(v, p + 10) if v == value % 3 else (v, p)] += n
             model = updated
         assert bag(table.read()) == +model
+
+
+def test_reopened_table_reads_every_version_from_storage(spark):
+    table = new_table(spark, [trip(), trip(pu=3)])
+    table.update({"store_and_fwd_flag": "'Y'"}, "PULocationID = 3")
+    table.delete("PULocationID = 74")
+    reopened = VersionedTable(spark, table.root, "t")
+    assert reopened.latest_version() == 2
+    assert [r["operation"] for r in reopened.history().collect()] == ["delete", "update", "create"]
+    for v in range(3):
+        assert bag(reopened.read(version=v)) == bag(table.read(version=v))
+    assert [r["store_and_fwd_flag"] for r in reopened.read().collect()] == ["Y"]
