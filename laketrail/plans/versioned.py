@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from laketrail.operators.quality import FAIL, Rule, RuleViolation, conform, violation_counts
+from laketrail.operators.quality import FAIL, Rule, RuleViolation, checked_for_write, conform, violation_counts
 
 INSERT = "insert"
 DELETE = "delete"
@@ -268,11 +268,18 @@ class VersionedTable:
     def _next_version(self) -> int:
         return self.latest_version() + 1 if self.exists() else 0
 
-    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str]) -> dict[str, int]:
+    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str],
+               known: dict[str, int] | None = None, max_rows_per_file: int | None = None) -> dict[str, int]:
         """Write one version's change rows (with ``_change``) and return the
-        number of rows per change kind, read back from what was written."""
+        number of rows per change kind: ``known`` when the caller counted
+        them in its pre-write check, else read back from what was written."""
         out = f"{self.data_root}/{VERSION}={version}"
-        rows.write.mode("overwrite").partitionBy(CHANGE, *partition_by).parquet(out)
+        writer = rows.write.mode("overwrite").partitionBy(CHANGE, *partition_by)
+        if max_rows_per_file:
+            writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
+        writer.parquet(out)
+        if known is not None:
+            return {INSERT: known.get(INSERT, 0), DELETE: known.get(DELETE, 0)}
         # Counting only needs the change kind, a directory name: the scan
         # reads Parquet footers, not row data.
         written = self.spark.read.schema(T.StructType([T.StructField(CHANGE, T.StringType())])).parquet(out)
@@ -344,9 +351,9 @@ class VersionedTable:
         parts = list(partition_by) if partition_by is not None else (self.partition_by() if self.exists() else [])
         target = schema or df.schema
         constraints = self.constraints() if self.exists() else {}
-        rows, _ = conform(df, target)
-        self._check_constraints(rows, constraints, operation)
-        counts = self._write(version, self._with_new_identity(rows, version).withColumn(CHANGE, F.lit(INSERT)), parts)
+        rows, _, n = checked_for_write(df, target, constraints)
+        counts = self._write(version, self._with_new_identity(rows, version).withColumn(CHANGE, F.lit(INSERT)), parts,
+                             {INSERT: n})
         return self._commit(version, operation, counts[INSERT], 0, True, target, parts, constraints)
 
     def create(self, df: DataFrame, partition_by: Sequence[str] = (), schema: T.StructType | None = None) -> int:
@@ -362,14 +369,14 @@ class VersionedTable:
         column the table lacks is an error unless ``evolve``; then it is
         added and earlier rows read it as NULL."""
         schema = self.schema()
-        rows, new_cols = conform(df, schema, allow_new_columns=evolve)
+        constraints = self.constraints()
+        rows, new_cols, n = checked_for_write(df, schema, constraints, allow_new_columns=evolve)
         if new_cols:
             schema = T.StructType(schema.fields + [df.schema[c] for c in new_cols])
-        constraints = self.constraints()
-        self._check_constraints(rows, constraints, operation)
         version = self._next_version()
         parts = self.partition_by()
-        counts = self._write(version, self._with_new_identity(rows, version).withColumn(CHANGE, F.lit(INSERT)), parts)
+        counts = self._write(version, self._with_new_identity(rows, version).withColumn(CHANGE, F.lit(INSERT)), parts,
+                             {INSERT: n})
         params = {"new_columns": new_cols} if new_cols else {}
         return self._commit(version, operation, counts[INSERT], 0, False, schema, parts, constraints, params, txn)
 
@@ -397,7 +404,7 @@ class VersionedTable:
                 raise ValueError(f"cannot update missing column {col!r}")
             new_values[field.name] = _expr(value).cast(field.dataType)
         updated = matched.select(*[new_values.get(f.name, F.col(f.name)).alias(f.name) for f in schema.fields])
-        self._check_constraints(updated, constraints, "update")
+        _, _, n = checked_for_write(updated, schema, constraints)
         is_insert = F.col(CHANGE) == INSERT
         changes = matched.withColumn(CHANGE, F.explode(F.array(F.lit(DELETE), F.lit(INSERT)))).select(
             *[F.when(is_insert, new_values[f.name]).otherwise(F.col(f.name)).alias(f.name)
@@ -406,7 +413,7 @@ class VersionedTable:
             F.when(is_insert, F.monotonically_increasing_id()).otherwise(F.col(ROW_ID)).alias(ROW_ID),
             F.col(CHANGE),
         )
-        counts = self._write(version, changes, parts)
+        counts = self._write(version, changes, parts, {INSERT: n, DELETE: n})
         return self._commit(version, "update", counts[INSERT], counts[DELETE], False, schema, parts, constraints,
                             {"rows_updated": counts[INSERT]})
 
@@ -521,9 +528,18 @@ class VersionedTable:
             # needs, so a large value is not written by a single task.
             sizes = state.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n")) if parts else None
             if sizes is not None:
-                buckets = sizes.select(*parts, F.ceil(F.col("_n") / target_rows_per_file).alias("_files"))
-                state = state.join(F.broadcast(buckets), parts, "left") if sizes.count() <= 100_000 else \
-                    state.join(buckets, parts, "left")
+                buckets = sizes.select(
+                    *[F.col(p).alias(f"_b_{p}") for p in parts],
+                    F.ceil(F.col("_n") / target_rows_per_file).alias("_files"),
+                )
+                if sizes.count() <= 100_000:
+                    buckets = F.broadcast(buckets)
+                # NULL is a partition value too, so the sizes join is NULL-safe.
+                cond = None
+                for p in parts:
+                    term = state[p].eqNullSafe(buckets[f"_b_{p}"])
+                    cond = term if cond is None else cond & term
+                state = state.join(buckets, cond, "left").drop(*[f"_b_{p}" for p in parts])
                 salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.col("_files"))
                 laid_out = state.repartition(*[F.col(c) for c in parts], salt).drop("_files")
             else:
@@ -533,7 +549,7 @@ class VersionedTable:
             laid_out = state.repartition(*[F.col(c) for c in parts]) if parts else state.coalesce(1)
         version = self._next_version()
         counts = self._write(version, self._with_new_identity(laid_out, version).withColumn(CHANGE, F.lit(INSERT)),
-                             parts)
+                             parts, max_rows_per_file=target_rows_per_file)
         return self._commit(version, "optimize", counts[INSERT], 0, True, schema, parts, constraints,
                             {"target_rows_per_file": target_rows_per_file})
 

@@ -193,3 +193,13 @@ def test_reopened_table_reads_every_version_from_storage(spark):
     for v in range(3):
         assert bag(reopened.read(version=v)) == bag(table.read(version=v))
     assert [r["store_and_fwd_flag"] for r in reopened.read().collect()] == ["Y"]
+
+
+def test_compaction_to_a_target_size_spreads_large_partitions(spark):
+    rows = [trip(vendor=1, tip=float(i)) for i in range(40)] + [trip(vendor=None, tip=float(i)) for i in range(10)]
+    table = new_table(spark, rows)
+    before = bag(table.read())
+    table.compact(target_rows_per_file=10)
+    files = {r["VendorId"]: r["files"] for r in table.file_counts().collect()}
+    assert bag(table.read()) == before
+    assert files["1"] >= 2
