@@ -36,22 +36,34 @@ def fail_on(rules: Sequence[Rule]) -> Column:
 
 
 def maintain_aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], target: str,
-                       checkpoint: str) -> StreamingQuery:
+                       checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
     """Publish ``rows`` grouped by ``keys`` to the Parquet folder ``target``,
-    rewritten after every micro-batch; runs until the landed input is done."""
+    rewritten after every micro-batch; runs until the landed input is done.
+
+    ``state_partitions`` fixes how many partitions hold the aggregate state
+    when the checkpoint is first created (later runs keep it).  The state
+    has one entry per group, so it does not need to grow with the input.
+    """
     grouped = rows.groupBy(*keys).agg(*measures)
+    spark = rows.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    query = (
-        grouped.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    return run_available(query)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (
+            grouped.writeStream.outputMode("complete")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(publish)
+            .trigger(availableNow=True)
+            .start()
+        )
+        return run_available(query)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def merge_each_batch(spark: SparkSession, changes: DataFrame, table: VersionedTable, on: Sequence[str],

@@ -66,7 +66,10 @@ def gold_by_location_stream(spark: SparkSession, source: str, target: str, check
         F.sum("TripDistance").alias("TotalDistance"),
         F.sum("TotalAmount").alias("TotalAmount"),
     ]
-    aggregate.maintain_aggregate(silver, ["PickupLocationId", "DropLocationId"], measures, target, checkpoint)
+    # One state entry per location pair: a few partitions per core suffice.
+    state_partitions = 2 * spark.sparkContext.defaultParallelism
+    aggregate.maintain_aggregate(silver, ["PickupLocationId", "DropLocationId"], measures, target, checkpoint,
+                                 state_partitions)
     return spark.read.parquet(target)
 
 
