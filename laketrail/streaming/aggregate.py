@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators.quality import Rule
 from laketrail.plans.versioned import VersionedTable
+from laketrail.streaming import ingest
 from laketrail.streaming.ingest import run_available
 
 
@@ -50,10 +51,7 @@ def maintain_aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)
 
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    if state_partitions:
-        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    try:
+    with ingest.state_partitions(spark, state_partitions):
         query = (
             grouped.writeStream.outputMode("complete")
             .option("checkpointLocation", checkpoint)
@@ -61,9 +59,7 @@ def maintain_aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[
             .trigger(availableNow=True)
             .start()
         )
-        return run_available(query)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        return ingest.run_available(query)
 
 
 def merge_each_batch(spark: SparkSession, changes: DataFrame, table: VersionedTable, on: Sequence[str],

@@ -9,7 +9,8 @@ landed and stops, which is how a scheduled incremental load runs.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def exact_glob(path: str) -> str:
     return f"{head}[{last}]"
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Fix the number of state partitions of stateful streams started in
+    this block (taken from the shuffle setting when a checkpoint is first
+    created; later runs keep the checkpoint's number)."""
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if n:
+        spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def run_available(query: StreamingQuery) -> StreamingQuery:
     """Wait for an available-now query to finish; re-raise its failure."""
     query.awaitTermination()

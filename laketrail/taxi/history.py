@@ -8,7 +8,8 @@ The sequence, each step a version unless it fails:
     v2 insert one literal trip (vendor 4)
     v3 append the new vendor-3 trips of the change file
     v4 set rate code 2 on vendor 4's trips
-    v5 merge the rest of the change file (flag updates and new rows)
+    v5 merge the rest of the change file (flag updates and new rows);
+       rejected, with no version, if several change rows match one trip
        add a passenger rule of at most 6 -> rejected (counts reach 9)
     v6 add the passenger rule of at most 9
        insert of a 10-passenger trip -> rejected by the rule
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laketrail.operators.quality import RuleViolation, SchemaMismatch, type_violations
-from laketrail.plans.versioned import VersionedTable
+from laketrail.plans.versioned import MergeConflict, VersionedTable
 from laketrail.taxi.schemas import GREEN, GREEN_COLUMNS, GREEN_MERGE_KEYS
 
 TABLE_NAME = "GreenTaxis"
@@ -101,7 +102,10 @@ def run_scenario(spark: SparkSession, root: str, green: DataFrame, changes: Data
     table.update(UPDATE_SET, UPDATE_WHERE)
     before_append = table.read(version=2)
     remaining = changes.exceptAll(new_trips(changes, before_append))
-    table.merge(remaining, GREEN_MERGE_KEYS, MERGE_UPDATES)
+    try:
+        table.merge(remaining, GREEN_MERGE_KEYS, MERGE_UPDATES)
+    except MergeConflict as exc:
+        rejected.append(f"merge: {exc}")
     try:
         table.add_constraint(RULE_NAME, RULE_AT_MOST_6)
     except RuleViolation as exc:

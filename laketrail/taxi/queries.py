@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.profile import profile_columns
@@ -542,12 +543,20 @@ def gold_by_location_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def green_changes_stream_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Change rows merged into GreenTaxis batch by batch."""
+    """Change rows merged into GreenTaxis batch by batch.  A batch in which
+    several change rows match one trip stops the stream without changing
+    the table; the table as it then stands is returned."""
     tables.prepare(spark)
     table = _green_table(spark, data_dir)
-    return streams.green_changes_stream_merge(
-        spark, tables.table_path(data_dir, "green_trip_changes"), table, f"{table.root}/_stream_checkpoint"
-    )
+    try:
+        return streams.green_changes_stream_merge(
+            spark, tables.table_path(data_dir, "green_trip_changes"), table, f"{table.root}/_stream_checkpoint"
+        )
+    except StreamingQueryException as exc:
+        if "MergeConflict" not in str(exc):
+            raise
+        table.reload()
+        return table.read()
 
 
 # ---------------------------------------------------------------------------

@@ -39,10 +39,13 @@ def green_csv_stream(spark: SparkSession, landing: str, target: str, checkpoint:
         green.SERVICE_START, green.SERVICE_END,
     )
     trips = green.enrich_green(cleaned)
-    ingest.run_available(
-        trips.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-        .trigger(availableNow=True).start(target)
-    )
+    # The de-duplication state holds every distinct row seen, so its
+    # partitions follow the cluster's cores.
+    with ingest.state_partitions(spark, 2 * spark.sparkContext.defaultParallelism):
+        ingest.run_available(
+            trips.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+            .trigger(availableNow=True).start(target)
+        )
     flagged = ingest.stream_csv(spark, landing, GREEN, with_corrupt=True, max_files_per_trigger=max_files_per_trigger)
     ingest.run_available(
         ingest.malformed_lines(flagged, len(GREEN.fields), landing)

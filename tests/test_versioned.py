@@ -203,3 +203,14 @@ def test_compaction_to_a_target_size_spreads_large_partitions(spark):
     files = {r["VendorId"]: r["files"] for r in table.file_counts().collect()}
     assert bag(table.read()) == before
     assert files["1"] >= 2
+
+
+def test_change_sequence_skips_a_conflicting_merge(spark):
+    green = frame(spark, [trip(pu=1, passengers=9), trip(pu=2)])
+    # Two made-up change rows for the same trip, plus one new vendor-3 trip.
+    changes = frame(spark, [trip(flag="Y", pu=1), trip(flag=None, pu=1, tip=5.0), trip(vendor=3, pu=5)])
+    result = history.run_scenario(spark, run_dir(spark, "sequence"), green, changes)
+    ops = [r["operation"] for r in history.version_summary(result.table).collect()]
+    assert ops == ["create", "overwrite", "write", "append", "update", "add constraint"]
+    assert any(m.startswith("merge:") for m in result.rejected)
+    assert result.table.read().count() == 4
