@@ -111,3 +111,33 @@ def test_source_file_tagging(spark, tmp_path):
     records = csv_source.with_source_file(csv_source.read_csv_declared(spark, root, GREEN), relative_to=root)
     got = {r["file_name"]: r["records"] for r in file_source.records_per_file(records).collect()}
     assert got == {"a.csv": len(LINES) - 2, "b.csv": 1}
+
+
+def test_json_lines_with_inferred_types(spark, tmp_path):
+    from laketrail.sources.tables import read_json_lines
+
+    path = tmp_path / "codes.json"
+    # Made-up payment codes.
+    path.write_text('{"PaymentTypeID": 1, "PaymentType": "Card"}\n{"PaymentTypeID": 2, "PaymentType": "Cash"}\n')
+    df = read_json_lines(spark, str(path))
+    assert dict(df.dtypes) == {"PaymentTypeID": "bigint", "PaymentType": "string"}
+    assert df.count() == 2
+
+
+def test_csv_export_has_a_header_in_every_file_and_round_trips(spark, sf0001):
+    import glob
+
+    from laketrail.session import local_path, run_dir
+    from laketrail.sinks import files as sink_files
+    from laketrail.taxi import queries, schemas
+
+    clean = queries.green_trips_job(spark, sf0001).repartition(3)
+    out = run_dir(spark, "csv-export")
+    sink_files.write_csv(clean, out)
+    parts = glob.glob(local_path(out) + "/part-*.csv")
+    assert len(parts) == 3
+    for part in parts:
+        with open(part) as fh:
+            assert fh.readline().strip() == ",".join(schemas.CLEAN_GREEN.fieldNames())
+    back = sink_files.read_csv_back(spark, out, schemas.CLEAN_GREEN)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
