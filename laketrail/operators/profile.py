@@ -40,25 +40,14 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys that occur more than once, with their copy count and whether all
     copies are equal in every column (NULLs equal).
 
-    Exact and single-shuffle: all copies agree on a column exactly when
-    the column is NULL in every copy, or non-NULL in every copy with
-    min == max.  Every aggregate here merges partially on the map side,
-    so a key holding a large share of the rows stays cheap.
+    Exact, in two hash aggregations: rows are first grouped by all their
+    values (a key whose copies are all equal becomes one group), then the
+    groups are counted per key.  Both steps merge partially on the map
+    side, so a key holding a large share of the rows stays cheap, and
+    neither needs a sort.
     """
-    others = [c for c in df.columns if c != key]
-    aggs = [F.count(F.lit(1)).alias("copies")]
-    for i, c in enumerate(others):
-        aggs += [
-            F.count(F.col(c)).alias(f"_n{i}"),
-            F.min(F.col(c)).alias(f"_lo{i}"),
-            F.max(F.col(c)).alias(f"_hi{i}"),
-        ]
-    grouped = df.groupBy(key).agg(*aggs).where(F.col("copies") > 1)
-    same = F.lit(True)
-    for i, _ in enumerate(others):
-        all_null = F.col(f"_n{i}") == 0
-        all_equal = (F.col(f"_n{i}") == F.col("copies")) & F.coalesce(
-            F.col(f"_lo{i}") == F.col(f"_hi{i}"), F.lit(False)
-        )
-        same = same & (all_null | all_equal)
-    return grouped.select(key, "copies", same.alias("identical"))
+    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = versions.groupBy(key).agg(
+        F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("_versions")
+    )
+    return per_key.where(F.col("copies") > 1).select(key, "copies", (F.col("_versions") == 1).alias("identical"))

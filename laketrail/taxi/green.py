@@ -11,7 +11,7 @@ and derive the date parts, the rounded duration and the trip type.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laketrail.functions import all_null, coded_label, date_parts, rounded_minutes, rule_holds
@@ -24,6 +24,7 @@ from laketrail.operators.clean import (
     period_condition,
     rename_columns,
 )
+from laketrail.session import broadcast_if_small
 from laketrail.taxi.schemas import GREEN, GREEN_COLUMNS
 
 # The service month of the trip data.
@@ -34,6 +35,10 @@ SERVICE_END = "2025-02-01"
 # the standard rate.
 GREEN_DEFAULTS = {"payment_type": 5, "RatecodeID": 1}
 
+# Positions are encoded as file number * this bound + row index; no
+# Parquet file holds that many rows.
+ROWS_PER_FILE_BOUND = 1 << 40
+
 # Rate code 6 marks a shared ride.
 SHARED_RATE_CODE = 6
 
@@ -149,34 +154,38 @@ def quarantine_green(
     (before filling) after ``reason``.  Quarantined rows plus the job's
     output rows add up to the input rows.
 
-    Which copy is first is decided by (file path, row index) with an
-    aggregate, not a window, so a group holding a large share of the
-    rows is merged map-side instead of landing in one task; rows are then
-    matched back on that unique position, which has no hot keys.
+    "First" is the position (file path, row index).  Files are numbered
+    once (one row per input file, so a small broadcast list) and the
+    position becomes one long, so the first copy of each group is a
+    hash aggregate's minimum, merged map-side; a group holding a large
+    share of the rows never lands in one task.  Rows are then matched back
+    on that unique position, which has no hot keys.
     """
     raw = spark.read.schema(GREEN).parquet(path).select(
         *GREEN_COLUMNS,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_pos"),
     )
+    files = raw.select("_file").distinct()
+    numbered = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_file_no"))
+    numbered = broadcast_if_small(numbered)
+    located = raw.join(numbered, "_file").withColumn(
+        "_at", F.col("_file_no") * F.lit(ROWS_PER_FILE_BOUND) + F.col("_pos")
+    )
     early = (
         F.when(~rule_holds(F.col("passenger_count") > 0), F.lit("passenger_count"))
         .when(~rule_holds(F.col("trip_distance") > 0), F.lit("trip_distance"))
         .when(all_null(GREEN_COLUMNS), F.lit("all_null"))
     )
-    tagged = raw.withColumn("reason", early)
+    tagged = located.withColumn("reason", early)
     rejected_early = tagged.where(F.col("reason").isNotNull())
     passing = tagged.where(F.col("reason").isNull()).withColumns(
         {f"_f_{c}": _filled(c) for c in GREEN_DEFAULTS}
     )
     group_cols = [f"_f_{c}" if c in GREEN_DEFAULTS else c for c in GREEN_COLUMNS]
-    first_copy = (
-        passing.groupBy(*group_cols)
-        .agg(F.min(F.struct("_file", "_pos")).alias("_k"))
-        .select(F.col("_k._file").alias("_file"), F.col("_k._pos").alias("_pos"), F.lit(True).alias("_first"))
-    )
+    first_copy = passing.groupBy(*group_cols).agg(F.min("_at").alias("_at")).select("_at", F.lit(True).alias("_first"))
     in_period = rule_holds(period_condition("lpep_pickup_datetime", "lpep_dropoff_datetime", start, end))
-    later = passing.join(first_copy, ["_file", "_pos"], "left").select(
+    later = passing.join(first_copy, "_at", "left").select(
         F.when(F.col("_first").isNull(), F.lit("duplicate")).when(~in_period, F.lit("period")).alias("reason"),
         *GREEN_COLUMNS,
     )

@@ -173,14 +173,10 @@ def top_routes_by_revenue(gold_location: DataFrame, n: int = 10) -> DataFrame:
 
 
 def _distinct_rides(silver_with_cab: DataFrame) -> DataFrame:
-    # Rows equal in RideId are copies, so one row per ride keeps every
-    # value; the aggregate merges copies map-side.
-    return silver_with_cab.groupBy("RideId").agg(
-        F.first("CabNumber").alias("CabNumber"),
-        F.first("PickupTime").alias("PickupTime"),
-        F.first("PickupLocationId").alias("PickupLocationId"),
-        F.first("TotalAmount").alias("TotalAmount"),
-    )
+    # Rows equal in RideId are copies, so grouping by the ride and the
+    # values used below keeps one row per ride; a hash aggregate with a
+    # map-side merge, no sort.
+    return silver_with_cab.select("RideId", "CabNumber", "PickupTime", "PickupLocationId", "TotalAmount").distinct()
 
 
 def cab_daily_activity(silver_with_cab: DataFrame) -> DataFrame:
