@@ -31,15 +31,41 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    context = _context(spark)
+    current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="laketrail-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
+    if context is not None:
+        context.setCheckpointDir(local)
     return local
 
 
+def _context(spark: SparkSession):
+    """The SparkContext of a classic session; None for a remote session."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
+def application_id(spark: SparkSession) -> str:
+    """An identifier of the running Spark application."""
+    context = _context(spark)
+    if context is not None:
+        return context.applicationId
+    return spark.conf.get("spark.app.id", None) or spark.conf.get("spark.app.name", "app")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the application (default parallelism)."""
+    context = _context(spark)
+    if context is not None:
+        return int(context.defaultParallelism)
+    return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.catalog import ensure_database, replace_table
-from laketrail.session import shared_dir
+from laketrail.session import application_id, shared_dir
 from laketrail.taxi import green
 from laketrail.taxi.schemas import ZONES
 
@@ -20,7 +20,7 @@ def ensure_trip_database(spark: SparkSession, database: str = TRIP_DATABASE, loc
     """Create the trip database if missing.  Unless a location is given it
     goes under the shared folder, in a folder of this Spark application, so
     managed-table folders left by another application cannot collide."""
-    app = spark.sparkContext.applicationId
+    app = application_id(spark)
     ensure_database(spark, database, location or f"{shared_dir(spark)}/warehouse/{app}/{database}.db")
 
 

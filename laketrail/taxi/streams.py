@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from laketrail.operators.quality import FAIL
 from laketrail.plans.versioned import VersionedTable
+from laketrail.session import parallelism
 from laketrail.streaming import aggregate, ingest
 from laketrail.taxi import green, yellow
 from laketrail.taxi.schemas import GREEN, GREEN_MERGE_KEYS, YELLOW, YELLOW_BRONZE
@@ -41,7 +42,7 @@ def green_csv_stream(spark: SparkSession, landing: str, target: str, checkpoint:
     trips = green.enrich_green(cleaned)
     # The de-duplication state holds every distinct row seen, so its
     # partitions follow the cluster's cores.
-    with ingest.state_partitions(spark, 2 * spark.sparkContext.defaultParallelism):
+    with ingest.state_partitions(spark, 2 * parallelism(spark)):
         ingest.run_available(
             trips.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start(target)
@@ -70,7 +71,7 @@ def gold_by_location_stream(spark: SparkSession, source: str, target: str, check
         F.sum("TotalAmount").alias("TotalAmount"),
     ]
     # One state entry per location pair: a few partitions per core suffice.
-    state_partitions = 2 * spark.sparkContext.defaultParallelism
+    state_partitions = 2 * parallelism(spark)
     aggregate.maintain_aggregate(silver, ["PickupLocationId", "DropLocationId"], measures, target, checkpoint,
                                  state_partitions)
     return spark.read.parquet(target)
