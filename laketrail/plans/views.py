@@ -203,7 +203,8 @@ def refresh_in_order(store: ViewStore, views: Sequence[View], depends_on: dict[s
                      refreshed_at: dt.datetime | None = None) -> list[RefreshResult]:
     """Refresh views in the given (dependency) order.  A failed view keeps
     its previous result and every view that depends on it, directly or
-    not, is skipped and keeps its previous result too."""
+    not, is skipped and keeps its previous result too; independent views
+    still refresh.  Returns one result per view."""
     failed: set[str] = set()
     results = []
     store._buffer_log = True
@@ -219,6 +220,13 @@ def refresh_in_order(store: ViewStore, views: Sequence[View], depends_on: dict[s
             except RuleViolation as exc:
                 failed.add(view.name)
                 results.append(RefreshResult(view.name, False, exc.counts, str(exc)))
+            except Exception as exc:
+                # Any other failure (unreadable input, a bad query) is also
+                # confined to this dataset and the ones that depend on it.
+                failed.add(view.name)
+                store._log(uuid.uuid4().hex[:12], view, refreshed_at or dt.datetime.now(dt.timezone.utc),
+                           "failed", {})
+                results.append(RefreshResult(view.name, False, {}, f"{type(exc).__name__}: {exc}"))
     finally:
         store._buffer_log = False
         store.flush_log()

@@ -114,3 +114,22 @@ def test_drop_table_removes_its_data(spark, sf0001):
     assert os.path.exists(local_path(location))
     assert queries.drop_table(spark, sf0001).count() == 0
     assert not os.path.exists(local_path(location))
+
+
+def test_unreadable_input_fails_only_its_branch(spark, sf0001, tmp_path):
+    s = store(spark)
+    zones = tables.table_path(sf0001, "taxi_zones")
+    results = pipeline.refresh_all(s, zones, str(tmp_path / "no-such-folder"))
+    status = {r.view: r.ok for r in results}
+    assert status[pipeline.ZONES_BRONZE] and status[pipeline.ZONES_SILVER]
+    assert not any(status[v] for v in [pipeline.YELLOW_BRONZE_VIEW, pipeline.YELLOW_SILVER_VIEW,
+                                       pipeline.GOLD_BY_LOCATION, pipeline.GOLD_BY_ZONE])
+
+
+def test_refresh_log_records_rule_counts(spark, sf0001):
+    s = store(spark)
+    pipeline.refresh_all(s, tables.table_path(sf0001, "taxi_zones"), tables.table_path(sf0001, "yellow_trips"))
+    log = {(r["view"], r["rule"]): (r["input_rows"], r["violations"]) for r in s.refresh_log().collect()}
+    bronze_rows = tables.yellow_trips(spark, sf0001).count()
+    assert log[(pipeline.YELLOW_SILVER_VIEW, "Valid_RideId")] == (bronze_rows, 0)
+    assert log[(pipeline.ZONES_SILVER, "Valid_LocationId")][1] == 1
