@@ -121,7 +121,10 @@ def late_trip_report(
         F.lit("yellow").alias("fleet"), F.col("PickupTime").alias("pickup"), F.col("DropTime").alias("dropoff")
     )
     trips = green.unionByName(yellow)
-    outside = F.coalesce((F.col("pickup") < s) | (F.col("dropoff") >= e), F.lit(False))
+    # A filter keeps only rows where the condition is TRUE (a NULL drop-off
+    # alone does not make a trip late); the plain comparison reaches both
+    # Parquet scans through the union.
+    outside = (F.col("pickup") < s) | (F.col("dropoff") >= e)
     return (
         trips.where(outside)
         .groupBy("fleet", F.year("pickup").alias("pickup_year"), F.month("pickup").alias("pickup_month"))
