@@ -141,3 +141,38 @@ def test_csv_export_has_a_header_in_every_file_and_round_trips(spark, sf0001):
             assert fh.readline().strip() == ",".join(schemas.CLEAN_GREEN.fieldNames())
     back = sink_files.read_csv_back(spark, out, schemas.CLEAN_GREEN)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, clean.collect()), key=str)
+
+
+def _fits(text, dtype):
+    import datetime as dt
+
+    value = text.strip()
+    if value == "":
+        return True
+    try:
+        if isinstance(dtype, T.IntegerType):
+            int(value)
+        elif isinstance(dtype, T.DoubleType):
+            float(value)
+        elif isinstance(dtype, T.TimestampType):
+            dt.datetime.fromisoformat(value)
+        return True
+    except ValueError:
+        return False
+
+
+def test_bad_records_on_landed_lines_match_python_parsing(spark, sf001):
+    from laketrail.taxi import queries, tables
+
+    got = {(r["file_name"], r["line_no"]): r["reason"] for r in queries.csv_bad_records(spark, sf001).collect()}
+    expected = {}
+    for r in tables.green_csv_lines(spark, sf001).collect():
+        if r["line_no"] == 1 or r["line"] == "":
+            continue
+        fields = python_fields(r["line"])
+        if len(fields) != len(GREEN.fields):
+            expected[(r["file_name"], r["line_no"])] = "field_count"
+        elif not all(_fits(v, f.dataType) for v, f in zip(fields, GREEN.fields)):
+            expected[(r["file_name"], r["line_no"])] = "bad_value"
+    assert got == expected
+    assert set(got.values()) == {"field_count", "bad_value"}
