@@ -529,7 +529,8 @@ def yellow_bronze_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.prepare(spark)
     out = run_dir(spark, "yellow-bronze-stream")
     return streams.yellow_bronze_stream(
-        spark, tables.table_path(data_dir, "yellow_trips"), f"{out}/bronze", f"{out}/_checkpoint"
+        spark, tables.table_path(data_dir, "yellow_trips"), f"{out}/{pipeline.YELLOW_BRONZE_VIEW}",
+        f"{out}/_checkpoint"
     )
 
 
