@@ -30,7 +30,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -323,10 +323,12 @@ class VersionedTable:
             txn[0] if txn else None,
             int(txn[1]) if txn else None,
         )
-        committed = self.spark.createDataFrame([entry], HISTORY_SCHEMA)
-        committed.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/_history/{version:012d}")
+        self.spark.createDataFrame([entry], HISTORY_SCHEMA).write.mode("overwrite").parquet(
+            f"{self.root}/_history/{version:012d}"
+        )
         # Single writer: the committed row joins the cached history directly.
-        self._history = [*rows, committed.collect()[0]] if self._history is not None else None
+        if self._history is not None:
+            self._history = [*rows, Row(**dict(zip(HISTORY_SCHEMA.fieldNames(), entry)))]
         return version
 
     def _check_constraints(self, rows: DataFrame, constraints: Mapping[str, str], what: str) -> None:

@@ -190,7 +190,7 @@ class ViewStore:
         """Append the buffered refresh records to the refresh log table."""
         if self._pending_log:
             rows, self._pending_log = self._pending_log, []
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(
                 f"{self.root}/_refresh_log"
             )
 
