@@ -55,11 +55,9 @@ def test_matches_sql(spark, sf001, query, statement):
     assert_same_bag(query(spark, sf001), sf001, statement)
 
 
-ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "daily_revenue", "cleaning_row_counts", "trip_column_profile", "route_average_amount", "payment_type_mix",
-    "late_trip_report", "redelivered_rides", "unmatched_zone_ids", "cab_daily_activity", "gold_by_zone",
-    "delete_where", "green_trips_job", "hourly_demand_by_borough", "trip_speed_by_borough",
-}]
+# On the odd rows several change rows match one trip, so both merges are
+# rejected there; that case has its own test below.
+ODD_CASES = [c for c in CASES if c[0].__name__ not in {"merge_upsert", "green_changes_stream_merge"}]
 
 
 @pytest.mark.parametrize("query,statement", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
