@@ -3,6 +3,7 @@
 import csv
 import io
 
+import pytest
 from pyspark.sql import types as T
 
 from laketrail.sources import csv as csv_source
@@ -161,12 +162,17 @@ def _fits(text, dtype):
         return False
 
 
-def test_bad_records_on_landed_lines_match_python_parsing(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bad_records_on_landed_lines_match_python_parsing(spark, folder):
+    import os
+
     from laketrail.taxi import queries, tables
+    from tests.compare import DATA_ROOT
 
-    got = {(r["file_name"], r["line_no"]): r["reason"] for r in queries.csv_bad_records(spark, sf001).collect()}
+    data = os.path.join(DATA_ROOT, folder)
+    got = {(r["file_name"], r["line_no"]): r["reason"] for r in queries.csv_bad_records(spark, data).collect()}
     expected = {}
-    for r in tables.green_csv_lines(spark, sf001).collect():
+    for r in tables.green_csv_lines(spark, data).collect():
         if r["line_no"] == 1 or r["line"] == "":
             continue
         fields = python_fields(r["line"])
