@@ -469,14 +469,7 @@ class VersionedTable:
         renamed = staged.select(*[F.col(c).alias(f"_s_{c}") for c in names], "_src_id")
         if src_rows <= BROADCAST_SOURCE_MAX_ROWS:
             renamed = F.broadcast(renamed)
-        target = self._state(self.latest_version(), with_identity=True)
-        for key in [k for k in on if k in parts]:
-            # A merge key that is also a partition column limits the target
-            # scan to the partitions the source touches (NULL never matches).
-            values = staged.where(F.col(key).isNotNull()).select(key).distinct().limit(PRUNE_MAX_VALUES + 1)
-            found = [r[0] for r in values.collect()]
-            if len(found) <= PRUNE_MAX_VALUES:
-                target = target.where(F.col(key).isin(found))
+        target = self.merge_target(staged, on)
         cond = None
         for k in on:
             term = target[k] == renamed[f"_s_{k}"]
@@ -503,6 +496,20 @@ class VersionedTable:
         return self._commit(version, "merge", counts[INSERT], counts[DELETE], False, schema, parts, constraints,
                             params, txn)
 
+    def merge_target(self, source: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The latest state, with row identity, limited to what ``source``
+        can match: a merge key that is also a partition column restricts
+        the scan to the partitions whose values occur in the source (NULL
+        never matches), when there are at most ``PRUNE_MAX_VALUES`` such
+        values."""
+        target = self._state(self.latest_version(), with_identity=True)
+        for key in [k for k in on if k in self.partition_by()]:
+            values = source.where(F.col(key).isNotNull()).select(key).distinct().limit(PRUNE_MAX_VALUES + 1)
+            found = [r[0] for r in values.collect()]
+            if len(found) <= PRUNE_MAX_VALUES:
+                target = target.where(F.col(key).isin(found))
+        return target
+
     def add_constraint(self, name: str, expression: str) -> int:
         """Record a row rule after checking every current row passes it.
         Returns the number of violating rows (0 when added); a rule with

@@ -55,3 +55,22 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     plan = plan_text(queries.late_trip_report(spark, sf0001))
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "fare_amount" not in read_schema and "lpep_pickup_datetime" in read_schema
+
+
+def test_merge_reads_only_partitions_the_source_touches(spark):
+    from laketrail.plans.versioned import VersionedTable
+    from laketrail.taxi.schemas import GREEN, GREEN_MERGE_KEYS
+    from tests.rows import frame, trip
+
+    table = VersionedTable(spark, run_dir(spark, "prune-merge"), "p")
+    table.create(frame(spark, [trip(vendor=1), trip(vendor=2), trip(vendor=None)]), ["VendorId"], schema=GREEN)
+    source = frame(spark, [trip(vendor=2, flag="Y")])
+    import re
+
+    plan = plan_text(table.merge_target(source, GREEN_MERGE_KEYS))
+    filters = re.sub(r"#\d+", "", plan.split("PartitionFilters: [")[1].split("]")[0])
+    assert "(VendorId = 2)" in filters
+    assert [r["VendorId"] for r in table.merge_target(source, GREEN_MERGE_KEYS).collect()] == [2]
+    table.merge(source, GREEN_MERGE_KEYS, ["store_and_fwd_flag"])
+    assert sorted((r["VendorId"] or 0, r["store_and_fwd_flag"]) for r in table.read().collect()) == [
+        (0, "N"), (1, "N"), (2, "Y")]
