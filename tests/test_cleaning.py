@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+
 from laketrail.taxi import green
 from tests.rows import ALL_NULL, frame, trip
 
@@ -107,3 +110,30 @@ def test_quarantine_keeps_first_copy(spark, tmp_path):
     out = green.quarantine_green(spark, path).collect()
     got = sorted((r["reason"], r["payment_type"]) for r in out)
     assert got == [("duplicate", None), ("passenger_count", 1)]
+
+
+def _maybe(strategy):
+    return st.one_of(st.none(), strategy)
+
+
+def _random_trips():
+    return st.lists(
+        st.builds(
+            lambda vendor, day, minutes, passengers, distance, rate, payment, tip: trip(
+                vendor=vendor, pickup=f"2025-01-{day:02d} 10:00:00", dropoff=f"2025-01-{day:02d} 10:{minutes:02d}:00",
+                passengers=passengers, distance=distance, rate=rate, payment=payment, tip=tip,
+            ),
+            _maybe(st.integers(1, 2)), st.integers(1, 31), st.integers(0, 59), _maybe(st.integers(0, 3)),
+            _maybe(st.sampled_from([0.0, 1.5, 2.0])), _maybe(st.sampled_from([1, 6])), _maybe(st.sampled_from([1, 5])),
+            st.sampled_from([0.0, 1.0]),
+        ),
+        min_size=1, max_size=12,
+    )
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(_random_trips())
+def test_cleaning_is_idempotent(spark, rows):
+    once = green.clean_green(frame(spark, rows))
+    twice = green.clean_green(once)
+    assert Counter(map(tuple, once.collect())) == Counter(map(tuple, twice.collect()))
