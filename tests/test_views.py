@@ -133,3 +133,16 @@ def test_refresh_log_records_rule_counts(spark, sf0001):
     bronze_rows = tables.yellow_trips(spark, sf0001).count()
     assert log[(pipeline.YELLOW_SILVER_VIEW, "Valid_RideId")] == (bronze_rows, 0)
     assert log[(pipeline.ZONES_SILVER, "Valid_LocationId")][1] == 1
+
+
+def test_catalog_selection_and_table_comments(spark):
+    catalog.use_catalog(spark, "spark_catalog")
+    assert spark.catalog.currentCatalog() == "spark_catalog"
+    s = store(spark)
+    s.refresh(source_view(spark, [(1, 2.0, 1)]))
+    name = s.table_name("src")
+    assert catalog.table_comment(spark, name) == "made-up source"
+    catalog.set_table_comment(spark, name, "trips it's safe to share")
+    assert catalog.table_comment(spark, name) == "trips it's safe to share"
+    rows = catalog.table_schema_rows(spark, name).collect()
+    assert [(r["position"], r["col_name"], r["nullable"]) for r in rows][:2] == [(1, "id", True), (2, "amount", True)]
