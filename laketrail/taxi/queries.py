@@ -576,3 +576,14 @@ def trip_speed_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average yellow trip speed per pickup borough."""
     tables.prepare(spark)
     return reports.trip_speed_by_borough(_silver(spark, data_dir), _silver_zones(spark, data_dir))
+
+
+def refresh_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-dataset, per-rule counts recorded by one full layered refresh:
+    input rows and violations of every rule, and the refresh status."""
+    tables.prepare(spark)
+    store = _store(spark)
+    pipeline.refresh_all(
+        store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
+    )
+    return store.refresh_log().select("view", "status", "rule", "action", "input_rows", "violations")

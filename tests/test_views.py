@@ -146,3 +146,17 @@ def test_catalog_selection_and_table_comments(spark):
     assert catalog.table_comment(spark, name) == "trips it's safe to share"
     rows = catalog.table_schema_rows(spark, name).collect()
     assert [(r["position"], r["col_name"], r["nullable"]) for r in rows][:2] == [(1, "id", True), (2, "amount", True)]
+
+
+def test_refresh_log_report_matches_rule_counts(spark, sf0001):
+    from laketrail.operators.quality import rule_report
+    from laketrail.taxi import queries, yellow
+
+    got = {(r["view"], r["rule"]): (r["status"], r["input_rows"], r["violations"])
+           for r in queries.refresh_log_report(spark, sf0001).collect()}
+    expected = {r["rule"]: r["violations"]
+                for r in rule_report(tables.yellow_trips(spark, sf0001), yellow.SILVER_RULES).collect()}
+    rows = tables.yellow_trips(spark, sf0001).count()
+    for rule, violations in expected.items():
+        assert got[(pipeline.YELLOW_SILVER_VIEW, rule)] == ("ok", rows, violations)
+    assert got[(pipeline.GOLD_BY_ZONE, None)][0] == "ok"
