@@ -587,3 +587,10 @@ def refresh_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
         store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
     )
     return store.refresh_log().select("view", "status", "rule", "action", "input_rows", "violations")
+
+
+def zone_pair_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of clean green trip minutes
+    per pickup and drop zone pair."""
+    tables.prepare(spark)
+    return reports.zone_pair_trip_minutes(_clean_green(spark, data_dir), tables.taxi_zones(spark, data_dir))

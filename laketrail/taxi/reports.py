@@ -250,3 +250,21 @@ def trip_speed_by_borough(silver_yellow: DataFrame, zones: DataFrame) -> DataFra
         F.sum("_miles").alias("total_miles"),
         F.sum("_h").alias("total_hours"),
     ).withColumn("avg_mph", F.col("total_miles") / F.col("total_hours"))
+
+
+def zone_pair_trip_minutes(clean: DataFrame, zones: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Trips and approximate median and 90th percentile of trip minutes per
+    (pickup zone name, drop zone name); trips need both zones.  The
+    quantile sketches merge partially on the map side; each returned value
+    is an actual duration whose rank is within 1/accuracy of the group
+    size of the exact one."""
+    z = broadcast_if_small(zones.select("LocationID", "Zone"))
+    pick = z.withColumnsRenamed({"LocationID": "_pid", "Zone": "PickupZone"})
+    drop = z.withColumnsRenamed({"LocationID": "_did", "Zone": "DropZone"})
+    named = clean.join(pick, clean["PickupLocationId"] == pick["_pid"], "inner").join(
+        drop, clean["DropLocationId"] == drop["_did"], "inner"
+    )
+    q = F.percentile_approx("TripTimeInMinutes", [0.5, 0.9], accuracy)
+    return named.groupBy("PickupZone", "DropZone").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
+        "PickupZone", "DropZone", "trips", F.col("_q")[0].alias("p50_minutes"), F.col("_q")[1].alias("p90_minutes")
+    )

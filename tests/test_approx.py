@@ -37,3 +37,24 @@ def test_amount_quantiles_are_actual_values_near_the_exact_rank(spark, sf001):
             assert hi > lo, f"{v} is not an amount of {borough}"
             target = q * n
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_trip_minute_quantiles_per_zone_pair(spark, sf001):
+    from laketrail.taxi import green
+
+    got = {(r["PickupZone"], r["DropZone"]): r for r in queries.zone_pair_trip_minutes(spark, sf001).collect()}
+    zones = {r["LocationID"]: r["Zone"] for r in tables.taxi_zones(spark, sf001).collect()}
+    minutes = defaultdict(list)
+    clean = green.green_trips(tables.green_trips(spark, sf001))
+    for r in clean.select("PickupLocationId", "DropLocationId", "TripTimeInMinutes").collect():
+        if r["PickupLocationId"] in zones and r["DropLocationId"] in zones:
+            minutes[(zones[r["PickupLocationId"]], zones[r["DropLocationId"]])].append(r["TripTimeInMinutes"])
+    assert set(got) == set(minutes)
+    for pair, values in minutes.items():
+        values.sort()
+        n = len(values)
+        assert got[pair]["trips"] == n
+        for q, col in [(0.5, "p50_minutes"), (0.9, "p90_minutes")]:
+            v = got[pair][col]
+            lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
+            assert hi > lo and lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
