@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -186,6 +187,21 @@ class ViewStore:
         if not self._buffer_log:
             self.flush_log()
 
+    @contextmanager
+    def batched_log(self) -> Iterator[None]:
+        """Collect refresh records made inside the block and append them to
+        the refresh log in one write at its end."""
+        self._buffer_log = True
+        try:
+            yield
+        finally:
+            self._buffer_log = False
+            self.flush_log()
+
+    def record_failure(self, view: View, when: dt.datetime) -> None:
+        """Record a refresh that failed before its rules were counted."""
+        self._log(uuid.uuid4().hex[:12], view, when, "failed", {})
+
     def flush_log(self) -> None:
         """Append the buffered refresh records to the refresh log table."""
         if self._pending_log:
@@ -207,8 +223,7 @@ def refresh_in_order(store: ViewStore, views: Sequence[View], depends_on: dict[s
     still refresh.  Returns one result per view."""
     failed: set[str] = set()
     results = []
-    store._buffer_log = True
-    try:
+    with store.batched_log():
         for view in views:
             blocked = [d for d in depends_on.get(view.name, ()) if d in failed]
             if blocked:
@@ -224,10 +239,6 @@ def refresh_in_order(store: ViewStore, views: Sequence[View], depends_on: dict[s
                 # Any other failure (unreadable input, a bad query) is also
                 # confined to this dataset and the ones that depend on it.
                 failed.add(view.name)
-                store._log(uuid.uuid4().hex[:12], view, refreshed_at or dt.datetime.now(dt.timezone.utc),
-                           "failed", {})
+                store.record_failure(view, refreshed_at or dt.datetime.now(dt.timezone.utc))
                 results.append(RefreshResult(view.name, False, {}, f"{type(exc).__name__}: {exc}"))
-    finally:
-        store._buffer_log = False
-        store.flush_log()
     return results
