@@ -24,9 +24,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Return the folder every executor can reach for intermediate tables.
 
-    This is the session's ``spark.checkpoint.dir`` (or the checkpoint
-    folder set on the context).  When neither is set, as in local tests,
-    a fresh local folder is created and registered as the checkpoint dir.
+    This is the session's ``spark.checkpoint.dir`` or the checkpoint folder
+    set on the context.  When neither is set, a local session gets a fresh
+    local folder; a cluster, whose executors couldn't see it, gets an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -35,11 +35,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = context.getCheckpointDir() if context is not None else None
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="laketrail-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    if context is not None:
-        context.setCheckpointDir(local)
-    return local
+    if context is None or not context.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="laketrail-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def _context(spark: SparkSession):
