@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laketrail.llm.components import connected_components, join_labels
+from laketrail.llm.groups import deal_groups, group_numbers, whole_groups
 from laketrail.llm.storage import written
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -114,10 +115,10 @@ def trie_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.
     A trie that was split comes as two sides to be compared with one another.
     Returned are not all links, but enough to connect what is linked.
     """
-    for table in _whole_tries(batches):
+    for table in whole_groups(batches, ["blocks", "value"]):
         node, side = table["node"].to_numpy(), table["side"].to_numpy()
         bits = table["bits"].to_numpy().view(np.uint64)
-        _, trie = np.unique(np.stack([table[c].to_numpy() for c in ("blocks", "value", "first", "second")]), axis=1, return_inverse=True)
+        trie = group_numbers(table, ["blocks", "value"])
         order = np.lexsort((bits, side, trie))
         node, side, bits, trie = node[order], side[order], bits[order], trie[order]
         start = np.flatnonzero(np.r_[True, (trie[1:] != trie[:-1]) | (side[1:] != side[:-1])])
@@ -135,24 +136,6 @@ def trie_links(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.
             yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[labels[linked]])], ["a", "b"])
 
 
-def _whole_tries(batches: Iterator[pa.RecordBatch], rows: int = 200_000) -> Iterator[pa.Table]:
-    """Tables of whole tries with about ``rows`` rows."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        if sum(map(len, held)) + len(batch) > rows and held:
-            keys = [batch[c].to_numpy() for c in ("blocks", "value", "first", "second")]
-            last = [held[-1][c][-1].as_py() for c in ("blocks", "value", "first", "second")]
-            new = np.flatnonzero(np.any([k != v for k, v in zip(keys, last, strict=True)], axis=0))
-            if len(new):
-                yield pa.Table.from_batches([*held, batch.slice(0, int(new[0]))])
-                held, batch = [], batch.slice(int(new[0]))
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def fingerprint_links(nodes: DataFrame, distance: int) -> DataFrame:
     """Links that connect all fingerprints at most ``distance`` bits apart.
 
@@ -165,14 +148,7 @@ def fingerprint_links(nodes: DataFrame, distance: int) -> DataFrame:
     signed = [m - (1 << 64) if m >> 63 else m for m in (x | y for x, y in combinations(masks, 2))]
     keys = F.explode(F.array(*[F.struct(F.lit(k).alias("blocks"), F.col("bits").bitwiseAND(F.lit(m)).alias("value")) for k, m in enumerate(signed)]))
     rows = nodes.select("node", "bits", keys.alias("key")).select("node", "bits", "key.*")
-    sizes = rows.groupBy("blocks", "value").agg(F.count("*").alias("n")).where("n > 1").select("blocks", "value", F.ceil(F.col("n") / TRIE_ROWS).cast("int").alias("parts"))
-    tries = written(rows.join(sizes, ["blocks", "value"]), "tries")
-    whole = tries.where("parts = 1").select("node", "bits", "blocks", "value", F.lit(0).alias("first"), F.lit(0).alias("second"), F.lit(0).alias("side"))
-    part = F.pmod(F.xxhash64("bits"), F.col("parts")).cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda o: F.struct(F.least("part", o).alias("first"), F.greatest("part", o).alias("second"), F.when(o == F.col("part"), 0).when(F.col("part") < o, 1).otherwise(2).alias("side")))
-    split = tries.where("parts > 1").withColumn("part", part).select("node", "bits", "blocks", "value", F.explode(meets).alias("m")).select("node", "bits", "blocks", "value", "m.*")
-    trie = ["blocks", "value", "first", "second"]
-    dealt = whole.union(split).repartition(*trie).sortWithinPartitions(*trie)
+    dealt = deal_groups(rows, ["blocks", "value"], "bits", TRIE_ROWS)
     return dealt.mapInArrow(lambda batches: trie_links(batches, distance), "a long, b long")
 
 
