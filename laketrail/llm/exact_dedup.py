@@ -203,8 +203,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text stays, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    body = F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t\n\x0B\f\r]+", "")
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.sha2(body, 256) == kept["text_sha256"])
-    return docs.join(kept, same, "left_semi").distinct()
+    """The rows of ``docs`` whose text stays, with all their columns.
+
+    Of rows that repeat one another, ``doc_id`` included, one stays.
+    """
+    found = exact_duplicates(docs)
+    kept = found.where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
+    body = F.regexp_replace(F.coalesce(docs["text"], F.lit("")), r"[ \t\n\x0B\f\r]+", "")
+    stays = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.sha2(body, 256) == kept["text_sha256"]), "left_semi")
+    repeated = found.where("doc_id <=> keep_id AND NOT kept")
+    return stays if repeated.isEmpty() else stays.dropDuplicates(["doc_id", "text"])

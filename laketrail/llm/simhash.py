@@ -168,3 +168,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, distance: int = 3) -> DataF
     classes = connected_components(fingerprint_links(nodes, distance))
     of_bits = nodes.join(classes, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return marked.join(of_bits, "bits", "left").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, words: int = 5, distance: int = 3) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its class, with
+    all their columns.  Rows without a ``doc_id`` have no class and stay."""
+    gone = near_duplicates(docs, words, distance).where("doc_id <> component_id").select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
