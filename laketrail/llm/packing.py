@@ -8,13 +8,14 @@ are packed again, and again, until packing them saves nothing more.
 
 from __future__ import annotations
 
+import base64
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,48 +24,52 @@ from laketrail.llm.storage import written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, bin long, place long, fill long"
 
-# Words that a Python process remembers; beyond it, it starts afresh.
-REMEMBERED_WORDS = 500_000
+# How the vocabulary's texts are split into words, and its only special token.
+WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+LONG_BLANKS = re.compile(r"\s{10000,}")
 
 # Items packed together in one task of a merging round.
 MERGED_ITEMS = 200_000
 
 
-class WordTokenizer:
-    """Ids of texts under a byte-level BPE file of the tokenizers library.
-
-    Its words start at a blank between two other characters, whatever stands
-    around them, so each distinct word is encoded once.  A text with other
-    white space beside a blank is encoded as a whole.
-    """
+class ByteTokenizer:
+    """Byte-level BPE by a ``.tiktoken`` rank file.  Its end-of-text token,
+    which has the id after the last rank, also counts where a text spells it."""
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.wide = regex.compile(r"\s(?= )| (?=\s)|^ | $")
-        self.known: dict[str, bytes] = {}
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        special = {END_OF_TEXT: len(ranks)}
+        self.words = tiktoken.Encoding("words", pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens=special)
 
     def ids(self, text: str | None) -> np.ndarray:
-        """Ids of a text, without special tokens around it."""
+        """Ids of a whole text; none for no text."""
         if not text:
             return np.zeros(0, dtype="<u4")
-        if self.wide.search(text):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        first, *words = text.split(" ")
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(words).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch([" " + w for w in new], add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        start = np.array(self.tokenizer.encode(first, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return np.frombuffer(start + b"".join(map(self.known.__getitem__, words)), dtype="<u4")
+        try:
+            return self.words.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False)
+        except ValueError:  # white space too long for the pattern's look-ahead
+            return np.concatenate(list(self._around_blanks(text)))
+
+    def _around_blanks(self, text: str) -> Iterator[np.ndarray]:
+        """Long white space is one word, without the last character if a word follows."""
+        done = 0
+        for run in LONG_BLANKS.finditer(text):
+            end = run.end() if run.end() == len(text) or text.startswith(END_OF_TEXT, run.end()) else run.end() - 1
+            yield self.ids(text[done : run.start()])
+            yield self.blanks.encode_to_numpy(text[run.start() : end]).astype("<u4", copy=False)
+            done = end
+        yield self.ids(text[done:])
 
 
 @lru_cache(maxsize=4)
-def word_tokenizer(path: str) -> WordTokenizer:
+def byte_tokenizer(path: str) -> ByteTokenizer:
     """The tokenizer of ``path``, made once in each Python process."""
-    return WordTokenizer(path)
+    return ByteTokenizer(path)
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,7 +98,7 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 
 def _pack_partition(batches: Iterator[pa.RecordBatch], path: str, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
     """Pieces of a partition's documents, packed among themselves."""
-    tokenizer = word_tokenizer(path)
+    tokenizer = byte_tokenizer(path)
     found: list[tuple] = []
     end = np.array([end_id], dtype="<u4")
     for batch in batches:
@@ -137,7 +142,7 @@ def pack(docs: DataFrame, path: str, capacity: int = 1024, end_id: int = 2, near
     names, and a null text counts as empty.  Returns one row per piece:
     ``doc_id``, ``piece``, ``start``, ``length``, ``ids_crc32`` (of the ids as
     little-endian 32-bit integers), ``sequence_id`` and ``offset``.  Repeated
-    rows are packed once each.  ``path`` is the tokenizer file.
+    rows are packed once each.  ``path`` is the vocabulary's rank file.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     pieces = written(texts.mapInArrow(lambda b: _pack_partition(b, path, capacity, end_id), PIECES), "pieces")

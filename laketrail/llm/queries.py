@@ -22,7 +22,7 @@ from laketrail.llm.simhash import near_duplicates
 from laketrail.llm.token_counts import count_tokens
 
 PIECE_MODEL = "piece_bpe_32k.model"
-BYTE_MODEL = "byte_bpe_50k.json"
+BYTE_MODEL = "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
