@@ -48,9 +48,9 @@ def coded_label(code: str | Column, value, match: str, otherwise: str) -> Column
 
 
 def normalized_code(c: str | Column) -> Column:
-    """Identifier text with surrounding spaces removed and upper-cased, so
+    """Identifier text with surrounding white space removed and upper-cased, so
     that ' ab12 ' and 'AB12' name the same thing."""
-    return F.upper(F.trim(_col(c)))
+    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
 
 
 def all_null(columns: Iterable[str]) -> Column:

@@ -19,7 +19,6 @@ from laketrail.functions import rule_holds
 
 DROP = "drop"
 FAIL = "fail"
-WARN = "warn"
 
 
 @dataclass(frozen=True)
@@ -171,9 +170,9 @@ def conform(df: DataFrame, schema: T.StructType, allow_new_columns: bool = False
     )
     bad = type_violations(df, schema) if needs_check else None
     if bad is not None and not bad.isEmpty():
-        sample = bad.limit(20).collect()
-        cols = sorted({r["column_name"] for r in sample})
-        shown = "; ".join(f"{r['column_name']}={r['bad_value']!r}" for r in sample[:5])
+        sample = bad.limit(5).collect()
+        cols = sorted(r["column_name"] for r in bad.select("column_name").distinct().collect())
+        shown = "; ".join(f"{r['column_name']}={r['bad_value']!r}" for r in sample)
         raise SchemaMismatch(f"values do not fit the column types of {', '.join(cols)}: {shown}", cols)
     out = []
     for field in schema.fields:

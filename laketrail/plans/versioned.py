@@ -44,10 +44,6 @@ ROW_VERSION = "_row_version"
 ROW_ID = "_row_id"
 IDENTITY = [ROW_VERSION, ROW_ID]
 
-# Removals up to this many rows are broadcast to the anti-join.
-BROADCAST_DELETES_MAX_ROWS = 5_000_000
-# Sources up to this many rows are broadcast when matched against the table.
-BROADCAST_SOURCE_MAX_ROWS = 5_000_000
 # A merge reads only the target partitions whose values occur in the source
 # when there are at most this many such values.
 PRUNE_MAX_VALUES = 10_000
@@ -226,8 +222,6 @@ class VersionedTable:
         if removed == 0:
             return inserts.select(*cols)
         deletes = changes.where(F.col(CHANGE) == DELETE).select(*IDENTITY)
-        if removed <= BROADCAST_DELETES_MAX_ROWS:
-            deletes = F.broadcast(deletes)
         return inserts.join(deletes, IDENTITY, "left_anti").select(*cols)
 
     def read(self, version: int | None = None, timestamp: dt.datetime | None = None) -> DataFrame:
@@ -451,8 +445,7 @@ class VersionedTable:
         is raised.
 
         The source is staged once (so its row numbering is fixed), matched
-        against the table in one join that streams the table and
-        broadcasts the source when its counted size allows, and the
+        against the table in one join, and the
         matches are staged too, so the table is scanned once per merge.
         """
         if txn and self.committed_txn(*txn):
@@ -465,10 +458,7 @@ class VersionedTable:
         src_path = self._staging(version) + "/source"
         src.withColumn("_src_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(src_path)
         staged = self.spark.read.parquet(src_path)
-        src_rows = staged.count()
         renamed = staged.select(*[F.col(c).alias(f"_s_{c}") for c in names], "_src_id")
-        if src_rows <= BROADCAST_SOURCE_MAX_ROWS:
-            renamed = F.broadcast(renamed)
         target = self.merge_target(staged, on)
         cond = None
         for k in on:
@@ -531,7 +521,7 @@ class VersionedTable:
         partition value, or about ``target_rows_per_file`` rows per file.
         Rows are unchanged; earlier versions stay readable."""
         schema, parts, constraints = self.schema(), self.partition_by(), self.constraints()
-        state = self.read()
+        state = self._state(self.latest_version(), with_identity=True)
         if target_rows_per_file:
             # Spread each partition value over as many writers as its size
             # needs, so a large value is not written by a single task.
@@ -541,21 +531,22 @@ class VersionedTable:
                     *[F.col(p).alias(f"_b_{p}") for p in parts],
                     F.ceil(F.col("_n") / target_rows_per_file).alias("_files"),
                 )
-                if sizes.count() <= 100_000:
-                    buckets = F.broadcast(buckets)
                 # NULL is a partition value too, so the sizes join is NULL-safe.
                 cond = None
                 for p in parts:
                     term = state[p].eqNullSafe(buckets[f"_b_{p}"])
                     cond = term if cond is None else cond & term
                 state = state.join(buckets, cond, "left").drop(*[f"_b_{p}" for p in parts])
-                salt = F.pmod(F.xxhash64(*[F.col(c) for c in schema.fieldNames()]), F.col("_files"))
+                # Rows are spread by their identity: copies of a row don't share a
+                # writer, and a repeated task deals them out the same way.
+                salt = F.pmod(F.xxhash64(*IDENTITY), F.col("_files"))
                 laid_out = state.repartition(*[F.col(c) for c in parts], salt).drop("_files")
             else:
                 total = state.count()
                 laid_out = state.repartition(max(1, -(-total // target_rows_per_file)))
         else:
             laid_out = state.repartition(*[F.col(c) for c in parts]) if parts else state.coalesce(1)
+        laid_out = laid_out.drop(*IDENTITY)
         version = self._next_version()
         counts = self._write(version, self._with_new_identity(laid_out, version).withColumn(CHANGE, F.lit(INSERT)),
                              parts, max_rows_per_file=target_rows_per_file)

@@ -158,15 +158,17 @@ class ViewStore:
     def _publish(self, view: View, schema: T.StructType, location: str) -> None:
         name = _quote(self.table_name(view.name))
         if self.exists(view.name):
-            if not view.partition_by:
+            stored = self.spark.table(self.table_name(view.name))
+            same = {(f.name, f.dataType) for f in stored.schema} == {(f.name, f.dataType) for f in schema}
+            if same and not view.partition_by:
                 # One catalog update moves readers to the new folder.
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
                 self.spark.sql(f"REFRESH TABLE {name}")
                 return
-            # The catalog records each partition's folder, so a partitioned
-            # table is re-created over the new folder.  The table is
-            # external: dropping it leaves every refresh's files in place.
-            self.spark.sql(f"DROP TABLE {name}")
+        # Other columns, or partitions whose folders the catalog records, need a
+        # new table.  It is complete before the old one goes.  The tables are
+        # external: dropping one leaves every refresh's files in place.
+        final, name = name, _quote(self.table_name(f"{view.name}_{uuid.uuid4().hex[:8]}"))
         ddl = f"CREATE TABLE {name} ({_column_ddl(schema)}) USING parquet"
         if view.partition_by:
             ddl += f" PARTITIONED BY ({', '.join(f'`{c}`' for c in view.partition_by)})"
@@ -177,6 +179,8 @@ class ViewStore:
         self.spark.sql(ddl)
         if view.partition_by:
             self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        self.spark.sql(f"DROP TABLE IF EXISTS {final}")
+        self.spark.sql(f"ALTER TABLE {name} RENAME TO {final}")
 
     def _log(self, refresh_id: str, view: View, when: dt.datetime, status: str, counts: dict) -> None:
         rows = [

@@ -1,16 +1,11 @@
-"""Session helpers: shared work folders, time zone and checked broadcasts."""
+"""Session helpers: shared work folders, the session time zone."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Default bound, in rows, under which a dimension side is broadcast.
-BROADCAST_MAX_ROWS = 2_000_000
-
+from pyspark.sql import SparkSession
 
 def use_utc(spark: SparkSession) -> None:
     """Evaluate timestamps, dates and epoch arithmetic in UTC.
@@ -77,15 +72,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it is small.
-
-    Beyond the bound the frame is returned unchanged, so Spark falls back
-    to a shuffled join (with adaptive skew splitting).  Used for dimension
-    tables whose size is not fixed by the schema.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -13,9 +13,9 @@ Rules shared by every mode:
 
 With a declared schema, surrounding white space (carriage returns
 included) is not part of a value, so ``" 7 "`` and ``"7\\r"`` read as 7.
-Timestamps without an explicit format accept ``yyyy-MM-dd HH:mm:ss`` with
-an optional fraction, and ISO-8601 with ``T`` and ``Z``; text without an
-offset is read in the session time zone.
+Timestamps accept ``yyyy-MM-dd HH:mm:ss`` with
+an optional fraction, and ISO-8601 with ``T`` and ``Z``; a date or a time
+alone is no timestamp, and text without an offset is read in the session time zone.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Date and time to the second at least, with a blank or a T between them.
+TIMESTAMP_FORMAT = "yyyy-MM-dd[' ']['T']HH:mm:ss[.SSSSSS][XXX]"
+
 BASE_OPTIONS = {"lineSep": "\n", "mode": "PERMISSIVE"}
-TYPED_OPTIONS = {**BASE_OPTIONS, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+TYPED_OPTIONS = {**BASE_OPTIONS, "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true", "timestampFormat": TIMESTAMP_FORMAT}
 
 
 def positional_schema(n_fields: int) -> T.StructType:

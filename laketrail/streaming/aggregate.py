@@ -18,7 +18,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators.quality import Rule
@@ -68,8 +67,11 @@ def merge_each_batch(spark: SparkSession, changes: DataFrame, table: VersionedTa
     per batch, each batch applied at most once."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers start anew with each checkpoint; the query's ID tells
+        # checkpoints apart and outlives restarts.
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         table.reload()
-        table.merge(batch, on, update_columns, txn=(name, int(batch_id)))
+        table.merge(batch, on, update_columns, txn=(f"{name}-{query_id}", int(batch_id)))
 
     query = (
         changes.writeStream.option("checkpointLocation", checkpoint)
@@ -78,9 +80,3 @@ def merge_each_batch(spark: SparkSession, changes: DataFrame, table: VersionedTa
         .start()
     )
     return run_available(query)
-
-
-def read_published(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """The latest published aggregate."""
-    return spark.read.schema(schema).parquet(target)
-

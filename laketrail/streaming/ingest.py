@@ -22,6 +22,10 @@ from laketrail.sources.csv import TYPED_OPTIONS, field_count, relative_name
 
 CORRUPT = "_corrupt_record"
 
+# By default a running stream ignores files over a week older than its newest
+# one.  Late files count too, so the age is out of reach.
+ALL_FILES = {"maxFileAge": "36500d"}
+
 
 def exact_glob(path: str) -> str:
     """A glob matching exactly ``path``.  A file stream source needs a
@@ -60,7 +64,7 @@ def stream_files_with_lineage(spark: SparkSession, source: str, schema: T.Struct
                               max_files_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
     """A streaming read of landed files, each row tagged with ``FileName``
     (its file's full path) and ``CreatedOn`` (the micro-batch's load time)."""
-    reader = spark.readStream.schema(schema).format(fmt).options(**(options or {}))
+    reader = spark.readStream.schema(schema).format(fmt).options(**ALL_FILES, **(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     scan = reader.load(source)
@@ -88,7 +92,7 @@ def stream_csv(spark: SparkSession, source: str, schema: T.StructType, with_corr
     full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]) if with_corrupt else schema
     reader = (
         spark.readStream.schema(full)
-        .options(**TYPED_OPTIONS)
+        .options(**ALL_FILES, **TYPED_OPTIONS)
         .option("header", "true")
         .option("recursiveFileLookup", "true")
     )

@@ -24,7 +24,6 @@ from laketrail.operators.clean import (
     period_condition,
     rename_columns,
 )
-from laketrail.session import broadcast_if_small
 from laketrail.taxi.schemas import GREEN, GREEN_COLUMNS
 
 # The service month of the trip data.
@@ -168,7 +167,6 @@ def quarantine_green(
     )
     files = raw.select("_file").distinct()
     numbered = files.select("_file", (F.row_number().over(Window.orderBy("_file")) - 1).alias("_file_no"))
-    numbered = broadcast_if_small(numbered)
     located = raw.join(numbered, "_file").withColumn(
         "_at", F.col("_file_no") * F.lit(ROWS_PER_FILE_BOUND) + F.col("_pos")
     )

@@ -8,12 +8,14 @@ definition (a top-k), never a cap on input.
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.operators.profile import profile_columns
+from laketrail.operators.quality import FAIL, raise_on_fail_rules, violation_counts
 from laketrail.plans import catalog
 from laketrail.plans.versioned import MergeConflict, VersionedTable
 from laketrail.session import run_dir
@@ -21,12 +23,22 @@ from laketrail.sinks import files as sink_files
 from laketrail.taxi import csv_jobs, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
 
 
+FORWARD_FLAGS_BY_STATE = """
+SELECT 'latest' AS state, VendorId, store_and_fwd_flag, COUNT(*) AS trips FROM GreenTaxis GROUP BY ALL
+UNION ALL
+SELECT 'version 4' AS state, VendorId, store_and_fwd_flag, COUNT(*) AS trips FROM GreenTaxis_version_4 GROUP BY ALL
+"""
+
+
 def _clean_green(spark: SparkSession, data_dir: str) -> DataFrame:
     return green.green_trips(tables.green_trips(spark, data_dir))
 
 
 def _silver(spark: SparkSession, data_dir: str, extra: list[str] | None = None) -> DataFrame:
-    return yellow.silver_rows(tables.yellow_trips(spark, data_dir), extra=extra)
+    trips = tables.yellow_trips(spark, data_dir)
+    must_hold = [r for r in yellow.SILVER_RULES if r.action == FAIL]
+    raise_on_fail_rules(violation_counts(trips, must_hold), must_hold, "silver yellow trips")
+    return yellow.silver_rows(trips, extra=extra)
 
 
 def _silver_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,12 +158,6 @@ def expect_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_report(tables.yellow_trips(spark, data_dir), yellow.SILVER_RULES)
 
 
-def gold_by_location_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold per-location summary computed directly (not stored)."""
-    tables.prepare(spark)
-    return yellow.gold_by_location(_silver(spark, data_dir))
-
-
 def payment_types_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment code list as stored: 64-bit ID and label."""
     tables.prepare(spark)
@@ -326,13 +332,20 @@ def gold_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(pipeline.GOLD_BY_ZONE)
 
 
+def _require(results: list) -> None:
+    """Fail if any dataset failed; the others have been refreshed by then."""
+    failed = [f"{r.view}: {r.error}" for r in results if not r.ok]
+    if failed:
+        raise RuntimeError("refresh failed for " + "; ".join(failed))
+
+
 def layered_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh all six datasets in order; returns the gold-by-zone result."""
     tables.prepare(spark)
     store = _store(spark)
-    pipeline.refresh_all(
+    _require(pipeline.refresh_all(
         store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
-    )
+    ))
     return store.read(pipeline.GOLD_BY_ZONE)
 
 
@@ -348,9 +361,9 @@ def table_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table descriptions of the datasets after a full refresh."""
     tables.prepare(spark)
     store = _store(spark)
-    pipeline.refresh_all(
+    _require(pipeline.refresh_all(
         store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
-    )
+    ))
     return pipeline.stored_comments(store)
 
 
@@ -484,11 +497,30 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scenario(spark, data_dir).diff(4, 5)
 
 
+def versioned_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forward flags per vendor in GreenTaxis, latest and at version 4, in SQL."""
+    tables.prepare(spark)
+    table = _scenario(spark, data_dir)
+    table.read().createOrReplaceTempView("GreenTaxis")
+    table.read(version=4).createOrReplaceTempView("GreenTaxis_version_4")
+    return spark.sql(FORWARD_FLAGS_BY_STATE)
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean green trips and revenue per day, before and after the change file."""
+    tables.prepare(spark)
+    table = _green_table(spark, data_dir)
+    before = table.latest_version()
+    with contextlib.suppress(MergeConflict):
+        table.merge(tables.green_trip_changes(spark, data_dir), schemas.GREEN_MERGE_KEYS, history.MERGE_UPDATES)
+    return reports.restatement(green.green_trips(table.read(version=before)), green.green_trips(table.read()))
+
+
 def compact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replayed table compacted into one file per vendor."""
+    """The replayed table compacted into files of about a million trips."""
     tables.prepare(spark)
     table = _scenario(spark, data_dir)
-    table.compact()
+    table.compact(target_rows_per_file=1_000_000)
     return table.read()
 
 
@@ -583,9 +615,9 @@ def refresh_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     input rows and violations of every rule, and the refresh status."""
     tables.prepare(spark)
     store = _store(spark)
-    pipeline.refresh_all(
+    _require(pipeline.refresh_all(
         store, tables.table_path(data_dir, "taxi_zones"), tables.table_path(data_dir, "yellow_trips")
-    )
+    ))
     return store.refresh_log().select("view", "status", "rule", "action", "input_rows", "violations")
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from laketrail.functions import normalized_code
 from laketrail.operators.profile import repeated_keys
-from laketrail.session import broadcast_if_small
 from laketrail.taxi.green import SERVICE_END, SERVICE_START
 
 
@@ -25,7 +24,7 @@ def daily_revenue(clean: DataFrame) -> DataFrame:
 def trips_with_pickup_zone(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Inner join of trips to their pickup zone; both keys kept, trips with
     no zone lost.  Columns: the 15 trip columns, then the zone's four."""
-    z = broadcast_if_small(zones)
+    z = zones
     joined = clean.join(z, clean["PickupLocationId"] == z["LocationID"], "inner")
     return joined.select(*[clean[c] for c in clean.columns], z["LocationID"], z["Borough"], z["Zone"], z["service_zone"])
 
@@ -42,7 +41,7 @@ def route_average_amount(clean: DataFrame, zones: DataFrame) -> DataFrame:
         F.count("TotalAmount").alias("_n"),
         F.sum("TotalAmount").alias("_sum"),
     )
-    z = broadcast_if_small(zones.select("LocationID", "Zone"))
+    z = zones.select("LocationID", "Zone")
     pick = z.withColumnsRenamed({"LocationID": "_pid", "Zone": "PickupZone"})
     drop = z.withColumnsRenamed({"LocationID": "_did", "Zone": "DropZone"})
     named = pairs.join(pick, pairs["PickupLocationId"] == pick["_pid"], "inner").join(
@@ -60,7 +59,7 @@ def payment_type_mix(clean: DataFrame, payment_types: DataFrame) -> DataFrame:
     per_code = clean.groupBy(F.col("PaymentType").alias("payment_type")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("TotalAmount").alias("revenue")
     )
-    labels = broadcast_if_small(payment_types.select("PaymentTypeID", F.col("PaymentType").alias("label")))
+    labels = payment_types.select("PaymentTypeID", F.col("PaymentType").alias("label"))
     joined = per_code.join(labels, per_code["payment_type"] == labels["PaymentTypeID"], "left")
     # The per-code result has one row per payment code, so the global
     # total over it is a tiny single-partition window.
@@ -202,7 +201,7 @@ def amount_quantiles_by_borough(silver: DataFrame, zones: DataFrame, accuracy: i
     """Approximate median and 90th percentile of trip amount per pickup
     borough, with exact ride counts.  ``percentile_approx`` returns actual
     values whose rank error is at most 1/accuracy of the group size."""
-    z = broadcast_if_small(zones.select("LocationID", "Borough"))
+    z = zones.select("LocationID", "Borough")
     joined = silver.join(z, silver["PickupLocationId"] == z["LocationID"], "inner")
     q = F.percentile_approx("TotalAmount", [0.5, 0.9], accuracy)
     return joined.groupBy("Borough").agg(F.count(F.lit(1)).alias("rides"), q.alias("_q")).select(
@@ -226,7 +225,7 @@ def hourly_demand_by_borough(clean_green: DataFrame, silver_yellow: DataFrame, z
     counted = trips.groupBy("fleet", "PickupLocationId", "pickup_hour").agg(
         F.count(F.lit(1)).alias("_rides"), F.sum("TotalAmount").alias("_revenue")
     )
-    z = broadcast_if_small(zones.select("LocationID", "Borough"))
+    z = zones.select("LocationID", "Borough")
     joined = counted.join(z, counted["PickupLocationId"] == z["LocationID"], "inner")
     return joined.groupBy("fleet", "Borough", "pickup_hour").agg(
         F.sum("_rides").cast("long").alias("rides"), F.sum("_revenue").alias("revenue")
@@ -243,7 +242,7 @@ def trip_speed_by_borough(silver_yellow: DataFrame, zones: DataFrame) -> DataFra
     per_id = timed.groupBy("PickupLocationId").agg(
         F.count(F.lit(1)).alias("_trips"), F.sum("TripDistance").alias("_miles"), F.sum("_hours").alias("_h")
     )
-    z = broadcast_if_small(zones.select("LocationID", "Borough"))
+    z = zones.select("LocationID", "Borough")
     joined = per_id.join(z, per_id["PickupLocationId"] == z["LocationID"], "inner")
     return joined.groupBy("Borough").agg(
         F.sum("_trips").cast("long").alias("trips"),
@@ -258,7 +257,7 @@ def zone_pair_trip_minutes(clean: DataFrame, zones: DataFrame, accuracy: int = 1
     quantile sketches merge partially on the map side; each returned value
     is an actual duration whose rank is within 1/accuracy of the group
     size of the exact one."""
-    z = broadcast_if_small(zones.select("LocationID", "Zone"))
+    z = zones.select("LocationID", "Zone")
     pick = z.withColumnsRenamed({"LocationID": "_pid", "Zone": "PickupZone"})
     drop = z.withColumnsRenamed({"LocationID": "_did", "Zone": "DropZone"})
     named = clean.join(pick, clean["PickupLocationId"] == pick["_pid"], "inner").join(
@@ -268,3 +267,14 @@ def zone_pair_trip_minutes(clean: DataFrame, zones: DataFrame, accuracy: int = 1
     return named.groupBy("PickupZone", "DropZone").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
         "PickupZone", "DropZone", "trips", F.col("_q")[0].alias("p50_minutes"), F.col("_q")[1].alias("p90_minutes")
     )
+
+
+def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Trips and revenue per pickup date in two states of the trip table."""
+    rows = before.select("PickupTime", "TotalAmount", F.lit(0).alias("later")).union(after.select("PickupTime", "TotalAmount", F.lit(1).alias("later")))
+    sums = []
+    for later, name in enumerate(("before", "after")):
+        own = F.col("later") == later
+        sums += [(f"trips_{name}", F.count_if(own)), (f"revenue_{name}", F.coalesce(F.sum(F.when(own, F.col("TotalAmount"))), F.lit(0.0)))]
+    by_date = rows.groupBy(F.to_date("PickupTime").alias("trip_date")).agg(*[column.alias(name) for name, column in sums])
+    return by_date.select("trip_date", "trips_before", "trips_after", "revenue_before", "revenue_after")

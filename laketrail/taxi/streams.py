@@ -59,12 +59,16 @@ def green_csv_stream(spark: SparkSession, landing: str, target: str, checkpoint:
 def gold_by_location_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the gold per-location summary current; returns it."""
-    reader = spark.readStream.schema(YELLOW).format("parquet")
+    reader = spark.readStream.schema(YELLOW).format("parquet").options(**ingest.ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     bronze = reader.load(ingest.exact_glob(source))
     checked = bronze.where(aggregate.fail_on([r for r in yellow.SILVER_RULES if r.action == FAIL]))
-    silver = yellow.silver_rows(checked)
+    # Drop rules in a form that Spark doesn't push into the scan, which would
+    # skip rows before the fail rule sees them.
+    silver = yellow.silver_candidates(checked)
+    for rule in yellow.SILVER_RULES:
+        silver = silver.where(rule.holds())
     measures = [
         F.count("RideId").alias("TotalRides"),
         F.sum("TripDistance").alias("TotalDistance"),
@@ -80,7 +84,7 @@ def gold_by_location_stream(spark: SparkSession, source: str, target: str, check
 def green_changes_stream_merge(spark: SparkSession, source: str, table: VersionedTable, checkpoint: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge arriving change rows into the green table; returns its state."""
-    reader = spark.readStream.schema(GREEN).format("parquet")
+    reader = spark.readStream.schema(GREEN).format("parquet").options(**ingest.ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     changes = reader.load(ingest.exact_glob(source))

@@ -36,8 +36,6 @@ SILVER_BASE_COLUMNS = [
     "TotalAmount",
 ]
 
-MEASURES_BY = ["TotalRides", "TotalDistance", "TotalAmount"]
-
 
 def read_yellow(spark: SparkSession, path: str) -> DataFrame:
     """Yellow trips from Parquet with the declared 19-column schema."""
