@@ -33,12 +33,12 @@ def line_spread(docs: DataFrame, min_sites: int) -> DataFrame:
     ``sites`` is an estimate except close to the threshold.
     """
     lines = _lines(docs).select("line", "source")
+    sketches = lines.groupBy("line").agg(F.count("source").alias("n"), F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sketch"))
     # A line in fewer rows than that can't be on so many sites.
-    repeated = lines.groupBy("line").agg(F.count("source").alias("n")).where(F.col("n") >= min_sites).select("line")
-    sketches = lines.join(repeated, "line", "left_semi").groupBy("line").agg(F.hll_sketch_agg("source", F.lit(SKETCH_BITS)).alias("sketch"))
-    estimates = written(sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites")).where(F.col("sites") >= min_sites * (1 - NEAR)), "line-estimates")
+    repeated = sketches.where(F.col("n") >= min_sites).select("line", F.hll_sketch_estimate("sketch").alias("sites"))
+    estimates = written(repeated.where(F.col("sites") >= min_sites * (1 - NEAR)), "line-estimates")
     near = estimates.where(F.col("sites") <= min_sites * (1 + NEAR)).select("line")
-    exact = lines.join(near, "line", "left_semi").distinct().groupBy("line").agg(F.count("source").alias("sites"))
+    exact = lines.distinct().join(near, "line", "left_semi").groupBy("line").agg(F.count("source").alias("sites"))
     return exact.where(F.col("sites") >= min_sites).union(estimates.where(F.col("sites") > min_sites * (1 + NEAR)))
 
 
