@@ -27,26 +27,24 @@ from laketrail.llm.storage import written
 BUCKET_ROWS = 8_000
 BLOCK = 1_024
 
-MARKED = "vec_id long, same binary, vector array<double>"
-SIGNED = "node long, weight long, size int, signs array<short>, vector array<double>"
+MARKED = "vec_id long, same binary, vector {vector}"
+SIGNED = "node long, weight long, size int, signs array<short>, vector {vector}"
 FOUND = "a long, b long, links long"
 
 
 def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Unit vectors with a digest; null for those that link with nothing."""
+    """Vectors with a digest of their direction; null for those that link with nothing."""
     for batch in batches:
-        vectors, digests = [], []
+        digests = []
         for x in batch["vector"]:
             v = np.array(x.as_py() or [], dtype=np.float64)
             top = np.abs(v).max(initial=0.0)
             if np.isfinite(top) and top > 0:
                 v = v / top
-                vectors.append(v / np.sqrt(v @ v))
-                digests.append(hashlib.blake2b(vectors[-1].tobytes(), digest_size=16).digest())
+                digests.append(hashlib.blake2b((v / np.sqrt(v @ v)).tobytes(), digest_size=16).digest())
             else:
-                vectors.append(None)
                 digests.append(None)
-        yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(digests, pa.binary()), pa.array(vectors, pa.list_(pa.float64()))], ["vec_id", "same", "vector"])
+        yield pa.RecordBatch.from_arrays([batch["vec_id"], pa.array(digests, pa.binary()), batch["vector"]], ["vec_id", "same", "vector"])
 
 
 @lru_cache(maxsize=4)
@@ -62,42 +60,45 @@ def _sign(batches: Iterator[pa.RecordBatch], tables: int, bits: int, seed: int)
         signs = np.zeros((len(batch), tables), dtype=np.int16)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
-            vectors = _matrix(batch["vector"].take(pa.array(rows)), int(size))
+            vectors = _units(batch["vector"].take(pa.array(rows)), int(size))
             signs[rows] = ((vectors @ _planes(int(size), tables, bits, seed) > 0).reshape(len(rows), tables, bits) * worth).sum(axis=2)
         listed = pa.ListArray.from_arrays(pa.array(np.arange(0, signs.size + 1, tables, dtype=np.int32)), pa.array(signs.ravel()))
         yield pa.RecordBatch.from_arrays([batch["node"], batch["weight"], pa.array(sizes), listed, batch["vector"]], ["node", "weight", "size", "signs", "vector"])
 
 
-def _matrix(column: pa.Array, size: int) -> np.ndarray:
-    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+def _units(column: pa.Array, size: int) -> np.ndarray:
+    """Vectors of one length, scaled to length one in double precision."""
+    rows = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, size)
+    rows /= np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.sqrt(np.einsum("ij,ij->i", rows, rows))[:, None]
 
 
 def _bucket_links(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """From each bucket: linked nodes, joined as far as needed to connect them
     (``a``, ``b``), and how many vectors each node links to (``a``, ``links``)."""
-    keys = ["size", "t", "bucket"]
+    keys = ["t", "bucket"]
     for table in whole_groups(batches, keys, rows=50_000):
-        node, weight, side, t = (table[c].to_numpy() for c in ("node", "weight", "side", "t"))
+        node, weight, side, t, sizes = (table[c].to_numpy() for c in ("node", "weight", "side", "t", "size"))
         signs = table["signs"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+        given = table["vector"].combine_chunks()
         group = group_numbers(table, keys)
         cuts = np.r_[0, np.flatnonzero(np.diff(group)) + 1, len(group)]
         links, labels = np.zeros(len(node), dtype=np.int64), np.arange(len(node))
         for start, end in zip(cuts, cuts[1:], strict=False):
-            vectors = _matrix(table["vector"].slice(start, end - start).combine_chunks(), int(table["size"][int(start)].as_py()))
-            for a in range(start, end, BLOCK):
-                for b in range(a, end, BLOCK):
-                    close = vectors[a - start : a - start + BLOCK] @ vectors[b - start : b - start + BLOCK].T >= cosine
-                    x, y = np.nonzero(close)
-                    x, y = x + a, y + b
-                    fits = (x < y) & ((side[x] == 0) | (side[x] != side[y]))
-                    x, y = x[fits], y[fits]
-                    new = np.ones(len(x), dtype=bool)
-                    for earlier in range(int(t[start])):
-                        new &= signs[x, earlier] != signs[y, earlier]
-                    x, y = x[new], y[new]
-                    links += np.bincount(x, weights=weight[y], minlength=len(node)).astype(np.int64)
-                    links += np.bincount(y, weights=weight[x], minlength=len(node)).astype(np.int64)
-                    labels = join_labels(labels, x, y)
+            for size in np.unique(sizes[start:end]):
+                rows = start + np.flatnonzero(sizes[start:end] == size)
+                vectors = _units(given.take(pa.array(rows)), int(size))
+                for a in range(0, len(rows), BLOCK):
+                    for b in range(a, len(rows), BLOCK):
+                        x, y = np.nonzero(vectors[a : a + BLOCK] @ vectors[b : b + BLOCK].T >= cosine)
+                        x, y = rows[x + a], rows[y + b]
+                        fits = (x < y) & ((side[x] == 0) | (side[x] != side[y]))
+                        x, y = x[fits], y[fits]
+                        new = (signs[x, : t[start]] != signs[y, : t[start]]).all(axis=1)
+                        x, y = x[new], y[new]
+                        links += np.bincount(x, weights=weight[y], minlength=len(node)).astype(np.int64)
+                        links += np.bincount(y, weights=weight[x], minlength=len(node)).astype(np.int64)
+                        labels = join_labels(labels, x, y)
         joined, linked = np.flatnonzero(labels != np.arange(len(node))), np.flatnonzero(links)
         a = np.r_[node[joined], node[linked]]
         b = pa.concat_arrays([pa.array(node[labels[joined]]), pa.nulls(len(linked), pa.int64())])
@@ -120,15 +121,18 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, bits
     with probability 0.997 under the default ``tables`` and ``bits``, a closer
     one more surely.  Over a billion vectors take more bits, and tables to match.
     """
-    given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
+    # Vectors travel as they are stored: single precision takes half the room.
+    kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
+    given = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     given = given.withColumn("vector", F.when(F.exists("vector", F.isnull), None).otherwise(F.col("vector")))
-    marked = written(given.mapInArrow(_mark, MARKED), "unit-vectors")
+    marked = written(given.mapInArrow(_mark, MARKED.format(vector=kind)), "marked-vectors")
     usable = marked.where("same IS NOT NULL AND vec_id IS NOT NULL")
     groups = written(usable.groupBy("same").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "distinct-vectors")
     one_each = usable.join(groups, (usable["same"] == groups["same"]) & (F.col("vec_id") == F.col("node"))).select("node", "weight", "vector").dropDuplicates(["node"])
-    signed = written(one_each.mapInArrow(lambda b: _sign(b, tables, bits, seed), SIGNED), "signatures")
+    signed = written(one_each.mapInArrow(lambda b: _sign(b, tables, bits, seed), SIGNED.format(vector=kind)), "signatures")
     rows = signed.select("node", "weight", "size", "signs", "vector", F.posexplode("signs").alias("t", "bucket"))
-    dealt = deal_groups(rows, ["size", "t", "bucket"], "node", BUCKET_ROWS)
+    # There are at most tables * 2**bits buckets, whatever the number of vectors.
+    dealt = deal_groups(rows, ["t", "bucket"], "node", BUCKET_ROWS, few_groups=True)
     found = written(dealt.mapInArrow(lambda b: _bucket_links(b, cosine), FOUND), "vector-links")
     classes = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     degrees = found.where("links IS NOT NULL").groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")
