@@ -40,14 +40,15 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Keys that occur more than once, with their copy count and whether all
     copies are equal in every column (NULLs equal).
 
-    Exact, in two hash aggregations: rows are first grouped by all their
-    values (a key whose copies are all equal becomes one group), then the
-    groups are counted per key.  Both steps merge partially on the map
-    side, so a key holding a large share of the rows stays cheap, and
-    neither needs a sort.
+    Rows are compared by two hashes of all their values (96 bits together), so
+    one aggregation over the key and four numbers is enough: whole rows are
+    never shuffled, and a key holding a large share of the rows is merged on
+    the map side.
     """
-    versions = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = versions.groupBy(key).agg(
-        F.sum("_n").cast("long").alias("copies"), F.count(F.lit(1)).alias("_versions")
+    values = [*df.columns, *[F.col(c).isNull() for c in df.columns]]
+    hashed = df.select(key, F.xxhash64(*values).alias("_long"), F.hash(*values).alias("_short"))
+    per_key = hashed.groupBy(key).agg(
+        F.count(F.lit(1)).alias("copies"),
+        ((F.min("_long") == F.max("_long")) & (F.min("_short") == F.max("_short"))).alias("identical"),
     )
-    return per_key.where(F.col("copies") > 1).select(key, "copies", (F.col("_versions") == 1).alias("identical"))
+    return per_key.where(F.col("copies") > 1)

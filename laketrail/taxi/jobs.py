@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laketrail.plans.catalog import ensure_database, replace_table
 from laketrail.session import application_id, shared_dir
-from laketrail.taxi import green
+from laketrail.taxi import green, reports
 from laketrail.taxi.schemas import ZONES
 
 TRIP_DATABASE = "taxidb"
 GREEN_TABLE = "greentaxis"
 ZONES_TABLE = "taxizones"
 QUARANTINE_TABLE = "greentaxis_quarantine"
+FACT_TABLE = "tripfacts"
 
 
 def ensure_trip_database(spark: SparkSession, database: str = TRIP_DATABASE, location: str | None = None) -> None:
@@ -56,3 +57,11 @@ def green_quarantine_job(spark: SparkSession, green_path: str, database: str = T
     rejected = green.quarantine_green(spark, green_path)
     ensure_trip_database(spark, database)
     return replace_table(rejected, f"{database}.{table}")
+
+
+def trip_fact_job(clean: DataFrame, silver: DataFrame, zones: DataFrame, database: str = TRIP_DATABASE,
+                  table: str = FACT_TABLE) -> DataFrame:
+    """Replace the reporting table of all trips of both fleets; returns it."""
+    spark = clean.sparkSession
+    ensure_trip_database(spark, database)
+    return replace_table(reports.trip_facts(clean, silver, zones), f"{database}.{table}")

@@ -182,6 +182,13 @@ def green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.green_trips_job(spark, tables.table_path(data_dir, "green_trips"))
 
 
+def trip_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All trips of both fleets with their zone names, stored as
+    taxidb.tripfacts.  A bad ride ID fails the job before it writes."""
+    tables.prepare(spark)
+    return jobs.trip_fact_job(_clean_green(spark, data_dir), _silver(spark, data_dir), _silver_zones(spark, data_dir))
+
+
 def zones_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zone dimension into the managed table taxidb.taxizones."""
     tables.prepare(spark)
@@ -622,7 +629,7 @@ def refresh_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_pair_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate median and 90th percentile of clean green trip minutes
+    """Median and 90th percentile of clean green trip minutes
     per pickup and drop zone pair."""
     tables.prepare(spark)
     return reports.zone_pair_trip_minutes(_clean_green(spark, data_dir), tables.taxi_zones(spark, data_dir))

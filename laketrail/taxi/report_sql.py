@@ -331,3 +331,19 @@ SELECT z.Borough, COUNT(*) AS trips, SUM(t.TripDistance) AS total_miles, SUM(t.h
 FROM timed t JOIN zones_silver z ON t.PickupLocationId = z.LocationID
 GROUP BY z.Borough
 """
+
+TRIP_FACTS_SQL = f"""
+WITH {CLEAN_GREEN_CTE}, {SILVER_CTE},
+trips AS (
+    SELECT 'green' AS Fleet, CAST(NULL AS BIGINT) AS RideId, VendorId, PickupTime, DropTime, PickupLocationId,
+           DropLocationId, TripDistance, TotalAmount FROM clean
+    UNION ALL
+    SELECT 'yellow', RideId, VendorId, PickupTime, DropTime, PickupLocationId, DropLocationId, TripDistance,
+           TotalAmount FROM silver
+)
+SELECT Fleet, RideId, VendorId, PickupTime, DropTime, PickupLocationId, p.Borough AS PickupBorough,
+       p.Zone AS PickupZone, DropLocationId, d.Borough AS DropBorough, d.Zone AS DropZone, TripDistance, TotalAmount,
+       round((floor(epoch(DropTime)) - floor(epoch(PickupTime))) / 60.0) AS TripTimeInMinutes
+FROM trips LEFT JOIN zones_silver p ON PickupLocationId = p.LocationID
+           LEFT JOIN zones_silver d ON DropLocationId = d.LocationID
+"""

@@ -8,10 +8,10 @@ trip, and the dimension is broadcast only after its size is checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laketrail.functions import normalized_code
+from laketrail.functions import normalized_code, rounded_minutes
 from laketrail.operators.profile import repeated_keys
 from laketrail.taxi.green import SERVICE_END, SERVICE_START
 
@@ -251,21 +251,44 @@ def trip_speed_by_borough(silver_yellow: DataFrame, zones: DataFrame) -> DataFra
     ).withColumn("avg_mph", F.col("total_miles") / F.col("total_hours"))
 
 
-def zone_pair_trip_minutes(clean: DataFrame, zones: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Trips and approximate median and 90th percentile of trip minutes per
-    (pickup zone name, drop zone name); trips need both zones.  The
-    quantile sketches merge partially on the map side; each returned value
-    is an actual duration whose rank is within 1/accuracy of the group
-    size of the exact one."""
+def zone_pair_trip_minutes(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, median and 90th percentile of trip minutes per (pickup zone
+    name, drop zone name); trips need both zones.
+
+    Trips are first counted per pair of locations and whole minute.  A
+    quantile is the shortest duration that its share of the trips does not
+    exceed, found from running counts over the few durations of a pair.
+    """
     z = zones.select("LocationID", "Zone")
     pick = z.withColumnsRenamed({"LocationID": "_pid", "Zone": "PickupZone"})
     drop = z.withColumnsRenamed({"LocationID": "_did", "Zone": "DropZone"})
-    named = clean.join(pick, clean["PickupLocationId"] == pick["_pid"], "inner").join(
-        drop, clean["DropLocationId"] == drop["_did"], "inner"
-    )
-    q = F.percentile_approx("TripTimeInMinutes", [0.5, 0.9], accuracy)
-    return named.groupBy("PickupZone", "DropZone").agg(F.count(F.lit(1)).alias("trips"), q.alias("_q")).select(
-        "PickupZone", "DropZone", "trips", F.col("_q")[0].alias("p50_minutes"), F.col("_q")[1].alias("p90_minutes")
+    counts = clean.groupBy("PickupLocationId", "DropLocationId", "TripTimeInMinutes").agg(F.count(F.lit(1)).alias("n"))
+    named = counts.join(pick, F.col("PickupLocationId") == F.col("_pid")).join(drop, F.col("DropLocationId") == F.col("_did"))
+    pair = ["PickupZone", "DropZone"]
+    per_minute = named.groupBy(*pair, "TripTimeInMinutes").agg(F.sum("n").alias("n"))
+    window = Window.partitionBy(*pair)
+    ranked = per_minute.withColumns({"upto": F.sum("n").over(window.orderBy("TripTimeInMinutes")), "trips": F.sum("n").over(window)})
+
+    def quantile(share: float) -> Column:
+        return F.min(F.when(F.col("upto") >= F.col("trips") * share, F.col("TripTimeInMinutes")))
+
+    return ranked.groupBy(*pair, "trips").agg(quantile(0.5).alias("p50_minutes"), quantile(0.9).alias("p90_minutes"))
+
+
+def trip_facts(clean: DataFrame, silver: DataFrame, zones: DataFrame) -> DataFrame:
+    """Clean green and silver yellow trips in the same columns, repeats kept,
+    with the names of their zones.  A trip without a known zone stays, with
+    NULL names; green trips have no ``RideId``."""
+    shared = ["VendorId", "PickupTime", "DropTime", "PickupLocationId", "DropLocationId", "TripDistance", "TotalAmount"]
+    minutes = rounded_minutes("PickupTime", "DropTime").alias("TripTimeInMinutes")
+    green = clean.select(F.lit("green").alias("Fleet"), F.lit(None).cast("long").alias("RideId"), *shared, minutes)
+    trips = green.unionByName(silver.select(F.lit("yellow").alias("Fleet"), "RideId", *shared, minutes))
+    for end in ("Pickup", "Drop"):
+        names = zones.select(F.col("LocationID").alias(f"_{end}"), F.col("Borough").alias(f"{end}Borough"), F.col("Zone").alias(f"{end}Zone"))
+        trips = trips.join(names, F.col(f"{end}LocationId") == F.col(f"_{end}"), "left")
+    return trips.select(
+        "Fleet", "RideId", "VendorId", "PickupTime", "DropTime", "PickupLocationId", "PickupBorough", "PickupZone",
+        "DropLocationId", "DropBorough", "DropZone", "TripDistance", "TotalAmount", "TripTimeInMinutes",
     )
 
 

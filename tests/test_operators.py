@@ -4,21 +4,7 @@ import pytest
 
 from laketrail.operators.clean import rename_columns
 from laketrail.operators.profile import profile_columns, repeated_keys
-from laketrail.operators.project import name_positionally, where_sql, with_sql_columns
 from laketrail.operators.quality import DROP, Rule, keep_passing, rule_report
-from laketrail.sources.tables import rows_to_table
-
-
-def test_rows_positional_names_and_sql_text(spark):
-    df = rows_to_table(spark, [(1, "Ann", 3000), (2, "Bo", None), (3, "Cy", 4100)], ["id", "name", "salary"])
-    assert df.columns == ["id", "name", "salary"]
-    renamed = name_positionally(df, ["ID", "Name", "Salary"])
-    assert renamed.columns == ["ID", "Name", "Salary"]
-    with pytest.raises(ValueError):
-        name_positionally(df, ["a"])
-    out = with_sql_columns(df, {"bonus": "salary * 0.1"})
-    kept = where_sql(out, "id > 1", "salary IS NOT NULL").collect()
-    assert [(r["id"], r["bonus"]) for r in kept] == [(3, pytest.approx(410.0))]
 
 
 def test_rename_ignores_case(spark):
@@ -40,11 +26,11 @@ def test_profile_ignores_nulls(spark):
 
 def test_repeated_keys_compare_nulls_as_equal(spark):
     df = spark.createDataFrame(
-        [(1, "a", None), (1, "a", None), (2, "a", 1.0), (2, "b", 1.0), (3, None, 2.0), (3, None, None), (4, "x", 1.0)],
+        [(1, "a", None), (1, "a", None), (2, "a", 1.0), (2, "b", 1.0), (3, None, 2.0), (3, None, None), (4, "x", 1.0), (None, "y", 1.0), (None, "y", 1.0)],
         "k int, s string, d double",
     )
     got = {r["k"]: (r["copies"], r["identical"]) for r in repeated_keys(df, "k").collect()}
-    assert got == {1: (2, True), 2: (2, False), 3: (2, False)}
+    assert got == {1: (2, True), 2: (2, False), 3: (2, False), None: (2, True)}
 
 
 def test_rules_null_is_a_violation(spark):

@@ -27,6 +27,7 @@ CASES = [
     (q.parquet_scan, sql.PARQUET_SCAN_SQL),
     (q.sql_over_view, sql.SQL_OVER_VIEW_SQL),
     (q.green_trips_job, sql.GREEN_TRIPS_JOB_SQL),
+    (q.trip_fact_job, sql.TRIP_FACTS_SQL),
     (q.parquet_write, sql.GREEN_TRIPS_JOB_SQL),
     (q.csv_write_roundtrip, sql.GREEN_TRIPS_JOB_SQL),
     (q.partitioned_write, sql.PARTITIONED_WRITE_SQL),
