@@ -11,6 +11,8 @@ and derive the date parts, the rounded duration and the trip type.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -69,9 +71,11 @@ def clean_green(raw: DataFrame, start: str = SERVICE_START, end: str = SERVICE_E
     return keep_period(df, "lpep_pickup_datetime", "lpep_dropoff_datetime", start, end)
 
 
-def enrich_green(cleaned: DataFrame) -> DataFrame:
-    """Project the 10 kept columns, rename them and add the derived five."""
+def enrich_green(cleaned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Project the 10 kept columns, rename them and add the derived five.
+    Columns in ``keep`` go before them unchanged."""
     df = cleaned.select(
+        *keep,
         "VendorId",
         F.col("passenger_count").cast("int"),
         F.col("trip_distance"),
@@ -98,6 +102,16 @@ def green_trips(raw: DataFrame, start: str = SERVICE_START, end: str = SERVICE_E
     return enrich_green(clean_green(raw, start, end))
 
 
+def monthly_green_trips(raw: DataFrame) -> DataFrame:
+    """Clean trips of many service months at once: ``raw`` has the month
+    (yyyy-MM) in ``ServiceMonth``, and its rows are compared with each other
+    and held to the period of that month only."""
+    df = distinct_rows(fill_defaults(keep_positive(raw, POSITIVE_COLUMNS), GREEN_DEFAULTS))
+    first = F.to_date(F.concat("ServiceMonth", F.lit("-01")))
+    in_month = (F.col("lpep_pickup_datetime") >= first) & (F.col("lpep_dropoff_datetime") < F.add_months(first, 1))
+    return enrich_green(df.where(in_month), keep=["ServiceMonth"])
+
+
 def _filled(name: str) -> Column:
     default = GREEN_DEFAULTS.get(name)
     return F.coalesce(F.col(name), F.lit(default)) if default is not None else F.col(name)

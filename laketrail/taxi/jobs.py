@@ -15,6 +15,7 @@ GREEN_TABLE = "greentaxis"
 ZONES_TABLE = "taxizones"
 QUARANTINE_TABLE = "greentaxis_quarantine"
 FACT_TABLE = "tripfacts"
+MONTHLY_TABLE = "greentaxis_monthly"
 
 
 def ensure_trip_database(spark: SparkSession, database: str = TRIP_DATABASE, location: str | None = None) -> None:

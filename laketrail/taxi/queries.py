@@ -182,6 +182,13 @@ def green_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.green_trips_job(spark, tables.table_path(data_dir, "green_trips"))
 
 
+def green_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed month of green CSV files, each cleaned against its own
+    period, in taxidb.greentaxis_monthly."""
+    tables.prepare(spark)
+    return csv_jobs.green_monthly_load(spark.read.parquet(tables.table_path(data_dir, "green_monthly_csv_lines")))
+
+
 def trip_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips of both fleets with their zone names, stored as
     taxidb.tripfacts.  A bad ride ID fails the job before it writes."""
