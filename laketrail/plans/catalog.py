@@ -64,10 +64,6 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     return spark.createDataFrame(rows, "database string, table_name string")
 
 
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
-
-
 def _type_name(dtype: T.DataType) -> str:
     return dtype.simpleString()
 

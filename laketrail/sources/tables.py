@@ -1,9 +1,7 @@
-"""Readers for Parquet and JSON datasets, named tables and in-memory rows."""
+"""Readers for Parquet and JSON datasets."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -15,29 +13,9 @@ def query_parquet_path(spark: SparkSession, path: str, columns: str = "*") -> Da
     return spark.sql(f"SELECT {columns} FROM parquet.`{escaped}`")
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read Parquet, optionally bound to a declared schema (by name)."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read JSON Lines; without a schema Spark infers one in an extra pass."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def read_table(spark: SparkSession, name: str) -> DataFrame:
-    """A named table or view of the session catalog."""
-    return spark.table(name)
-
-
-def rows_to_table(spark: SparkSession, rows: Sequence[tuple], columns: Sequence[str] | None = None) -> DataFrame:
-    """A small relation from literal tuples, types inferred, optionally named
-    by position.  Meant for literal inserts and lookups, not bulk data."""
-    df = spark.createDataFrame(list(rows))
-    return df.toDF(*columns) if columns else df
