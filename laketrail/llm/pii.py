@@ -50,7 +50,8 @@ DISGUISED = re.compile(
     re.IGNORECASE,
 )
 DIGIT_WORD = re.compile("plus|" + "|".join(DIGIT_WORDS), re.IGNORECASE)
-HINTS = (" dot ", "dot]", "dot)", "dot}", "dot>", "dot ]", "dot )", "[.", "(.)", "{.}", "at]", "(at)", "{at}", "<at>", "( at )", "@]", "(@)", " @ ")
+# Every written-out "at" or "dot" has one of these, or a blank on both sides.
+BRACKETED = re.compile(r"[\[({<][ ]?(?:[aA][tT]|@|[dD][oO][tT]|\.)")
 
 
 def _luhn(digits: str) -> bool:
@@ -100,7 +101,7 @@ def _is_disguised(text: str) -> bool:
     if not text.isascii() and FOREIGN.search(text):
         return True
     low = text.lower()
-    return any(h in low for h in HINTS) or sum(low.count(w + " ") + low.count(w + "-") for w in DIGIT_WORDS) >= 6
+    return bool(BRACKETED.search(text)) or " @ " in low or " dot " in low or sum(low.count(w + " ") + low.count(w + "-") for w in DIGIT_WORDS) >= 6
 
 
 def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:

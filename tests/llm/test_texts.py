@@ -51,6 +51,14 @@ def test_disguises_are_found_where_they_stand():
         assert find_personal_data(clean) == ([], []) and redact(clean) == clean
 
 
+def test_every_bracketed_sign_is_undone():
+    """Invented addresses."""
+    for at in ("[at]", "[ at ]", "{ at }", "< at >", "( @ )", " [ AT ] "):
+        assert redact(f"to jane{at}example.com") == "to [EMAIL]"
+    for dot in ("[.]", "[ . ]", "{ dot }", "< . >", " ( Dot ) "):
+        assert redact(f"to jane@example{dot}com") == "to [EMAIL]"
+
+
 def test_personal_data_of_odd_rows(odd_documents, no_documents):
     assert personal_data(odd_documents).count() == odd_documents.count()
     assert personal_data(no_documents).count() == 0
