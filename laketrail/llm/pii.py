@@ -1,10 +1,10 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
-A text is searched twice.  The first search takes identifiers as they stand.
-The second undoes disguises: look-alike letters, spelled digits, invisible
-characters and written-out "at" and "dot".  The rewriting keeps track of where
-each character came from, so what is found in the rewritten text is reported
-by its place in the original.
+The first search of a text takes identifiers as they stand.  More searches
+follow once disguises are undone: first look-alike letters, invisible characters
+and written-out "at" and "dot", then spelled digits.  The rewriting keeps track
+of where each character came from, so what is found in the rewritten text is
+reported by its place in the original.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import hashlib
 import re
 import unicodedata
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,18 +41,22 @@ DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "e
 
 # Full-width forms and mathematical letters and digits stand for their plain forms.
 FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}！-～\U0001d400-\U0001d7ff]")
-SPELLED = rf"(?:plus[ \-]+)?(?:(?:{'|'.join(DIGIT_WORDS)})[ \-]+){{6,}}(?:{'|'.join(DIGIT_WORDS)})\b"
 DISGUISED = re.compile(
     rf"(?P<foreign>{FOREIGN.pattern})"
     r"|(?P<at>[ ]?[\[({<][ ]?(?:at|@)[ ]?[\])}>][ ]?|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ]|[ ]?[\[({<][ ]?(?:dot|\.)))|[ ]@[ ](?=[a-z0-9]))"
-    r"|(?P<dot>[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?|[ ]dot[ ](?=[a-z0-9]))"
-    rf"|(?P<digits>\b{SPELLED})",
+    r"|(?P<dot>[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?|[ ]dot[ ](?=[a-z0-9]))",
     re.IGNORECASE,
 )
-DIGIT_WORD = re.compile("plus|" + "|".join(DIGIT_WORDS), re.IGNORECASE)
 # Every written-out "at" or "dot" has one of these, or a blank on both sides.
 BRACKETED = re.compile(r"[\[({<][ ]?(?:[aA][tT]|@|[dD][oO][tT]|\.)")
 
+# Runs of figures and digit words, with what people put between them.
+WORD = rf"(?:{'|'.join(DIGIT_WORDS)})(?![a-z0-9])"
+GAP = r"(?:[\s,;/.()\[\]{}–-]++(?:point[\s,]++)?)"
+NUMBER = re.compile(rf"(?<![a-z0-9])(?:plus[\s-]++)?(?:{WORD}|[0-9]++)(?:{GAP}(?:{WORD}|[0-9]++))*+", re.IGNORECASE)
+NUMBER_PART = re.compile(rf"plus|{'|'.join(DIGIT_WORDS)}|[0-9]+", re.IGNORECASE)
+DIGIT_WORD = re.compile("|".join(DIGIT_WORDS), re.IGNORECASE)
+
 
 def _luhn(digits: str) -> bool:
     total = 0
@@ -96,19 +100,11 @@ def plain_spans(text: str) -> list[Span]:
     return found + ips + cards + phones
 
 
-def _is_disguised(text: str) -> bool:
-    """Whether rewriting could change anything; cheap for ordinary text."""
-    if not text.isascii() and FOREIGN.search(text):
-        return True
-    low = text.lower()
-    return bool(BRACKETED.search(text)) or " @ " in low or " dot " in low or sum(low.count(w + " ") + low.count(w + "-") for w in DIGIT_WORDS) >= 6
-
-
-def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
-    """The text without disguises, and where its parts come from.
+def rewrite(text: str, changes: Iterable[Span]) -> tuple[str, Callable[[int, int], tuple[int, int]]]:
+    """The text with ``changes`` made, and a function that finds the original
+    range of a range of the new text.
 
-    Returns the new text, the places at which its parts start, and the
-    original range of each part.  A rewritten part is a character long at most.
+    A change is a new text, a character long at most, and the range it replaces.
     """
     parts, starts, sources = [], [], []
     size = done = 0
@@ -121,31 +117,14 @@ def rewrite(text: str) -> tuple[str, list[int], list[tuple[int, int]]]:
             sources.append((a, b))
             size += len(new)
 
-    for m in DISGUISED.finditer(text):
-        add(text[done : m.start()], done, m.start())
-        done = m.end()
-        if m["foreign"]:
-            plain = LOOKALIKES.get(m[0], "" if m[0] in INVISIBLE else unicodedata.normalize("NFKC", m[0]))
-            add(plain, m.start(), m.end())
-        elif m["digits"]:
-            for word in DIGIT_WORD.finditer(m[0]):
-                name = word[0].lower()
-                add("+" if name == "plus" else str(DIGIT_WORDS.index(name)), m.start() + word.start(), m.start() + word.end())
-        else:
-            add("@" if m["at"] else ".", m.start(), m.end())
+    for new, a, b in changes:
+        add(text[done:a], done, a)
+        add(new, a, b)
+        done = b
     add(text[done:], done, len(text))
-    return "".join(parts), starts, sources
-
-
-def disguised_spans(text: str) -> list[Span]:
-    """Identifiers that only show once disguises are undone."""
-    if not _is_disguised(text):
-        return []
-    plain, starts, sources = rewrite(text)
-    starts.append(len(plain))
+    starts.append(size)
 
     def source(at: int) -> tuple[int, int]:
-        """The original range of the character at ``at``."""
         part = bisect_right(starts, at) - 1
         a, b = sources[part]
         if starts[part + 1] - starts[part] == b - a:
@@ -153,7 +132,62 @@ def disguised_spans(text: str) -> list[Span]:
             b = a + 1
         return a, b
 
-    return [(kind, source(a)[0], source(b - 1)[1]) for kind, a, b in plain_spans(plain)]
+    return "".join(parts), lambda a, b: (source(a)[0], source(b - 1)[1])
+
+
+def _signs(text: str) -> Iterator[Span]:
+    """Changes that put plain letters and signs in place of disguised ones."""
+    if not (BRACKETED.search(text) or " @ " in text or " dot " in text.lower() or not text.isascii() and FOREIGN.search(text)):
+        return
+    for m in DISGUISED.finditer(text):
+        if m["foreign"]:
+            yield LOOKALIKES.get(m[0], "" if m[0] in INVISIBLE else unicodedata.normalize("NFKC", m[0])), m.start(), m.end()
+        else:
+            yield "@" if m["at"] else ".", m.start(), m.end()
+
+
+def _spelled(text: str) -> list[list[re.Match[str]]]:
+    """The parts of each number with digit words; no identifier has fewer than four digits."""
+    low = text.lower()
+    if not any(word in low for word in DIGIT_WORDS):
+        return []
+    runs = [list(NUMBER_PART.finditer(text, *run.span())) for run in NUMBER.finditer(text) if DIGIT_WORD.search(run[0])]
+    return [parts for parts in runs if sum(len(p[0]) if p[0][0].isdigit() else 1 for p in parts) >= 4]
+
+
+def _figures(text: str, numbers: list[list[re.Match[str]]], joined: bool) -> Iterator[Span]:
+    """Changes that put figures in place of digit words.
+
+    Blanks and hyphens between digit words go.  With ``joined``, all else that
+    separates the groups of a number goes too, except dots.
+    """
+    for parts in numbers:
+        last, was_word = parts[0].start(), False
+        for part in parts:
+            name, gap = part[0].lower(), text[last : part.start()]
+            is_word = not name[0].isdigit()
+            if "point" in gap.lower() or joined and "." in gap:
+                yield ".", last, part.start()
+            elif gap and (joined or was_word and is_word and not gap.strip(" -")):
+                yield "", last, part.start()
+            if is_word:
+                yield "+" if name == "plus" else str(DIGIT_WORDS.index(name)), part.start(), part.end()
+            last, was_word = part.end(), is_word
+
+
+def disguised_spans(text: str) -> list[Span]:
+    """Identifiers that only show once disguises are undone."""
+    found = []
+    signs = list(_signs(text))
+    plain, origin = rewrite(text, signs)
+    if signs:
+        found += [(kind, *origin(a, b)) for kind, a, b in plain_spans(plain)]
+    numbers = _spelled(plain)
+    for joined in (False, True) if numbers else ():
+        figures, place = rewrite(plain, _figures(plain, numbers, joined))
+        # Commas and brackets separate addresses, but not groups of digits.
+        found += [(kind, *origin(*place(a, b))) for kind, a, b in plain_spans(figures) if not (joined and kind == "email")]
+    return found
 
 
 def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -162,8 +196,8 @@ def find_personal_data(text: str | None) -> tuple[list[Span], list[Span]]:
         return [], []
     base = plain_spans(text)
     known = set(base)
-    more = [s for s in disguised_spans(text) if s not in known]
-    return base, sorted(base + more, key=lambda s: (KINDS.index(s[0]), s[1], s[2])) if more else base
+    more = set(disguised_spans(text)) - known
+    return base, sorted([*base, *more], key=lambda s: (KINDS.index(s[0]), s[1], s[2])) if more else base
 
 
 def redact(text: str | None) -> str | None:

@@ -51,6 +51,20 @@ def test_disguises_are_found_where_they_stand():
         assert find_personal_data(clean) == ([], []) and redact(clean) == clean
 
 
+def test_spelled_numbers_of_any_grouping_are_found():
+    """Invented addresses and numbers."""
+    cases = {
+        "one nine two dot one six eight dot one dot two zero": "IP",
+        "one nine two point 168 point one point two zero": "IP",
+        "plus one (five five five) one two three four five six seven": "PHONE",
+        "plus 49 one seven two, 345 67 eight nine": "PHONE",
+        "four one one one, one one one one, 1111, one one one one": "CARD",
+        "4111 one one one one 1111 1111": "CARD",
+    }
+    for disguised, kind in cases.items():
+        assert redact(f"(Über) {disguised}, bitte") == f"(Über) [{kind}], bitte"
+
+
 def test_every_bracketed_sign_is_undone():
     """Invented addresses."""
     for at in ("[at]", "[ at ]", "{ at }", "< at >", "( @ )", " [ AT ] "):
