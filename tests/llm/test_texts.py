@@ -2,10 +2,11 @@
 
 import random
 import re
+import textwrap
 
 import corpus_pipeline
 from laketrail.llm.language_id import identify_languages
-from laketrail.llm.licences import notices, scan_licences
+from laketrail.llm.licences import APACHE_HEADER, GNU_HEADER, TEXTS, notices, scan_licences
 from laketrail.llm.pii import find_personal_data, personal_data, plain_spans, redact
 
 PATTERNS = {
@@ -114,6 +115,21 @@ def test_licences(spark, odd_documents, no_documents):
         assert scan_licences(docs.withColumnRenamed("source", "path"), notices(spark)).count() == docs.count()
 
 
+def test_headers_and_licence_files_count_as_a_whole(spark):
+    apache = "Copyright 2021 The Example Authors. All Rights Reserved.\n\n" + "".join(APACHE_HEADER).replace('"); ', '");\n').replace(". ", ".\n")
+    gnu = "".join(GNU_HEADER).format(name="General Public License", version=3)
+    wrapped = textwrap.fill(gnu, 70)
+    files = {
+        "a.py": ("".join(f"# {line}\n" for line in apache.split("\n")) + "import os\nprint(os.name)\n" * 50, "Apache-2.0"),
+        "b.txt": (" ".join(apache.split()), "Apache-2.0"),
+        "c.c": (f"/*\n{wrapped}\n*/\nint main(void) {{ return 0; }}\n" + "int x;\n" * 200, "GPL-3.0"),
+    }
+    files |= {f"{path.stem}/LICENSE": (path.read_text(encoding="utf-8"), path.stem) for path in TEXTS.glob("*.txt")}
+    rows = [(k, path, text) for k, (path, (text, _)) in enumerate(files.items())]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"), notices(spark)).collect()
+    assert {r.path: r.licence for r in found} == {path: licence for path, (_, licence) in files.items()}
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_documents, no_documents):
     for docs in (odd_documents, no_documents):
         columns = docs.columns
