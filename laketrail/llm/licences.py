@@ -47,7 +47,7 @@ NOTICES = (
     (RESERVED, "All rights reserved", "rights reserved"),
 )
 
-CUES = r"(?i)licen[sc]e|copyright|rights reserved|permission|redistribution"
+CUES = r"(?i)licen[sc]e|creative ?commons|\bcc[ -]by\b|\bcc0\b|copyright|rights reserved|permission|redistribution"
 LICENCE_FILE = r"(?i)^(licen[sc]e|copying|notice|unlicense)([.\-_].*)?$"
 
 # Comments of the usual languages; one that isn't closed goes on to the end.
@@ -56,10 +56,33 @@ COMMENTS = r"""(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|\"{3}.*?(?:\"{3}|\z)|'{3}.
 HOLDER = r"(?i)copyright\s*+(?:\(c\)|©|[0-9])(?:(?!all rights|licen[sc]|released|permission|redistribution)[^\n])*+"
 
 
+# Words by which a text states some licence, and by which it leaves that to a licence file.
+STATED = r"(?i)licen[sc]ed (?:under|to)\b|(?:released|distributed|published|available|provided) under\b.*licen[sc]e|spdx-license-identifier|^\W*licen[sc]e\s*:"
+REFERS = r"\b(?:[Ii]n|[Ss]ee)\s+(?:\W*\s)?(?:the\s+)?(?:\w+\s+)?\W?(?:LICEN[SC]E|COPYING)\b"
+
+CREATIVE_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial", "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+
+def _creative_commons() -> list[tuple[str, str, str]]:
+    """Notices of all variants by short name, full name and address."""
+    known = [("CC0-1.0", "Licensed under CC0 1.0", "cc0"), ("CC0-1.0", "Licensed under the Creative Commons CC0 1.0 Universal Public Domain Dedication", "cc0 creative")]
+    for short, name in CREATIVE_COMMONS.items():
+        letters, words = short.lower().replace("-", " "), name.lower().replace("-", " ")
+        for version, kind in (("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")):
+            number = version.replace(".", " ")
+            known += [
+                (f"CC-{short}-{version}", f"Licensed under CC {short} {version}", f"cc {letters} {number}"),
+                (f"CC-{short}-{version}", f"This work is licensed under a Creative Commons {name} {version} {kind} License", f"creative {words} {number}"),
+                (f"CC-{short}-{version}", f"Creative Commons {name} {version} {kind} Public License", f"creative {words} {number}"),
+                (f"CC-{short}-{version}", f"License: https://creativecommons.org/licenses/{short.lower()}/{version}/", f"creativecommons {letters} {number}"),
+            ]
+    return known
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices: ``licence``, ``notice``, and ``needs``, the words
     without which a text doesn't mean this licence."""
-    known = list(NOTICES)
+    known = [*NOTICES, *_creative_commons()]
     for short, name, version in GNU:
         number = version.removesuffix(".0")
         header = [part.format(name=name, version=number) for part in GNU_HEADER]
@@ -108,13 +131,14 @@ def match_notices(units: DataFrame, known: DataFrame, min_cosine: float) -> Data
 
 def _units(files: DataFrame, is_licence_file: Column) -> DataFrame:
     """What may be a notice: whole licence files (``size`` 2), comments and
-    paragraphs (1), and lines (0), if they speak of a licence."""
+    paragraphs (1), and lines (0), if they speak of a licence.  ``stated`` tells
+    whether they state one, known or not."""
     text = F.col("text")
     blocks = F.concat(F.regexp_extract_all(text, F.lit(COMMENTS), F.lit(0)), F.split(text, r"\n[ \t\r]*+\n"))
     sized = [(2, F.when(is_licence_file, F.array(text)).otherwise(F.array().cast("array<string>"))), (1, blocks), (0, F.split(text, "\n"))]
     parts = F.array(*[F.struct(F.lit(size).alias("size"), F.filter(found, lambda p: p.rlike(CUES)).alias("parts")) for size, found in sized])
-    found = files.where(text.rlike(CUES)).select("doc_id", "path", F.explode(parts).alias("p")).select("doc_id", "path", "p.size", F.explode("p.parts").alias("part"))
-    found = found.select("doc_id", "path", "size", _terms(F.col("part")).alias("terms"))
+    found = files.where(text.rlike(CUES)).select("doc_id", "path", (text.rlike(REFERS) & ~is_licence_file).alias("refers"), F.explode(parts).alias("p")).select("doc_id", "path", "refers", "p.size", F.explode("p.parts").alias("part"))
+    found = found.select("doc_id", "path", "size", _terms(F.col("part")).alias("terms"), ((F.col("size") == 2) | F.col("part").rlike(STATED) & ~F.col("refers")).alias("stated"))
     return found.withColumn("unit", F.md5(F.array_join("terms", " ")))
 
 
@@ -124,7 +148,7 @@ def scan_licences(files: DataFrame, known: DataFrame, min_cosine: float = 0.6) -
     ``files`` needs ``doc_id``, ``path`` and ``text``; other columns are
     ignored whatever their names.  ``known`` is as :func:`notices` returns it.
     Whole texts are searched.  Returns one row per input row, repeated ones
-    included: ``doc_id``, ``path``, ``licence`` (null if there is none),
+    included: ``doc_id``, ``path``, ``licence`` (null if there is none, or one that isn't known),
     ``cosine`` of the best notice, and ``found_in``: the file's own path, or
     the directory whose licence file holds for it.  Of several licences the
     one in the largest unit counts, then the closest match, then the last by name.  A file without a path only
@@ -135,8 +159,10 @@ def scan_licences(files: DataFrame, known: DataFrame, min_cosine: float = 0.6) -
     units = written(_units(files, F.coalesce(name.rlike(LICENCE_FILE), F.lit(False))), "licence-units")
     matches = match_notices(units.select("unit", "terms"), known, min_cosine)
     # Many licensed files reserve all rights first; larger units say more than their lines.
-    rank = F.struct((F.col("licence") != RESERVED).alias("granted"), "size", "cosine", "licence")
-    own = written(units.select("doc_id", "path", "size", "unit").join(matches, "unit").groupBy("doc_id", "path").agg(F.max(rank).alias("best")), "own-licences")
+    # A licence that is stated but not known has no name, and keeps others from being inherited.
+    granted = F.when(F.col("licence") == RESERVED, 0).when(F.col("licence").isNotNull(), 2).otherwise(1)
+    rank = F.struct(granted.alias("granted"), "size", "cosine", "licence")
+    own = written(units.select("doc_id", "path", "size", "stated", "unit").join(matches, "unit", "left").where("stated OR licence IS NOT NULL").groupBy("doc_id", "path").agg(F.max(rank).alias("best")), "own-licences")
 
     licensed = own.where(name.rlike(LICENCE_FILE)).groupBy(folder.alias("folder")).agg(F.max("best").alias("best"))
     folders = files.where("path IS NOT NULL").select(folder.alias("within")).distinct()

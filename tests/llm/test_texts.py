@@ -130,6 +130,30 @@ def test_headers_and_licence_files_count_as_a_whole(spark):
     assert {r.path: r.licence for r in found} == {path: licence for path, (_, licence) in files.items()}
 
 
+def test_creative_commons_and_unknown_licences_are_not_inherited_over(spark):
+    rows = [
+        (1, "LICENSE", "Released under the MIT License."),
+        (2, "a.txt", "Some text.\nLicensed under CC BY-NC 4.0.\nMore text."),
+        (3, "b.txt", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License."),
+        (4, "c.txt", "Photo: CC BY 4.0"),
+        (5, "d.txt", "Licensed under the Example Company Source Terms, Version 2.0."),
+        (6, "e.go", "// Copyright 2009 The Example Authors.\n// Use of this source code is governed by a license\n// that can be found in the LICENSE file."),
+        (7, "own/LICENSE", "Example Company licence: ask us before you use any of this."),
+        (8, "own/f.txt", "Text without a notice"),
+    ]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"), notices(spark)).collect()
+    assert sorted((r.doc_id, r.licence, r.found_in) for r in found) == [
+        (1, "MIT", "LICENSE"),
+        (2, "CC-BY-NC-4.0", "a.txt"),
+        (3, "CC-BY-SA-3.0", "b.txt"),
+        (4, "CC-BY-4.0", "c.txt"),
+        (5, None, "d.txt"),
+        (6, "MIT", ""),
+        (7, None, "own/LICENSE"),
+        (8, None, "own"),
+    ]
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_documents, no_documents):
     for docs in (odd_documents, no_documents):
         columns = docs.columns
