@@ -23,6 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 UNDETERMINED = "und"
 
@@ -94,27 +95,36 @@ class LanguageModel:
 
 
 def _sampled_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of each text, once for all its copies in these batches."""
     flags = np.zeros(GRAMS, dtype=bool)
+    seen = set()
     for batch in batches:
-        found = [present_grams(t.as_py(), flags) for t in batch["text"]]
-        yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(found, pa.list_(pa.int32()))], ["lang", "grams"])
+        new = []
+        for row, key in enumerate(zip(batch["lang"].to_pylist(), batch["hash"].to_pylist(), strict=True)):
+            if key not in seen:
+                seen.add(key)
+                new.append(row)
+        found = [present_grams(batch["text"][row].as_py(), flags) for row in new]
+        yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(new, pa.int64())), batch["hash"].take(pa.array(new, pa.int64())), pa.array(found, pa.list_(pa.int32()))], ["lang", "hash", "grams"])
 
 
 def train(labelled: DataFrame, per_language: int = 400, landmarks: int = 80, ridge: float = 1e-2) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of a sample of about ``per_language``
-    texts of each language, of which ``landmarks`` are landmarks.
-
-    The sample is drawn by a hash of the texts, so it doesn't depend on how
-    rows are stored.  Rows without a text or a language teach nothing; without
-    any rows, the model finds every text undetermined.
+    """Learn from ``text`` and ``lang`` of a sample of ``per_language`` different
+    texts of each language, or all if it has fewer; ``landmarks`` of them are
+    landmarks.
+
+    The sample has the texts with the smallest hashes, so it depends neither on
+    how rows are stored nor on how many copies a text has.  Rows without letters
+    or a language teach nothing; without any other rows, the model finds every
+    text undetermined.
     """
-    usable = labelled.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-    sizes = {r.lang: r.n for r in usable.groupBy("lang").agg(F.count("*").alias("n")).collect()}
-    if not sizes:
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    drawn = usable.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    sample = usable.join(F.broadcast(drawn), ["lang", "hash"], "left_semi").select("lang", "hash", "text")
+    rows = sample.mapInArrow(_sampled_grams, "lang string, hash long, grams array<int>").where("grams IS NOT NULL").dropDuplicates(["lang", "hash"]).collect()
+    if not rows:
         return LanguageModel([], np.zeros(GRAMS, dtype=np.int32), np.zeros((1, 0), dtype=np.float32))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) / 1_000_000
-    share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
-    rows = usable.where(draw < share[F.col("lang")]).mapInArrow(_sampled_grams, "lang string, grams array<int>").where("grams IS NOT NULL").collect()
     rows.sort(key=lambda r: (r.lang, len(r.grams), r.grams[:50]))
     languages = sorted({r.lang for r in rows})
     grams = [np.array(r.grams) for r in rows]

@@ -5,7 +5,7 @@ import re
 import textwrap
 
 import corpus_pipeline
-from laketrail.llm.language_id import identify_languages
+from laketrail.llm.language_id import identify_languages, train
 from laketrail.llm.licences import APACHE_HEADER, GNU_HEADER, TEXTS, notices, scan_licences
 from laketrail.llm.pii import find_personal_data, personal_data, plain_spans, redact
 
@@ -89,6 +89,15 @@ def test_languages(documents, odd_documents, no_documents):
     assert identify_languages(no_documents).count() == 0
 
 
+def test_copies_neither_hide_nor_fill_a_language(spark):
+    texts = {"en": ["the cat sat on the mat", "a dog looked at the cat"], "de": ["der Hund schläft unter dem Tisch", "die Katze liegt im Haus"]}
+    rows = [(t, lang) for lang, own in texts.items() for t in own] * 2000 + [("1 2 3", "fr")]
+    model = train(spark.createDataFrame(rows, "text string, lang string"), per_language=2)
+    assert model.languages == ["de", "en"]
+    assert model.predict(["the dog sat", "der Hund liegt"])[0] == ["en", "de"]
+    assert train(spark.createDataFrame([("1 2 3", "fr")], "text string, lang string")).languages == []
+
+
 def test_licences(spark, odd_documents, no_documents):
     rows = [
         (1, "a/LICENSE", "Released under the MIT License."),
