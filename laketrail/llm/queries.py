@@ -9,6 +9,7 @@ environment variable ``TOKENIZER_DIR``, on every executor.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laketrail.llm.boilerplate import without_boilerplate
 from laketrail.llm.embeddings import near_vectors
@@ -20,6 +21,7 @@ from laketrail.llm.pii import personal_data
 from laketrail.llm.sentencepiece_codec import encoding_digests
 from laketrail.llm.simhash import near_duplicates
 from laketrail.llm.token_counts import count_tokens
+from laketrail.llm.top_k import highest_products
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_MODEL = "byte_bpe_50k.tiktoken"
@@ -73,3 +75,8 @@ def near_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     return identify_languages(_table(spark, sf_dir, "documents"))
+
+
+def closest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth one."""
+    return highest_products(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20, scale=64)
