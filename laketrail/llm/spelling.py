@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from laketrail.llm.storage import written
 
 # Letters of words: those of ASCII, made lower-case, and the Latin-1 ones as written.
-WORD = "[a-zÀ-ÿ]+"
+WORD = "[A-Za-zÀ-ÿ]+"
 LETTERS = np.array([*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)], dtype=np.uint64)
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -149,11 +149,16 @@ def _probe(batches: Iterator[pa.RecordBatch], filters) -> Iterator[pa.RecordBatc
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*found, strict=True))), names)
 
 
-def word_counts(docs: DataFrame, min_length: int, min_count: int) -> DataFrame:
-    """``word`` and its number ``n`` of occurrences in the ``text`` of ``docs``."""
-    runs = F.regexp_extract_all(F.translate("text", UPPER, LOWER), F.lit(WORD), F.lit(0))
-    words = docs.select(F.explode(runs).alias("word")).where(F.length("word") >= min_length)
-    return words.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_count)
+def words_in(docs: DataFrame, min_length: int = 5) -> DataFrame:
+    """Every word of every text: ``docs`` without ``text`` and with ``word``.
+
+    Words are runs of letters, of ``min_length`` or more, with A-Z made
+    lower-case.  Null, empty and letterless texts have none.
+    """
+    others = [c for c in docs.columns if c.lower() not in ("text", "word")]
+    runs = docs.select(*others, F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("word")).where(F.length("word") >= min_length)
+    ascii_only = F.length("word") == F.octet_length("word")
+    return runs.withColumn("word", F.when(ascii_only, F.lower("word")).otherwise(F.translate("word", UPPER, LOWER)))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -168,22 +173,24 @@ def _roots(forms: DataFrame) -> DataFrame:
         roots = moved.select("word", F.coalesce("further", "root").alias("root"))
 
 
-def spelling_variants(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
-    """Words of all texts with their neighbours' number and their usual form.
+def spelling_variants(words: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
+    """Words with their neighbours' number and their usual form.
 
-    ``docs`` needs ``text``; other columns are ignored whatever their names.
-    Words are runs of letters of ``min_length`` or more, A-Z made lower-case,
-    that occur ``min_count`` times or more.  Two are neighbours if one inserted,
-    deleted or replaced letter makes one of the other.  A word's ``form`` is its
-    most frequent neighbour (of equals the first in code-point order), if that
-    is at least twice as frequent as the word; else null.
+    ``words`` holds every occurrence in a column ``word``, as ``words_in``
+    gives them; other columns are ignored whatever their names.  Words count
+    that have ``min_length`` letters and ``min_count`` occurrences or more.  Two
+    are neighbours if one inserted, deleted or replaced letter makes one of the
+    other.  A word's ``form`` is its most frequent neighbour (of equals the
+    first in code-point order), if that is at least twice as frequent as the
+    word; else null.
 
     Returns ``word``, ``form``, ``root`` (the last word that forms lead to, the
     word itself if it has none), ``n`` (occurrences), ``n_near`` (neighbours)
-    and ``form_n``.  Null, empty and letterless texts have no words, and repeated
-    rows count each time.  An empty table gives an empty result.
+    and ``form_n``.  Null words don't count, repeated rows count each time, and
+    an empty table gives an empty result.
     """
-    words = written(word_counts(docs, min_length, min_count), "words")
+    counts = words.where(F.length("word") >= min_length).groupBy("word").agg(F.count("*").alias("n"))
+    words = written(counts.where(F.col("n") >= min_count), "words")
     filters = words.sparkSession.sparkContext.broadcast(_filters(words))
     maybe = words.mapInArrow(lambda batches: _probe(batches, filters), "word string, n long, near string")
     met = written(maybe.join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near"), "neighbours")

@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 
 from laketrail.llm import spelling
-from laketrail.llm.spelling import spelling_variants
+from laketrail.llm.spelling import spelling_variants, words_in
 
 
 def one_edit(a, b):
@@ -40,9 +40,9 @@ def test_spelling_variants(monkeypatch, spark, odd_documents, no_documents):
     words = ["colour", "color", "colours", "Garden", "gärden", "ÉCOLE", "école", "écoles", "aaaaab", "aaaab", "bbbbb", "x" * 300, "x" * 299, "y" + "x" * 299, "÷×÷×÷"]
     texts = [" ".join(draw.choice(words, 60, p=np.arange(1, 16) / 120)) for _ in range(12)] + ["chain " * 3 + "chair " * 7 + "choir " * 15 + "cheir " * 40, None, "", "?!"]
     made = spark.createDataFrame([(t, "a", "b") for t in texts], "text string, word string, n string")
-    assert sorted(map(tuple, spelling_variants(made).collect())) == expected(texts)
+    assert sorted(map(tuple, spelling_variants(words_in(made)).collect())) == expected(texts)
     monkeypatch.setattr(spelling, "FILTER_BYTES", 64)  # nearly every edit passes so small a filter
-    assert sorted(map(tuple, spelling_variants(made).collect())) == expected(texts)
+    assert sorted(map(tuple, spelling_variants(words_in(made)).collect())) == expected(texts)
     monkeypatch.undo()
-    assert sorted(map(tuple, spelling_variants(odd_documents).collect())) == expected([r.text for r in odd_documents.select("text").collect()])
-    assert spelling_variants(no_documents).count() == 0
+    assert sorted(map(tuple, spelling_variants(words_in(odd_documents)).collect())) == expected([r.text for r in odd_documents.select("text").collect()])
+    assert spelling_variants(words_in(no_documents)).count() == 0
