@@ -9,7 +9,9 @@ Rules shared by every mode:
 * an empty field is NULL, a missing field is NULL, extra fields are
   ignored, and a value that does not parse as its column's type is NULL
   (the rest of the record is kept);
-* empty lines yield no record.
+* empty lines yield no record; a line of white space is one with a single field.
+
+Spark's own reader skips lines of white space.  They are read as text beside it.
 
 With a declared schema, surrounding white space (carriage returns
 included) is not part of a value, so ``" 7 "`` and ``"7\\r"`` read as 7.
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +47,20 @@ def _reader(spark: SparkSession, options: dict, recursive: bool):
     return reader
 
 
+def text_lines(spark: SparkSession, path: str, recursive: bool = True, **options: str) -> DataFrame:
+    """The lines of text files, unchanged but for the newline, as ``line``."""
+    return _reader(spark, {"lineSep": "\n", **options}, recursive).text(path).withColumnRenamed("value", "line")
+
+
+def _with_blank_lines(records: DataFrame, path: str, options: dict, recursive: bool, file_column: str | None = None) -> DataFrame:
+    """``records`` and those of the lines of white space that Spark skipped.
+    ``file_column`` names a column for the path of each record's file."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in records.schema)
+    source = [F.col("_metadata.file_path").alias(file_column)] if file_column else []
+    blank = text_lines(records.sparkSession, path, recursive).where(F.col("line").rlike(r"^\s+$"))
+    return records.select("*", *source).union(blank.select(F.from_csv("line", fields, options).alias("_r"), *source).select("_r.*", *([file_column] if file_column else [])))
+
+
 def read_csv_raw(spark: SparkSession, path: str, n_fields: int | None = None, recursive: bool = True) -> DataFrame:
     """Every non-empty line as a row of positional strings; a header line is
     an ordinary row.  Without ``n_fields`` the column count is taken from
@@ -52,13 +68,13 @@ def read_csv_raw(spark: SparkSession, path: str, n_fields: int | None = None, re
     reader = _reader(spark, BASE_OPTIONS, recursive)
     if n_fields is not None:
         reader = reader.schema(positional_schema(n_fields))
-    return reader.csv(path)
+    return _with_blank_lines(reader.csv(path), path, BASE_OPTIONS, recursive)
 
 
 def read_csv_header(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
     """Column names from the first line of each file (which is not a row);
     every value stays a string."""
-    return _reader(spark, {**BASE_OPTIONS, "header": "true"}, recursive).csv(path)
+    return _with_blank_lines(_reader(spark, {**BASE_OPTIONS, "header": "true"}, recursive).csv(path), path, BASE_OPTIONS, recursive)
 
 
 def read_csv_infer(spark: SparkSession, path: str, sampling_ratio: float = 1.0, recursive: bool = True) -> DataFrame:
@@ -70,11 +86,12 @@ def read_csv_infer(spark: SparkSession, path: str, sampling_ratio: float = 1.0,
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, header: bool = True,
-                      recursive: bool = True) -> DataFrame:
+                      recursive: bool = True, file_column: str | None = None) -> DataFrame:
     """Records bound by position to a declared schema (header names are
-    ignored, no inference pass)."""
+    ignored, no inference pass).  With ``file_column``, each has its file's
+    path in a column of that name."""
     opts = {**TYPED_OPTIONS, "header": str(header).lower()}
-    return _reader(spark, opts, recursive).schema(schema).csv(path)
+    return _with_blank_lines(_reader(spark, opts, recursive).schema(schema).csv(path), path, TYPED_OPTIONS, recursive, file_column)
 
 
 def relative_name(path: Column, root: str) -> Column:
@@ -83,11 +100,27 @@ def relative_name(path: Column, root: str) -> Column:
     return F.element_at(F.split(path, re.escape(bare) + "/", 2), -1)
 
 
-def with_source_file(df: DataFrame, column: str = "file_name", relative_to: str | None = None) -> DataFrame:
-    """Tag each row of a file scan with the path of the file it came from,
-    optionally relative to a landing folder.  Call on the scan itself."""
-    path = F.col("_metadata.file_path")
-    return df.withColumn(column, relative_name(path, relative_to) if relative_to else path)
+def with_block(lines: DataFrame) -> DataFrame:
+    """A text scan with each line's ``file_path`` and the start of the ``block``
+    of the file that it was read from.  Call on the scan itself."""
+    return lines.select("line", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("block"))
+
+
+def numbered_lines(placed: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``wanted``, a part of the ``placed`` lines, with ``line_no`` from 1.
+
+    ``placed`` holds all lines' ``file_path``, ``block`` and ``place``, a number
+    that goes up by one from line to line of a block.
+
+    Large files are read in blocks by several tasks, none of which knows how
+    many lines lie before its own.  So the lines of each block are counted, and
+    a line's number is its place in its block after the lines of all blocks
+    before.
+    """
+    blocks = placed.groupBy("file_path", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_path", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return wanted.join(starts, ["file_path", "block"]).withColumn("line_no", (F.col("place") + F.col("shift")).cast("int")).drop("shift")
 
 
 # ---------------------------------------------------------------------------
@@ -118,35 +151,36 @@ def records_from_lines(lines: DataFrame, schema: T.StructType, header_lines: int
     return parsed.select(*(keep or []), "_r.*")
 
 
-def bad_records(lines: DataFrame, schema: T.StructType, header_lines: int = 1) -> DataFrame:
-    """Lines that do not fit ``schema``, with the reason.
+def with_reason(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """``lines`` with the ``reason`` why a ``line`` does not fit ``schema``.
 
-    'field_count' when a line has another number of fields than the schema
-    has columns; otherwise 'bad_value' when some non-empty field does not
-    parse as its column's type.  Well-formed lines, header lines and empty
-    lines are not returned.  Columns: ``file_name``, ``line_no``,
-    ``reason`` and the raw ``line``.
+    'field_count' when a line has another number of fields than the schema has
+    columns; otherwise 'bad_value' when some field that isn't blank does not
+    parse as its column's type.  Null for lines that fit and for empty ones.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    body = lines.where((F.col("line_no") > header_lines) & (F.col("line") != ""))
-    parsed = body.select(
-        "file_name",
-        "line_no",
-        "line",
+    parsed = lines.select(
+        "*",
         field_count(F.col("line")).alias("_fields"),
         F.from_csv(F.col("line"), schema.simpleString(), TYPED_OPTIONS).alias("_typed"),
         F.from_csv(F.col("line"), text_schema.simpleString(), TYPED_OPTIONS).alias("_text"),
     )
-    unparsed = None
+    unparsed = F.lit(False)
     for f in schema.fields:
-        if isinstance(f.dataType, T.StringType):
-            continue
-        term = F.col(f"_text.`{f.name}`").isNotNull() & F.col(f"_typed.`{f.name}`").isNull()
-        unparsed = term if unparsed is None else unparsed | term
-    reason = F.when(F.col("_fields") != len(schema.fields), F.lit("field_count")).when(
-        unparsed if unparsed is not None else F.lit(False), F.lit("bad_value")
-    )
-    return parsed.select("file_name", "line_no", reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+        if not isinstance(f.dataType, T.StringType):
+            unparsed |= F.col(f"_typed.`{f.name}`").isNull() & F.coalesce(F.col(f"_text.`{f.name}`").rlike(r"\S"), F.lit(False))
+    reason = F.when(F.col("_fields") != len(schema.fields), F.lit("field_count")).when(unparsed, F.lit("bad_value"))
+    return parsed.select(*lines.columns, F.when(F.col("line") != "", reason).alias("reason"))
+
+
+def bad_records(lines: DataFrame, schema: T.StructType, header_lines: int = 1) -> DataFrame:
+    """Lines of a landed line table that do not fit ``schema``, with the reason.
+
+    Well-formed lines, header lines and empty lines are not returned.  Columns:
+    ``file_name``, ``line_no``, ``reason`` and the raw ``line``.
+    """
+    body = lines.where((F.col("line_no") > header_lines) & (F.col("line") != "")).select("file_name", "line_no", "line")
+    return with_reason(body, schema).where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
 
 
 def preview_lines(lines: DataFrame, n: int = 5) -> DataFrame:

@@ -18,9 +18,17 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from laketrail.operators.clean import distinct_rows, drop_all_null, fill_defaults, keep_period, keep_positive
-from laketrail.sources.csv import TYPED_OPTIONS, field_count, relative_name
-
-CORRUPT = "_corrupt_record"
+from laketrail.session import run_dir
+from laketrail.sources.csv import TYPED_OPTIONS, numbered_lines, relative_name, with_block, with_reason
+
+MALFORMED = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
 
 # By default a running stream ignores files over a week older than its newest
 # one.  Late files count too, so the age is out of reach.
@@ -85,22 +93,17 @@ def ingest_to_bronze(spark: SparkSession, source: str, schema: T.StructType, tar
     return run_available(writer.trigger(availableNow=True).start(target))
 
 
-def stream_csv(spark: SparkSession, source: str, schema: T.StructType, with_corrupt: bool = False,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_csv(spark: SparkSession, source: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of landed CSV files bound to a declared schema, with
-    the declared-schema parsing rules of ``laketrail.sources.csv``."""
-    full = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())]) if with_corrupt else schema
-    reader = (
-        spark.readStream.schema(full)
-        .options(**ALL_FILES, **TYPED_OPTIONS)
-        .option("header", "true")
-        .option("recursiveFileLookup", "true")
-    )
-    if with_corrupt:
-        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(source)
+    the declared-schema parsing rules of ``laketrail.sources.csv``.  Lines of
+    white space yield no record."""
+    reader = _landed(spark, {**TYPED_OPTIONS, "header": "true"}, max_files_per_trigger)
+    return reader.schema(schema).csv(source)
+
+
+def _landed(spark: SparkSession, options: dict, max_files_per_trigger: int | None):
+    reader = spark.readStream.options(**ALL_FILES, **options).option("recursiveFileLookup", "true")
+    return reader.option("maxFilesPerTrigger", str(max_files_per_trigger)) if max_files_per_trigger else reader
 
 
 def clean_stream(raw: DataFrame, positive: Sequence[str], defaults: dict, start_col: str, end_col: str,
@@ -115,19 +118,30 @@ def clean_stream(raw: DataFrame, positive: Sequence[str], defaults: dict, start_
     return keep_period(df, start_col, end_col, start, end)
 
 
-def malformed_lines(raw_with_corrupt: DataFrame, n_fields: int, landing: str | None = None) -> DataFrame:
-    """Records the parser flagged as malformed: source file, reason
-    ('field_count' or 'bad_value') and the line text."""
-    data_cols = [c for c in raw_with_corrupt.columns if c != CORRUPT]
-    bad = raw_with_corrupt.where(F.col(CORRUPT).isNotNull())
-    path = F.col("_metadata.file_path")
-    # The parsed values travel with the line: Spark does not scan raw CSV
-    # for the corrupt-record column alone, and they help triage.
-    return bad.select(
-        (relative_name(path, landing) if landing else path).alias("file_name"),
-        F.when(field_count(F.col(CORRUPT)) != n_fields, F.lit("field_count")).otherwise(F.lit("bad_value")).alias(
-            "reason"
-        ),
-        F.col(CORRUPT).alias("line"),
-        F.struct(*data_cols).alias("parsed"),
-    )
+def quarantine_malformed(spark: SparkSession, landing: str, schema: T.StructType, quarantine: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Add the malformed lines of newly landed CSV files to ``quarantine``;
+    returns the whole quarantine.
+
+    Columns: ``file_name`` (below ``landing``), ``line_no``, ``reason`` (see
+    ``laketrail.sources.csv.with_reason``) and the raw ``line``.  The first line of
+    each file is its header.  Every micro-batch has a folder of its own, which
+    is written anew if the batch is repeated after a failure, so each file
+    counts once.  A quarantine belongs to one ``checkpoint``.
+    """
+    lines = with_block(_landed(spark, {"lineSep": "\n"}, max_files_per_trigger).text(landing).withColumnRenamed("value", "line"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        # A place in the scan holds for one reading only, so all places are
+        # stored before the lines are counted; only malformed lines keep their text.
+        staged = run_dir(spark, "landed-lines")
+        text = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+        placed = batch.withColumn("place", F.monotonically_increasing_id())
+        with_reason(placed, schema).select("file_path", "block", "place", "reason", text).write.parquet(staged)
+        placed = spark.read.parquet(staged)
+        bad = numbered_lines(placed, placed.where("reason IS NOT NULL")).where("line_no > 1")
+        name = relative_name(F.col("file_path"), landing).alias("file_name")
+        bad.select(name, "line_no", "reason", "line").write.mode("overwrite").parquet(f"{quarantine}/batch={batch_id}")
+
+    run_available(lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(keep).trigger(availableNow=True).start())
+    return spark.read.schema(MALFORMED).parquet(quarantine).select(*MALFORMED.fieldNames())

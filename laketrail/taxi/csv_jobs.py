@@ -64,7 +64,8 @@ def green_monthly_load(lines: DataFrame, database: str = jobs.TRIP_DATABASE,
 def records_per_landed_file(spark: SparkSession, landing: str) -> DataFrame:
     """Parsed records per landed file (relative to the landing folder) and
     how many lack a vendor."""
-    records = csv_source.with_source_file(read_green_csv(spark, landing), "file_name", relative_to=landing)
+    records = csv_source.read_csv_declared(spark, landing, GREEN, file_column="file_name")
+    records = records.withColumn("file_name", csv_source.relative_name(F.col("file_name"), landing))
     return file_source.records_per_file(records, "file_name", {"null_vendor": "VendorId"})
 
 

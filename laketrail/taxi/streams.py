@@ -47,15 +47,17 @@ def green_csv_stream(spark: SparkSession, landing: str, target: str, checkpoint:
             trips.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start(target)
         )
-    flagged = ingest.stream_csv(spark, landing, GREEN, with_corrupt=True, max_files_per_trigger=max_files_per_trigger)
-    ingest.run_available(
-        ingest.malformed_lines(flagged, len(GREEN.fields), landing)
-        .writeStream.format("parquet").option("checkpointLocation", quarantine_checkpoint).outputMode("append")
-        .trigger(availableNow=True).start(quarantine)
-    )
+    quarantine_green_lines(spark, landing, quarantine, quarantine_checkpoint, max_files_per_trigger)
     return spark.read.parquet(target)
 
 
+def quarantine_green_lines(spark: SparkSession, landing: str, quarantine: str, checkpoint: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Malformed lines of all green CSV files that have landed so far, with
+    file, line number and reason; returns the stored quarantine."""
+    return ingest.quarantine_malformed(spark, landing, GREEN, quarantine, checkpoint, max_files_per_trigger)
+
+
 def gold_by_location_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the gold per-location summary current; returns it."""

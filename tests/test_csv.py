@@ -4,6 +4,7 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from laketrail.sources import csv as csv_source
@@ -109,11 +110,21 @@ def test_file_inventory_counts_lines_and_bytes(spark, tmp_path):
 def test_source_file_tagging(spark, tmp_path):
     root = land(tmp_path)
     land(tmp_path, "b.csv", [HEADER, GOOD])
-    records = csv_source.with_source_file(csv_source.read_csv_declared(spark, root, GREEN), relative_to=root)
+    records = csv_source.read_csv_declared(spark, root, GREEN, file_column="path")
+    records = records.withColumn("file_name", csv_source.relative_name(F.col("path"), root))
     got = {r["file_name"]: r["records"] for r in file_source.records_per_file(records).collect()}
     assert got == {"a.csv": len(LINES) - 2, "b.csv": 1}
 
 
+def test_lines_of_white_space_are_records(spark, tmp_path):
+    root = land(tmp_path, "c.csv", [HEADER, "  ", GOOD, "", "\t\r"])
+    raw = csv_source.read_csv_raw(spark, root, n_fields=19)
+    assert sorted(r["_c0"] for r in raw.collect()) == ["\t\r", "  ", "2", "VendorID"]
+    assert sorted(str(r["VendorID"]) for r in csv_source.read_csv_header(spark, root).collect()) == ["\t\r", "  ", "2"]
+    typed = csv_source.read_csv_declared(spark, root, GREEN, file_column="path").collect()
+    assert [r["VendorId"] for r in typed].count(None) == 2 and all(r["path"].endswith("c.csv") for r in typed)
+
+
 def test_json_lines_with_inferred_types(spark, tmp_path):
     from laketrail.sources.tables import read_json_lines
 

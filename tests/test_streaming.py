@@ -1,6 +1,7 @@
 """Incremental loads: exactly-once files across restarts, streaming gold,
 and batch-by-batch merges that are not applied twice."""
 
+import random
 from collections import Counter
 
 from laketrail.plans.versioned import VersionedTable
@@ -64,3 +65,34 @@ def test_merge_stream_applies_each_batch_once(spark, tmp_path):
     # Another checkpoint is another stream, whose batches are new.
     streams.green_changes_stream_merge(spark, str(landing) + "/c1.parque[t]", table, checkpoint + "2")
     assert table.latest_version() == 3
+
+
+def test_malformed_lines_have_their_numbers_across_blocks_and_restarts(spark, tmp_path):
+    """Made-up lines: fitting ones, blank ones and ones with bad values."""
+    good = "2,2025-01-02 09:58:09,2025-01-02 10:14:06,N,1,93,94,1,5.07,22.03,2.5,0.5,3.02,0.0,,1.0,29.05,2,1"
+    kinds = {good: None, "": None, " \t": "field_count", good + ",x": "field_count", good.replace("22.03", "N/A"): "bad_value", good.replace(",,", ", ,"): None, good.replace(",N,", ',"a,b",'): None}
+    draw = random.Random(5)
+    expected = []
+    landing, out = tmp_path / "landing", run_dir(spark, "quarantine-test")
+
+    def land(name, count):
+        lines = ["VendorID", *draw.choices(list(kinds), k=count)]
+        (landing / name).parent.mkdir(parents=True, exist_ok=True)
+        (landing / name).write_text("".join(f"{line}\n" for line in lines))
+        expected.extend((name, k, kinds[line], line) for k, line in enumerate(lines, 1) if k > 1 and kinds[line])
+
+    def found():
+        rows = streams.quarantine_green_lines(spark, str(landing), f"{out}/bad", f"{out}/_cp", max_files_per_trigger=2)
+        return sorted(map(tuple, rows.collect()))
+
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")  # about 20 blocks for the largest file
+    try:
+        land("2025-01/a.csv", 900)
+        land("2025-01/b.csv", 50)
+        land("2025-02/a.csv", 300)
+        assert found() == sorted(expected)
+        land("2025-02/b.csv", 200)
+        assert found() == found() == sorted(expected)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
