@@ -6,6 +6,7 @@ from laketrail.functions.columns import (
     coded_label,
     date_parts,
     epoch_seconds,
+    exact_sum,
     normalized_code,
     rounded_minutes,
     rule_holds,
@@ -17,6 +18,7 @@ __all__ = [
     "coded_label",
     "date_parts",
     "epoch_seconds",
+    "exact_sum",
     "normalized_code",
     "rounded_minutes",
     "rule_holds",

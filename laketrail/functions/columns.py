@@ -12,6 +12,19 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def exact_sum(value: str | Column) -> Column:
+    """The sum of a double column, the same for any order and partitioning.
+
+    Values are added as decimals, to ten places.  Those of 10^18 or more and
+    those that aren't finite are added as they are.
+    """
+    number = _col(value)
+    fits = F.abs(number) < F.lit(1e18)
+    exact = F.sum(F.when(fits, number).cast("decimal(28,10)")).cast("double")
+    rest = F.sum(F.when(~fits, number))
+    return F.when(rest.isNull(), exact).otherwise(rest + F.coalesce(exact, F.lit(0.0)))
+
+
 def timestamp_literal(text: str) -> Column:
     """A timestamp constant from a date or ISO-8601 string ('2025-01-01',
     '2025-01-01T00:00:00.000Z'), read in the session time zone unless the

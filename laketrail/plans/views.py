@@ -64,6 +64,8 @@ class View:
     rules: Sequence[Rule] = ()
     partition_by: Sequence[str] = ()
     comment: str | None = None
+    # Deals the rows to be written to tasks, each of which writes its own files.
+    arrange: Callable[[DataFrame], DataFrame] | None = None
 
 
 @dataclass
@@ -147,6 +149,7 @@ class ViewStore:
             df = keep_passing(df, [r for r in view.rules if r.action == DROP])
         location = f"{self.root}/{view.name}/refresh-{refresh_id}"
         writer_df = df.hint("rebalance", *view.partition_by) if view.partition_by else df
+        writer_df = view.arrange(df) if view.arrange else writer_df
         writer = writer_df.write.mode("overwrite")
         if view.partition_by:
             writer = writer.partitionBy(*view.partition_by)

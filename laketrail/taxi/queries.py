@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laketrail.operators.profile import profile_columns
 from laketrail.operators.quality import FAIL, raise_on_fail_rules, violation_counts
@@ -20,7 +21,7 @@ from laketrail.plans import catalog
 from laketrail.plans.versioned import MergeConflict, VersionedTable
 from laketrail.session import run_dir
 from laketrail.sinks import files as sink_files
-from laketrail.taxi import csv_jobs, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
+from laketrail.taxi import clustered, csv_jobs, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
 
 
 FORWARD_FLAGS_BY_STATE = """
@@ -640,3 +641,25 @@ def zone_pair_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     per pickup and drop zone pair."""
     tables.prepare(spark)
     return reports.zone_pair_trip_minutes(_clean_green(spark, data_dir), tables.taxi_zones(spark, data_dir))
+
+
+def trips_clustered_for_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver yellow trips stored by pickup location and time.  The share of
+    files that reads open for the busiest location, its busiest date and both is
+    kept as the table's ``YellowTaxis_ReadShares``."""
+    tables.prepare(spark)
+    store = _store(spark)
+    trips = clustered.store_clustered(store, tables.table_path(data_dir, "yellow_trips"))
+    days = trips.groupBy("PickupLocationId", F.to_date("PickupTime").alias("date")).count()
+    busiest = days.orderBy(F.desc("count"), "PickupLocationId", "date").first()
+    if busiest:
+        reads = {"location": {"location": busiest[0]}, "date": {"date": busiest[1]}, "location and date": {"location": busiest[0], "date": busiest[1]}}
+        shares = [(name, clustered.share_of_files(store, **wanted)) for name, wanted in reads.items()]
+        catalog.replace_table(spark.createDataFrame(shares, "read_for string, share_of_files double"), store.table_name("YellowTaxis_ReadShares"))
+    return trips
+
+
+def overlapping_cab_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow rides during which their cab was on another ride too."""
+    tables.prepare(spark)
+    return reports.overlapping_cab_rides(_silver(spark, data_dir, extra=["CabNumber"]))

@@ -11,14 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from laketrail.functions import normalized_code, rounded_minutes
+from laketrail.functions import exact_sum, normalized_code, rounded_minutes
+from laketrail.operators.intervals import overlapping
 from laketrail.operators.profile import repeated_keys
 from laketrail.taxi.green import SERVICE_END, SERVICE_START
 
 
 def daily_revenue(clean: DataFrame) -> DataFrame:
     """Total amount per day of month (``TripDay``), latest day first."""
-    return clean.groupBy("TripDay").agg(F.sum("TotalAmount").alias("total")).orderBy(F.desc("TripDay"))
+    return clean.groupBy("TripDay").agg(exact_sum("TotalAmount").alias("total")).orderBy(F.desc("TripDay"))
 
 
 def trips_with_pickup_zone(clean: DataFrame, zones: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def route_average_amount(clean: DataFrame, zones: DataFrame) -> DataFrame:
     pairs = clean.groupBy("PickupLocationId", "DropLocationId").agg(
         F.count(F.lit(1)).alias("_trips"),
         F.count("TotalAmount").alias("_n"),
-        F.sum("TotalAmount").alias("_sum"),
+        exact_sum("TotalAmount").alias("_sum"),
     )
     z = zones.select("LocationID", "Zone")
     pick = z.withColumnsRenamed({"LocationID": "_pid", "Zone": "PickupZone"})
@@ -49,7 +50,7 @@ def route_average_amount(clean: DataFrame, zones: DataFrame) -> DataFrame:
     )
     return named.groupBy("PickupZone", "DropZone").agg(
         F.sum("_trips").cast("long").alias("trips"),
-        (F.sum("_sum") / F.sum("_n")).alias("avg_amount"),
+        (exact_sum("_sum") / F.sum("_n")).alias("avg_amount"),
     ).select("PickupZone", "DropZone", "trips", "avg_amount")
 
 
@@ -57,7 +58,7 @@ def payment_type_mix(clean: DataFrame, payment_types: DataFrame) -> DataFrame:
     """Trips, revenue and share of all trips per payment code, with the
     code's label (NULL for an unknown code)."""
     per_code = clean.groupBy(F.col("PaymentType").alias("payment_type")).agg(
-        F.count(F.lit(1)).alias("trips"), F.sum("TotalAmount").alias("revenue")
+        F.count(F.lit(1)).alias("trips"), exact_sum("TotalAmount").alias("revenue")
     )
     labels = payment_types.select("PaymentTypeID", F.col("PaymentType").alias("label"))
     joined = per_code.join(labels, per_code["payment_type"] == labels["PaymentTypeID"], "left")
@@ -96,8 +97,8 @@ def fleet_daily_summary(clean_green: DataFrame, silver_yellow: DataFrame) -> Dat
     )
     return green.unionByName(yellow).groupBy("fleet", "trip_date").agg(
         F.count(F.lit(1)).alias("rides"),
-        F.sum("TotalAmount").alias("revenue"),
-        F.sum("TripDistance").alias("distance"),
+        exact_sum("TotalAmount").alias("revenue"),
+        exact_sum("TripDistance").alias("distance"),
     )
 
 
@@ -185,7 +186,7 @@ def cab_daily_activity(silver_with_cab: DataFrame) -> DataFrame:
     """Distinct rides and their revenue per normalized cab and pickup date."""
     rides = _distinct_rides(silver_with_cab)
     return rides.groupBy(normalized_code("CabNumber").alias("cab"), F.to_date("PickupTime").alias("trip_date")).agg(
-        F.count(F.lit(1)).alias("rides"), F.sum("TotalAmount").alias("revenue")
+        F.count(F.lit(1)).alias("rides"), exact_sum("TotalAmount").alias("revenue")
     )
 
 
@@ -223,12 +224,12 @@ def hourly_demand_by_borough(clean_green: DataFrame, silver_yellow: DataFrame, z
 
     trips = per_zone_hour(clean_green, "green").unionByName(per_zone_hour(silver_yellow, "yellow"))
     counted = trips.groupBy("fleet", "PickupLocationId", "pickup_hour").agg(
-        F.count(F.lit(1)).alias("_rides"), F.sum("TotalAmount").alias("_revenue")
+        F.count(F.lit(1)).alias("_rides"), exact_sum("TotalAmount").alias("_revenue")
     )
     z = zones.select("LocationID", "Borough")
     joined = counted.join(z, counted["PickupLocationId"] == z["LocationID"], "inner")
     return joined.groupBy("fleet", "Borough", "pickup_hour").agg(
-        F.sum("_rides").cast("long").alias("rides"), F.sum("_revenue").alias("revenue")
+        F.sum("_rides").cast("long").alias("rides"), exact_sum("_revenue").alias("revenue")
     )
 
 
@@ -240,13 +241,13 @@ def trip_speed_by_borough(silver_yellow: DataFrame, zones: DataFrame) -> DataFra
         "PickupLocationId", "TripDistance", (seconds / F.lit(3600.0)).alias("_hours")
     )
     per_id = timed.groupBy("PickupLocationId").agg(
-        F.count(F.lit(1)).alias("_trips"), F.sum("TripDistance").alias("_miles"), F.sum("_hours").alias("_h")
+        F.count(F.lit(1)).alias("_trips"), exact_sum("TripDistance").alias("_miles"), F.sum("_hours").alias("_h")
     )
     z = zones.select("LocationID", "Borough")
     joined = per_id.join(z, per_id["PickupLocationId"] == z["LocationID"], "inner")
     return joined.groupBy("Borough").agg(
         F.sum("_trips").cast("long").alias("trips"),
-        F.sum("_miles").alias("total_miles"),
+        exact_sum("_miles").alias("total_miles"),
         F.sum("_h").alias("total_hours"),
     ).withColumn("avg_mph", F.col("total_miles") / F.col("total_hours"))
 
@@ -301,3 +302,11 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
         sums += [(f"trips_{name}", F.count_if(own)), (f"revenue_{name}", F.coalesce(F.sum(F.when(own, F.col("TotalAmount"))), F.lit(0.0)))]
     by_date = rows.groupBy(F.to_date("PickupTime").alias("trip_date")).agg(*[column.alias(name) for name, column in sums])
     return by_date.select("trip_date", "trips_before", "trips_after", "revenue_before", "revenue_after")
+
+
+def overlapping_cab_rides(silver: DataFrame) -> DataFrame:
+    """Rides that one cab can't have driven, as it was on another ride at the
+    same time, with the number of rides that each overlaps.  ``silver`` needs
+    ``CabNumber``; copies of a ride count once."""
+    rides = silver.select("RideId", normalized_code("CabNumber").alias("cab"), "PickupTime", "DropTime").distinct()
+    return overlapping(rides, "RideId", "cab", "PickupTime", "DropTime")

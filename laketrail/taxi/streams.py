@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.functions import exact_sum
 from laketrail.operators.quality import FAIL
 from laketrail.plans.versioned import VersionedTable
 from laketrail.session import parallelism
@@ -73,8 +74,8 @@ def gold_by_location_stream(spark: SparkSession, source: str, target: str, check
         silver = silver.where(rule.holds())
     measures = [
         F.count("RideId").alias("TotalRides"),
-        F.sum("TripDistance").alias("TotalDistance"),
-        F.sum("TotalAmount").alias("TotalAmount"),
+        exact_sum("TripDistance").alias("TotalDistance"),
+        exact_sum("TotalAmount").alias("TotalAmount"),
     ]
     # One state entry per location pair: a few partitions per core suffice.
     state_partitions = 2 * parallelism(spark)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laketrail.functions import date_parts
+from laketrail.functions import date_parts, exact_sum
 from laketrail.operators.quality import DROP, FAIL, Rule, keep_passing
 from laketrail.taxi.schemas import YELLOW
 
@@ -75,12 +75,13 @@ def silver_rows(bronze: DataFrame, load_time: Column | None = None, extra: list[
     return keep_passing(silver_candidates(bronze, load_time, extra), [r for r in SILVER_RULES if r.action == DROP])
 
 
-def _measures():
-    return [
-        F.count("RideId").alias("TotalRides"),
-        F.sum("TripDistance").alias("TotalDistance"),
-        F.sum("TotalAmount").alias("TotalAmount"),
-    ]
+def sums() -> list[Column]:
+    """Distance and amount of trips, the same for any order of the rows."""
+    return [exact_sum("TripDistance").alias("TotalDistance"), exact_sum("TotalAmount").alias("TotalAmount")]
+
+
+def _measures() -> list[Column]:
+    return [F.count("RideId").alias("TotalRides"), *sums()]
 
 
 def gold_by_location(silver: DataFrame) -> DataFrame:
@@ -98,12 +99,16 @@ def gold_by_zone(silver: DataFrame, zones_silver: DataFrame) -> DataFrame:
     at most one row per zone ID rather than every trip; a repeated zone ID
     still counts its trips once per zone row, as a plain join would.
     """
-    per_id = silver.groupBy("PickupLocationId").agg(*_measures())
+    return zone_totals(silver.groupBy("PickupLocationId").agg(*_measures()), zones_silver)
+
+
+def zone_totals(per_id: DataFrame, zones_silver: DataFrame) -> DataFrame:
+    """Totals per pickup ID, summed by the zone and borough of the ID."""
     joined = per_id.join(zones_silver, per_id["PickupLocationId"] == zones_silver["LocationID"], "inner")
     return joined.groupBy("Zone", "Borough").agg(
         F.sum("TotalRides").cast("long").alias("TotalRides"),
-        F.sum("TotalDistance").alias("TotalDistance"),
-        F.sum("TotalAmount").alias("TotalAmount"),
+        exact_sum("TotalDistance").alias("TotalDistance"),
+        exact_sum("TotalAmount").alias("TotalAmount"),
     )
 
 
