@@ -30,6 +30,7 @@ UNDETERMINED = "und"
 # Letters share 63 symbols; everything else is a blank.  N-grams of up to three
 # symbols then have numbers below GRAMS.
 SYMBOLS = 64
+SLICES = 16
 GRAMS = SYMBOLS + SYMBOLS**2 + SYMBOLS**3
 
 PREDICTION = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
@@ -119,8 +120,11 @@ def train(labelled: DataFrame, per_language: int = 400, landmarks: int = 80, rid
     text undetermined.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text", F.xxhash64("text").alias("hash"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    drawn = usable.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= per_language)
+    drawn = usable.select("lang", "hash").distinct().withColumn("slice", F.pmod("hash", F.lit(SLICES)))
+    # The smallest of each slice first, so that no task gets a whole language.
+    for keys in (["lang", "slice"], ["lang"]):
+        drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))).where(F.col("place") <= per_language)
+    drawn = drawn.select("lang", "hash")
     sample = usable.join(F.broadcast(drawn), ["lang", "hash"], "left_semi").select("lang", "hash", "text")
     rows = sample.mapInArrow(_sampled_grams, "lang string, hash long, grams array<int>").where("grams IS NOT NULL").dropDuplicates(["lang", "hash"]).collect()
     if not rows:

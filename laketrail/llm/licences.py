@@ -9,6 +9,7 @@ licence of the nearest directory above it that has a licence file.
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -79,10 +80,31 @@ def _creative_commons() -> list[tuple[str, str, str]]:
     return known
 
 
+def _short_names() -> list[tuple[str, str, str]]:
+    """SPDX tags and the short names by which a line states a licence."""
+    names = {
+        "Apache-2.0": ["Apache 2.0", "Apache License 2.0"],
+        "BSD-2-Clause": ["BSD 2 Clause", "Simplified BSD 2"],
+        "BSD-3-Clause": ["BSD 3 Clause", "New BSD 3"],
+        "MIT": ["MIT"],
+        "MPL-2.0": ["MPL 2.0", "Mozilla Public License 2.0"],
+        "Unlicense": ["The Unlicense"],
+        "CC0-1.0": ["CC0 1.0"],
+    }
+    tags = {licence: [licence] for licence in names}
+    for short, _, version in GNU:
+        licence, number = f"{short}-{version}", version.removesuffix(".0")
+        names[licence] = [f"{short}v{number}", f"{short} v{number}", f"{short} {version}"]
+        tags[licence] = [licence, f"{licence}-only", f"{licence}-or-later", f"{licence}+"]
+    stated = [(licence, f"SPDX-License-Identifier: {tag}", licence) for licence in tags for tag in tags[licence]]
+    stated += [(licence, notice.format(name), name) for licence in names for name in names[licence] for notice in ("License: {}", "Licensed under the {}")]
+    return [(licence, notice, " ".join(re.findall("[a-z0-9]+", needs.lower()))) for licence, notice, needs in stated]
+
+
 def notices(spark: SparkSession) -> DataFrame:
     """The known notices: ``licence``, ``notice``, and ``needs``, the words
     without which a text doesn't mean this licence."""
-    known = [*NOTICES, *_creative_commons()]
+    known = [*NOTICES, *_creative_commons(), *_short_names()]
     for short, name, version in GNU:
         number = version.removesuffix(".0")
         header = [part.format(name=name, version=number) for part in GNU_HEADER]

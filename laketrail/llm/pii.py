@@ -1,10 +1,14 @@
 """Personal data in texts: e-mail and IP addresses, card and phone numbers.
 
 The first search of a text takes identifiers as they stand.  More searches
-follow once disguises are undone: first look-alike letters, invisible characters
-and written-out "at" and "dot", then spelled digits.  The rewriting keeps track
-of where each character came from, so what is found in the rewritten text is
-reported by its place in the original.
+follow once disguises are undone: look-alike letters, invisible characters and
+bracketed signs first, then addresses and numbers in words, in English, French,
+German and Spanish.  The rewriting keeps track of where each character came from,
+so what is found in the rewritten text is reported by its place in the original.
+
+Words such as "at" and "one" are part of ordinary sentences.  So words only count
+as signs where they give a whole address with a known ending, and digits are only
+joined over commas or brackets where their groups are those of a number.
 """
 
 from __future__ import annotations
@@ -37,25 +41,49 @@ NOT_DIGITS = re.compile(r"[^0-9]+")
 # Letters of other scripts that look like Latin ones.
 LOOKALIKES = dict(zip("АВЕЅІЈКМНОРСТХҮаеіјорсухѕԁԛԝһΑΒΕΖΗΙΚΜΝΟΡΤΥΧοα", "ABESIJKMHOPCTXYaeijopcyxsdqwhABEZHIKMNOPTYXoa", strict=True))
 INVISIBLE = "­​‌‍⁠﻿"
-DIGIT_WORDS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
-
 # Full-width forms and mathematical letters and digits stand for their plain forms.
 FOREIGN = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}！-～\U0001d400-\U0001d7ff]")
 DISGUISED = re.compile(
     rf"(?P<foreign>{FOREIGN.pattern})"
-    r"|(?P<at>[ ]?[\[({<][ ]?(?:at|@)[ ]?[\])}>][ ]?|[ ]at[ ](?=[a-z0-9-]+(?:[ ]dot[ ]|[ ]?[\[({<][ ]?(?:dot|\.)))|[ ]@[ ](?=[a-z0-9]))"
-    r"|(?P<dot>[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?|[ ]dot[ ](?=[a-z0-9]))",
+    r"|(?P<at>[ ]?[\[({<][ ]?(?:at|@)[ ]?[\])}>][ ]?)"
+    r"|(?P<dot>[ ]?[\[({<][ ]?(?:dot|\.)[ ]?[\])}>][ ]?)",
     re.IGNORECASE,
 )
-# Every written-out "at" or "dot" has one of these, or a blank on both sides.
+# Every bracketed "at" or "dot" has one of these.
 BRACKETED = re.compile(r"[\[({<][ ]?(?:[aA][tT]|@|[dD][oO][tT]|\.)")
 
-# Runs of figures and digit words, with what people put between them.
-WORD = rf"(?:{'|'.join(DIGIT_WORDS)})(?![a-z0-9])"
-GAP = r"(?:[\s,;/.()\[\]{}–-]++(?:point[\s,]++)?)"
-NUMBER = re.compile(rf"(?<![a-z0-9])(?:plus[\s-]++)?(?:{WORD}|[0-9]++)(?:{GAP}(?:{WORD}|[0-9]++))*+", re.IGNORECASE)
-NUMBER_PART = re.compile(rf"plus|{'|'.join(DIGIT_WORDS)}|[0-9]+", re.IGNORECASE)
-DIGIT_WORD = re.compile("|".join(DIGIT_WORDS), re.IGNORECASE)
+# Addresses in words.  Countries' endings that are words in a sentence after "at"
+# and "dot" ("it", "in", "on", "so") are not among the known ones.
+AT_WORD = re.compile(r"[ ](?:@|at|arroba|arobase|klammeraffe)[ ]", re.IGNORECASE)
+DOT_WORD = r"[ ](?:dot|point|punkt|punto)[ ]"
+ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|uk|de|fr|es|ch|nl|pl|se|dk|pt|br|mx|ca|au|jp|cn|ru"
+SPOKEN_LOCAL = re.compile(rf"[a-z0-9._%+-]+(?:{DOT_WORD}[a-z0-9_%+-]+)*\Z", re.IGNORECASE)
+SPOKEN_DOMAIN = re.compile(rf"(?:[a-z0-9-]+(?:\.|{DOT_WORD}))+(?:{ENDINGS})(?![\w-]|{DOT_WORD}[a-z])", re.IGNORECASE)
+SPOKEN_DOT = re.compile(DOT_WORD, re.IGNORECASE)
+LONGEST_LOCAL = 320
+# A plain word before "at" is a name if it starts a phrase or follows one of
+# these, and isn't itself a word that is usual before "at" and a site's name.
+BEFORE_NAME = re.compile(r"(?:^|[^\w\s]\s*|\n\s*|\b(?:e-?mail|mail|write to|contact|reach|address|adresse|courriel|correo|an|à|a)\s+)\Z", re.IGNORECASE)
+NOT_NAMES = re.compile(r"(?:\w+(?:ed|ing|able|ly)|look|see|us|me|him|her|them|it|is|are|was|be|here|there|more|now|live|home|shop|order|buy|read|visit|find|found|meet|met|stop|work|works|online|free|only|and|or|also|both|but|even|not|just|start)\Z", re.IGNORECASE)
+
+# Digits in words, by language.
+SPELLED = (
+    "zero one two three four five six seven eight nine",
+    "zéro un deux trois quatre cinq six sept huit neuf",
+    "null eins zwei drei vier fünf sechs sieben acht neun",
+    "cero uno dos tres cuatro cinco seis siete ocho nueve",
+)
+DIGITS = {word: str(k) for line in SPELLED for k, word in enumerate(line.split())}
+# Runs of figures and digit words with what people put between them: a dot only
+# between digits, as one after which a blank follows ends a sentence.
+WORD = rf"(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})(?!\w)"
+GAP = r"(?:\.(?!\s)|[\s,;/()\[\]{}–-]++(?:(?:dot|point|punkt|punto)[\s,]++)?)"
+NUMBER = re.compile(rf"(?<!\w)(?:(?:plus|más)[\s-]++)?(?:{WORD}|[0-9]++)(?:{GAP}(?:{WORD}|[0-9]++))++", re.IGNORECASE)
+NUMBER_PART = re.compile(rf"plus|más|{WORD}|[0-9]+", re.IGNORECASE)
+LETTER = re.compile(r"[^\W\d_]")
+BREAK = re.compile(r"[,;/()\[\]{}\n–]")
+# Sizes of the groups in which card numbers are written.
+CARD_GROUPS = ([4, 4, 4, 4], [4, 6, 5], [4, 4, 4, 4, 3])
 
 
 def _luhn(digits: str) -> bool:
@@ -137,7 +165,7 @@ def rewrite(text: str, changes: Iterable[Span]) -> tuple[str, Callable[[int, int
 
 def _signs(text: str) -> Iterator[Span]:
     """Changes that put plain letters and signs in place of disguised ones."""
-    if not (BRACKETED.search(text) or " @ " in text or " dot " in text.lower() or not text.isascii() and FOREIGN.search(text)):
+    if not (BRACKETED.search(text) or not text.isascii() and FOREIGN.search(text)):
         return
     for m in DISGUISED.finditer(text):
         if m["foreign"]:
@@ -146,32 +174,67 @@ def _signs(text: str) -> Iterator[Span]:
             yield "@" if m["at"] else ".", m.start(), m.end()
 
 
+def _spoken(text: str) -> Iterator[Span]:
+    """Changes that put signs in place of the words of spoken e-mail addresses."""
+    done = 0
+    for at in AT_WORD.finditer(text):
+        domain = SPOKEN_DOMAIN.match(text, at.end())
+        first = max(done, at.start() - LONGEST_LOCAL)
+        local = domain and SPOKEN_LOCAL.search(text[first : at.start()])
+        if not local:
+            continue
+        start = first + local.start()
+        plain_word = at[0] != " @ " and local[0].isalpha()
+        if plain_word and (NOT_NAMES.match(local[0]) or not BEFORE_NAME.search(text[max(0, start - 20) : start])):
+            continue
+        dots = [(".", m.start(), m.end()) for a, b in ((start, at.start()), domain.span()) for m in SPOKEN_DOT.finditer(text, a, b)]
+        yield from sorted([("@", at.start(), at.end()), *dots], key=lambda change: change[1])
+        done = domain.end()
+
+
 def _spelled(text: str) -> list[list[re.Match[str]]]:
-    """The parts of each number with digit words; no identifier has fewer than four digits."""
-    low = text.lower()
-    if not any(word in low for word in DIGIT_WORDS):
-        return []
-    runs = [list(NUMBER_PART.finditer(text, *run.span())) for run in NUMBER.finditer(text) if DIGIT_WORD.search(run[0])]
-    return [parts for parts in runs if sum(len(p[0]) if p[0][0].isdigit() else 1 for p in parts) >= 4]
+    """The parts of each number in words; no identifier has fewer than four digits."""
+    runs = (list(NUMBER_PART.finditer(text, *run.span())) for run in NUMBER.finditer(text) if LETTER.search(run[0]))
+    return [parts for parts in runs if sum(map(_size, parts)) >= 4]
+
+
+def _size(part: re.Match[str]) -> int:
+    return len(part[0]) if part[0].isdigit() else part[0].lower() in DIGITS
+
+
+def _belong_together(text: str, parts: list[re.Match[str]]) -> bool:
+    """Whether groups of digits that commas or brackets part make one number.
+
+    They do if they are grouped like a card number, or follow a plus and have two
+    digits or more, the country code aside.  Lists of numbers don't.
+    """
+    groups, last = [0], parts[0].start()
+    for part in parts:
+        if BREAK.search(text, last, part.start()):
+            groups.append(0)
+        groups[-1] += _size(part)
+        last = part.end()
+    return len(groups) == 1 or groups in CARD_GROUPS or parts[0][0].lower() in ("plus", "más") and min(groups[1:]) > 1
 
 
 def _figures(text: str, numbers: list[list[re.Match[str]]], joined: bool) -> Iterator[Span]:
     """Changes that put figures in place of digit words.
 
-    Blanks and hyphens between digit words go.  With ``joined``, all else that
-    separates the groups of a number goes too, except dots.
+    Blanks and hyphens between digit words go.  With ``joined``, so does all else
+    between the groups of a number, except dots.
     """
     for parts in numbers:
+        whole = joined and _belong_together(text, parts)
         last, was_word = parts[0].start(), False
         for part in parts:
             name, gap = part[0].lower(), text[last : part.start()]
-            is_word = not name[0].isdigit()
-            if "point" in gap.lower() or joined and "." in gap:
+            is_word = not name.isdigit()
+            if LETTER.search(gap) or gap == ".":
                 yield ".", last, part.start()
-            elif gap and (joined or was_word and is_word and not gap.strip(" -")):
+            elif gap and (whole or was_word and is_word and not gap.strip(" -")):
                 yield "", last, part.start()
             if is_word:
-                yield "+" if name == "plus" else str(DIGIT_WORDS.index(name)), part.start(), part.end()
+                yield DIGITS.get(name, "+"), part.start(), part.end()
             last, was_word = part.end(), is_word
 
 
@@ -183,10 +246,11 @@ def disguised_spans(text: str) -> list[Span]:
     if signs:
         found += [(kind, *origin(a, b)) for kind, a, b in plain_spans(plain)]
     numbers = _spelled(plain)
-    for joined in (False, True) if numbers else ():
-        figures, place = rewrite(plain, _figures(plain, numbers, joined))
-        # Commas and brackets separate addresses, but not groups of digits.
-        found += [(kind, *origin(*place(a, b))) for kind, a, b in plain_spans(figures) if not (joined and kind == "email")]
+    rewritings = [list(_spoken(plain)), *(list(_figures(plain, numbers, joined)) for joined in (False, True) if numbers)]
+    for k, changes in enumerate(rewritings):
+        if changes:
+            new, place = rewrite(plain, changes)
+            found += [(kind, *origin(*place(a, b))) for kind, a, b in plain_spans(new) if (kind == "email") == (k == 0)]
     return found
 
 

@@ -66,6 +66,48 @@ def test_spelled_numbers_of_any_grouping_are_found():
         assert redact(f"(Über) {disguised}, bitte") == f"(Über) [{kind}], bitte"
 
 
+def test_addresses_and_numbers_in_four_languages():
+    """Invented addresses and numbers."""
+    cases = {
+        "john at example.com": "EMAIL",
+        "john.doe42 @ example.org": "EMAIL",
+        "write to anna at example dot com": "EMAIL",
+        "jean point dupont arobase exemple point fr": "EMAIL",
+        "maria arroba ejemplo punto es": "EMAIL",
+        "max punkt muster at beispiel punkt de": "EMAIL",
+        "plus vier neun eins sieben zwei drei vier fünf sechs sieben": "PHONE",
+        "plus trois trois un deux trois quatre cinq six sept huit": "PHONE",
+        "más tres cuatro seis uno dos tres cuatro cinco seis siete": "PHONE",
+        "eins neun zwei Punkt eins sechs acht Punkt eins Punkt zwei": "IP",
+        "192 dot 168 dot 1 dot 20": "IP",
+    }
+    for disguised, kind in cases.items():
+        assert redact(f"({disguised})").endswith(f"[{kind}])"), disguised
+
+
+def test_ordinary_sentences_stay_as_they_are():
+    sentences = """We all looked at the dot on the map.
+    Buy 3 apples @ 2.50 each.
+    five. 3. 2. 1. go
+    Look at example.com for more, or visit us at shop.example.com today.
+    The score was two, three, four, five, six, seven, eight, nine at the end.
+    We met at noon (at home) and counted one, two, three, four, five.
+    plus one, two, three, four, five, six, seven, eight, nine, ten
+    On a vu un, deux, trois, quatre, cinq, six, sept, huit, neuf canards au point de vue.
+    Wir zählten eins, zwei, drei, vier, fünf, sechs, sieben, acht, neun; Punkt.
+    Había uno, dos, tres, cuatro, cinco, seis, siete, ocho, nueve patos. Punto.
+    La dot de la mariée est à Paris, un point c'est tout.
+    Rooms 12, 14, 15, one, 17/18/19, 20, 21 and 22 are free at 10.30."""
+    for sentence in sentences.split("\n"):
+        assert redact(sentence) == sentence
+    draw = random.Random(9)
+    for _ in range(2_000):
+        years = [str(draw.randint(1900, 2030)) for _ in range(4)]
+        years.insert(draw.randrange(5), draw.choice(["one", "deux", "drei", "cuatro"]))
+        listed = ", ".join(years)
+        assert redact(listed) == listed
+
+
 def test_every_bracketed_sign_is_undone():
     """Invented addresses."""
     for at in ("[at]", "[ at ]", "{ at }", "< at >", "( @ )", " [ AT ] "):
@@ -139,6 +181,17 @@ def test_headers_and_licence_files_count_as_a_whole(spark):
     assert {r.path: r.licence for r in found} == {path: licence for path, (_, licence) in files.items()}
 
 
+def test_tags_and_short_names(spark):
+    gnu = {"GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0"}
+    others = {"MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "MPL-2.0", "Unlicense", "CC0-1.0"}
+    lines = [(f"SPDX-License-Identifier: {tag}", tag) for tag in gnu | others]
+    lines += [(f"// SPDX-License-Identifier: {tag}-{kind}", tag) for tag in gnu for kind in ("only", "or-later")]
+    lines += [("# License: BSD 3 clause", "BSD-3-Clause"), ("License: GPLv3", "GPL-3.0"), ("Licensed under the LGPL v2.1.", "LGPL-2.1"), ("License: Apache 2.0", "Apache-2.0")]
+    rows = [(k, f"{k}.py", f"{line}\nimport os\n") for k, (line, _) in enumerate(lines)]
+    found = scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string"), notices(spark)).collect()
+    assert {lines[r.doc_id][0]: r.licence for r in found} == dict(lines)
+
+
 def test_creative_commons_and_unknown_licences_are_not_inherited_over(spark):
     rows = [
         (1, "LICENSE", "Released under the MIT License."),
@@ -163,6 +216,13 @@ def test_creative_commons_and_unknown_licences_are_not_inherited_over(spark):
     ]
 
 
+def test_pipeline_keeps_the_wanted_languages(spark, documents):
+    known = documents.where("lang IS NOT NULL").select("doc_id", "lang")
+    kept = corpus_pipeline.identify_language(spark, documents, "", languages=["de"]).select("doc_id").join(known, "doc_id")
+    assert kept.where("lang = 'de'").count() >= 0.97 * known.where("lang = 'de'").count()
+    assert kept.where("lang <> 'de'").count() <= 0.03 * kept.count()
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd_documents, no_documents):
     for docs in (odd_documents, no_documents):
         columns = docs.columns
