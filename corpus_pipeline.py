@@ -18,11 +18,13 @@ from laketrail.llm.simhash import one_of_each
 from laketrail.llm.storage import written
 
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in which a language can be made out.  Texts that are missing
-    or have no letters go."""
-    model = spark.sparkContext.broadcast(language_id.train(docs))
-    return docs.where(language_id.predicted(model)["lang_pred"] != language_id.UNDETERMINED)
+def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None) -> DataFrame:
+    """Documents in one of ``languages``, by default in any that the labelled
+    ones among them teach.  Texts that are missing or have no letters go."""
+    model = language_id.train(docs)
+    wanted = model.languages if languages is None else languages
+    found = language_id.predicted(spark.sparkContext.broadcast(model))
+    return docs.where(found["lang_pred"].isin(wanted))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
