@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import xxhash
 
-from laketrail.llm import embeddings, simhash
+from laketrail.llm import embeddings, exact_dedup, simhash
 from laketrail.llm.boilerplate import without_boilerplate
 from laketrail.llm.components import connected_components
 from laketrail.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode, normalised, without_copies
@@ -50,6 +50,21 @@ def test_exact_duplicates(documents, odd_documents, no_documents):
     assert exact_duplicates(no_documents).count() == without_copies(no_documents).count() == 0
 
 
+def test_repeated_ids_and_very_many_copies(monkeypatch, spark):
+    rows = [(3, "a b c"), (3, "abc"), (3, "ab  c"), (4, "a bc"), (5, "x"), (None, "x"), (None, "x y")]
+    kept = without_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 3 and {len(r.text) for r in kept if r.doc_id == 3} == {5} and {r.doc_id for r in kept} == {3, 5, None}
+    monkeypatch.setattr(exact_dedup, "MEMBERS", 7)
+    copies = spark.range(500).selectExpr("id AS doc_id", "CAST(NULL AS string) AS text")
+    found = exact_duplicates(copies).collect()
+    assert len(found) == 500 and {(r.keep_id, r.group_size) for r in found} == {(0, 500)} and [r.doc_id for r in found if r.kept] == [0]
+
+
+def test_sizes_grow_with_the_table():
+    small, large = exact_dedup.Sizes.of(1000), exact_dedup.Sizes.of(50_000_000_000)
+    assert small == exact_dedup.Sizes(8, 26) and large == exact_dedup.Sizes(14, 31)
+
+
 def test_near_duplicates(monkeypatch, documents, odd_documents, no_documents):
     def bits(text):
         words = (text or "").lower().split()
