@@ -22,7 +22,9 @@ alone is no timestamp, and text without an offset is read in the session time zo
 
 from __future__ import annotations
 
+import csv
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -94,6 +96,36 @@ def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, head
     return _with_blank_lines(_reader(spark, opts, recursive).schema(schema).csv(path), path, TYPED_OPTIONS, recursive, file_column)
 
 
+def _value(text: Column, kind: T.DataType) -> Column:
+    """A field's text as ``kind``; white space around numbers and times goes."""
+    if isinstance(kind, T.StringType):
+        return text
+    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
+    return F.try_to_timestamp(bare, F.lit(TIMESTAMP_FORMAT)) if isinstance(kind, T.TimestampType) else bare.try_cast(kind)
+
+
+def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, recursive: bool = True) -> DataFrame:
+    """Records of files with different headers, in the columns of ``schema``.
+
+    Fields bind by name to the header of their own file, in any case.  A column
+    that a file lacks is null, and one that isn't in ``schema`` is ignored.  A
+    value that doesn't parse is null; texts are kept as written.
+
+    Files with one header are read together, so there are as many scans as
+    different headers.
+    """
+    first = with_block(text_lines(spark, path, recursive)).where("block = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = first.where(F.col("line").rlike(r"\S")).groupBy("file_path").agg(F.min_by("line", "place").alias("header"))
+    records = spark.createDataFrame([], schema)
+    for row in headers.groupBy("header").agg(F.collect_list("file_path").alias("files")).collect():
+        names = [name.strip().lower() for name in next(csv.reader([row["header"].lstrip("\ufeff")]))]
+        lines = _reader(spark, {**BASE_OPTIONS, "header": "true"}, False).schema(positional_schema(len(names)))
+        fields = lines.csv([unquote(file) for file in row["files"]])
+        found = [F.col(f"_c{names.index(f.name.lower())}") if f.name.lower() in names else F.lit(None).cast("string") for f in schema]
+        records = records.union(fields.select(*(_value(text, f.dataType).alias(f.name) for text, f in zip(found, schema, strict=True))))
+    return records
+
+
 def relative_name(path: Column, root: str) -> Column:
     """The part of a file path (or URI) after ``root``."""
     bare = re.sub(r"^file:/*", "/", root).rstrip("/")

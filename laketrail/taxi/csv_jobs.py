@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laketrail.plans.catalog import replace_table
 from laketrail.session import run_dir
 from laketrail.sinks.files import read_partitioned, write_partitioned
 from laketrail.sources import csv as csv_source
@@ -31,6 +32,14 @@ def green_csv_job(spark: SparkSession, landing: str, database: str = jobs.TRIP_D
     return jobs.load_clean_green(spark, read_green_csv(spark, landing), database, table)
 
 
+def green_mixed_headers_load(spark: SparkSession, landing: str, database: str = jobs.TRIP_DATABASE,
+                             table: str = "GreenTaxis_ByHeader") -> DataFrame:
+    """Replace a table by the green trips of files whose headers differ in
+    order, number and case of the columns; returns the stored table."""
+    jobs.ensure_trip_database(spark, database)
+    return replace_table(csv_source.read_csv_by_name(spark, landing, GREEN), f"{database}.{table}")
+
+
 def green_monthly_load(lines: DataFrame, database: str = jobs.TRIP_DATABASE,
                        table: str = jobs.MONTHLY_TABLE) -> DataFrame:
     """Load landed green CSV lines into a trip table with one partition per

@@ -21,7 +21,7 @@ from laketrail.plans import catalog
 from laketrail.plans.versioned import MergeConflict, VersionedTable
 from laketrail.session import run_dir
 from laketrail.sinks import files as sink_files
-from laketrail.taxi import clustered, csv_jobs, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
+from laketrail.taxi import clustered, csv_jobs, daily, green, history, jobs, pipeline, reports, schemas, streams, tables, yellow
 
 
 FORWARD_FLAGS_BY_STATE = """
@@ -663,3 +663,12 @@ def overlapping_cab_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yellow rides during which their cab was on another ride too."""
     tables.prepare(spark)
     return reports.overlapping_cab_rides(_silver(spark, data_dir, extra=["CabNumber"]))
+
+
+def rolling_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rides, cabs and typical amounts per borough over each seven days, from
+    stored daily summaries."""
+    tables.prepare(spark)
+    folder = run_dir(spark, "daily-summaries")
+    daily.add_days(_silver(spark, data_dir, extra=["CabNumber"]), folder)
+    return daily.rolling_activity(spark, folder, _silver_zones(spark, data_dir))

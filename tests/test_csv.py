@@ -193,3 +193,16 @@ def test_bad_records_on_landed_lines_match_python_parsing(spark, folder):
             expected[(r["file_name"], r["line_no"])] = "bad_value"
     assert got == expected
     assert set(got.values()) == {"field_count", "bad_value"}
+
+
+def test_columns_bind_to_each_files_own_header(spark, tmp_path):
+    """Made-up files with other orders, numbers and spellings of columns."""
+    schema = T.StructType.fromDDL("id int, at timestamp, name string, price double")
+    root = land(tmp_path, "a b.csv", ["id,at,name,price", "1,2025-01-02 03:04:05.000006, A ,1.5", ",,,"])
+    land(tmp_path, "b.csv", ["PRICE,note,ID", " 2.5 ,x,2\r", "x,y,3"])
+    land(tmp_path, "c.csv", ['Name,"id"', '"say ""a, b""",4'.replace('""', '\\"'), ",5"])
+    found = csv_source.read_csv_by_name(spark, root, schema).select("id", F.col("at").cast("string"), "name", "price")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (1, "2025-01-02 03:04:05.000006", " A ", 1.5), (None, None, None, None), (2, None, None, 2.5), (3, None, None, None),
+        (4, None, 'say "a, b"', None), (5, None, None, None),
+    ], key=str)
