@@ -11,6 +11,7 @@ each link once.  Equal vectors are compared as one, with their number.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -27,8 +28,11 @@ from laketrail.llm.storage import written
 BUCKET_ROWS = 8_000
 BLOCK = 1_024
 
+# Tables and buckets whose sizes may be broadcast together.
+FEW_BUCKETS = 1 << 20
+
 MARKED = "vec_id long, same binary, vector {vector}"
-SIGNED = "node long, weight long, size int, signs array<short>, vector {vector}"
+SIGNED = "node long, weight long, size int, signs array<int>, vector {vector}"
 FOUND = "a long, b long, links long"
 
 
@@ -57,7 +61,7 @@ def _sign(batches: Iterator[pa.RecordBatch], tables: int, bits: int, seed: int)
     worth = 1 << np.arange(bits)
     for batch in batches:
         sizes = np.fromiter(map(len, batch["vector"]), dtype=np.int32, count=len(batch))
-        signs = np.zeros((len(batch), tables), dtype=np.int16)
+        signs = np.zeros((len(batch), tables), dtype=np.int32)
         for size in np.unique(sizes):
             rows = np.flatnonzero(sizes == size)
             vectors = _units(batch["vector"].take(pa.array(rows)), int(size))
@@ -106,7 +110,18 @@ def _bucket_links(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(a), b, n], ["a", "b", "links"])
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, bits: int = 10, seed: int = 7) -> DataFrame:
+def signature_sizes(count: int, cosine: float, recall: float) -> tuple[int, int]:
+    """Tables and bits of signatures for ``count`` vectors.
+
+    Twice the vectors get one more bit, so that buckets don't grow, and as many
+    tables as it takes to find a pair at ``cosine`` with probability ``recall``.
+    """
+    bits = min(max(10, count.bit_length() - 6), 30)
+    shared = (1 - math.acos(cosine) / math.pi) ** bits
+    return math.ceil(math.log(1 - recall) / math.log(1 - shared)), bits
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, recall: float = 0.9965, seed: int = 7) -> DataFrame:
     """Links and classes of vectors whose cosine is at least ``cosine``.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; other columns are ignored
@@ -117,9 +132,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, bits
     neither do rows without a ``vec_id`` (kept, with a null class).  Vectors of
     different lengths are never compared.  Repeated rows count one by one.
 
-    No pair below ``cosine`` is linked.  A pair at the threshold 0.9 is found
-    with probability 0.997 under the default ``tables`` and ``bits``, a closer
-    one more surely.  Over a billion vectors take more bits, and tables to match.
+    No pair below ``cosine`` is linked.  A pair at the threshold is found with
+    probability ``recall``, a closer one more surely.
     """
     # Vectors travel as they are stored: single precision takes half the room.
     kind = "array<float>" if vectors.schema["embedding"].dataType.simpleString() == "array<float>" else "array<double>"
@@ -129,10 +143,10 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, tables: int = 24, bits
     usable = marked.where("same IS NOT NULL AND vec_id IS NOT NULL")
     groups = written(usable.groupBy("same").agg(F.min("vec_id").alias("node"), F.count("*").alias("weight")), "distinct-vectors")
     one_each = usable.join(groups, (usable["same"] == groups["same"]) & (F.col("vec_id") == F.col("node"))).select("node", "weight", "vector").dropDuplicates(["node"])
+    tables, bits = signature_sizes(groups.count(), cosine, recall)
     signed = written(one_each.mapInArrow(lambda b: _sign(b, tables, bits, seed), SIGNED.format(vector=kind)), "signatures")
     rows = signed.select("node", "weight", "size", "signs", "vector", F.posexplode("signs").alias("t", "bucket"))
-    # There are at most tables * 2**bits buckets, whatever the number of vectors.
-    dealt = deal_groups(rows, ["t", "bucket"], "node", BUCKET_ROWS, few_groups=True)
+    dealt = deal_groups(rows, ["t", "bucket"], "node", BUCKET_ROWS, few_groups=tables << bits <= FEW_BUCKETS)
     found = written(dealt.mapInArrow(lambda b: _bucket_links(b, cosine), FOUND), "vector-links")
     classes = connected_components(found.where("b IS NOT NULL").select("a", "b"))
     degrees = found.where("links IS NOT NULL").groupBy("a").agg(F.sum("links").alias("links")).withColumnRenamed("a", "node")

@@ -104,8 +104,12 @@ def test_near_vectors(monkeypatch, spark):
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     close = np.argwhere(np.triu(unit @ unit.T >= 0.9, 1)).tolist()
     expected = np.bincount(np.ravel(close), minlength=len(vectors))
-    for rows in (8_000, 40):
+    assert embeddings.signature_sizes(50_000, 0.9, 0.9965) == (24, 10)
+    large = embeddings.signature_sizes(2_000_000, 0.9, 0.9965)
+    for rows, sizes in ((8_000, None), (40, None), (8_000, large)):
         monkeypatch.setattr(embeddings, "BUCKET_ROWS", rows)
+        if sizes:
+            monkeypatch.setattr(embeddings, "signature_sizes", lambda *given, sizes=sizes: sizes)
         found = {r.vec_id: r for r in embeddings.near_vectors(table).collect()}
         assert len(found) == table.count()
         got = np.array([found[k].n_links for k in range(len(vectors))])
@@ -116,6 +120,13 @@ def test_near_vectors(monkeypatch, spark):
         assert found[None].n_links == 0 and found[None].kept
 
 
+def test_near_vectors_of_an_empty_table_and_clashing_names(spark):
+    schema = "vec_id long, embedding array<float>, node string, weight string, same string, t string"
+    assert embeddings.near_vectors(spark.createDataFrame([], schema)).count() == 0
+    found = embeddings.near_vectors(spark.createDataFrame([(k, [1.0, k / 50], "a", "b", "c", "d") for k in range(3)], schema))
+    assert sorted(map(tuple, found.collect())) == [(0, 2, 0, True), (1, 2, 0, False), (2, 2, 0, False)]
+
+
 def test_boilerplate(documents, odd_documents, no_documents):
     for docs, sites in ((documents, 3), (documents, 10), (odd_documents, 2)):
         rows = docs.select("doc_id", "text", "source").collect()
