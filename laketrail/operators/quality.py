@@ -181,54 +181,3 @@ def conform(df: DataFrame, schema: T.StructType, allow_new_columns: bool = False
         out.append(col.cast(field.dataType).alias(field.name))
     out += [F.col(c) for c in unknown]
     return df.select(*out), unknown
-
-
-def checked_for_write(
-    df: DataFrame,
-    schema: T.StructType,
-    constraints: dict[str, str] | None = None,
-    allow_new_columns: bool = False,
-) -> tuple[DataFrame, list[str], int]:
-    """Conform ``df`` to ``schema`` and check it for a write in one pass.
-
-    A single aggregation counts the rows, the values that do not fit their
-    column types (see ``type_violations``) and the rows breaking each
-    constraint (evaluated on the conformed values).  Raises
-    ``SchemaMismatch`` or ``RuleViolation`` before anything is written.
-    Returns the conformed frame, the new columns and the row count.
-    """
-    by_lower, unknown = _resolve(df, schema, allow_new_columns)
-    src_types = {f.name: f.dataType for f in df.schema.fields}
-    aligned, bad_flags = [], []
-    for field in schema.fields:
-        src_name = by_lower.get(field.name.lower())
-        col = F.col(src_name) if src_name is not None else F.lit(None)
-        aligned.append(col.cast(field.dataType).alias(field.name))
-        if src_name is None or src_types[src_name] == field.dataType:
-            continue
-        src = F.col(src_name)
-        cast = src.try_cast(field.dataType)
-        bad = src.isNotNull() & cast.isNull()
-        if _narrowing(src_types[src_name], field.dataType):
-            bad = bad | (src.isNotNull() & cast.isNotNull() & (cast.cast(src_types[src_name]) != src))
-        bad_flags.append((field.name, bad))
-    aligned += [F.col(c) for c in unknown]
-    rules = [Rule(n, e, FAIL) for n, e in (constraints or {}).items()]
-    flagged = df.select(*aligned, *[b.alias(f"_bad{i}") for i, (_, b) in enumerate(bad_flags)])
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    aggs += [F.count_if(F.col(f"_bad{i}")).alias(f"_t{i}") for i in range(len(bad_flags))]
-    aggs += [F.count_if(~r.holds()).alias(f"_c{i}") for i, r in enumerate(rules)]
-    row = flagged.agg(*aggs).collect()[0]
-    rows = int(row["_rows"])
-    bad_cols = [name for i, (name, _) in enumerate(bad_flags) if row[f"_t{i}"] > 0]
-    if bad_cols:
-        sample = type_violations(df, schema).limit(5).collect()
-        shown = "; ".join(f"{r['column_name']}={r['bad_value']!r}" for r in sample)
-        raise SchemaMismatch(f"values do not fit the column types of {', '.join(bad_cols)}: {shown}", bad_cols)
-    counts: dict = {None: rows}
-    counts.update({r.name: int(row[f"_c{i}"]) for i, r in enumerate(rules)})
-    broken = [r.name for r in rules if counts[r.name] > 0]
-    if broken:
-        detail = ", ".join(f"{n} ({counts[n]} rows)" for n in broken)
-        raise RuleViolation(f"write rejected: constraint violated: {detail}", counts)
-    return df.select(*aligned), unknown, rows

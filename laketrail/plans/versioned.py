@@ -1,26 +1,23 @@
-"""Versioned tables on plain Parquet: every change is a new version, and any
-committed version stays readable.
-
-Storage, under the table's root folder:
-
-* ``data/_version=<v>/_change=<insert|delete>/<partition dirs>/`` holds the
-  rows a version added and the rows it removed.  An overwrite or a
-  compaction writes a full snapshot; an append writes only new rows; an
-  update, delete or merge writes the removed rows (as ``delete``) and the
-  replacement rows (as ``insert``).  Every stored row carries an identity
-  (``_row_version``, ``_row_id``) given when it was inserted, so removals
-  name exact rows and duplicates and NULLs need no special handling.
-* ``_history/<v>/`` holds one row per committed version: time, operation,
-  row counts, whether it is a snapshot, the schema, partitioning and
-  constraints in force, and operation details.
-
-The history row is written last.  Versions without one are ignored and
-their folder is overwritten by the next attempt, so a failed write is
-invisible.  Reading version v takes the changes from the last snapshot at
-or before v up to v: the inserted rows minus those removed since, a
-left anti-join on the row identity (removals are usually few, and their
-count is known from the history, so they are broadcast only when that
-count is small).  One writer at a time; there are no concurrent commits.
+"""Tables with versions: every change is a new version, and any committed
+version stays readable.
+
+Under the table's root folder:
+
+* ``data/_write=<id>/<partition folders>/`` holds the rows that one write
+  stored, as ordinary Parquet.  Stored folders never change.
+* ``_history/`` is a small Parquet table with one row per version: time,
+  operation, row counts, schema, partitioning, constraints, and the folders
+  that make up the state with the number of rows in each.
+
+Reading a version is one scan of its folders.  An append adds folders.  An
+update, delete or merge first finds the folders with matching rows, then
+writes these anew and keeps all others, so a condition or merge key on a
+partition column leaves the other partitions unread.  Choose partition
+columns with at most some thousands of values.
+
+Rows are written first, checked where they lie, and only then named by a
+history row.  A write that fails or breaks a constraint leaves files that no
+version names.  One writer at a time; there are no concurrent commits.
 """
 
 from __future__ import annotations
@@ -29,42 +26,25 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from laketrail.operators.quality import FAIL, Rule, RuleViolation, checked_for_write, conform, violation_counts
+from laketrail.operators.quality import FAIL, Rule, RuleViolation, conform, violation_counts
 
-INSERT = "insert"
-DELETE = "delete"
-VERSION = "_version"
-CHANGE = "_change"
-ROW_VERSION = "_row_version"
-ROW_ID = "_row_id"
-IDENTITY = [ROW_VERSION, ROW_ID]
+WRITE = "_write"
 
-# A merge reads only the target partitions whose values occur in the source
-# when there are at most this many such values.
+# A merge reads only the partitions whose values occur in the source when
+# there are at most this many such values.
 PRUNE_MAX_VALUES = 10_000
 
-HISTORY_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField("operation", T.StringType()),
-        T.StructField("num_rows", T.LongType()),
-        T.StructField("rows_inserted", T.LongType()),
-        T.StructField("rows_deleted", T.LongType()),
-        T.StructField("snapshot", T.BooleanType()),
-        T.StructField("data_written", T.BooleanType()),
-        T.StructField("schema_json", T.StringType()),
-        T.StructField("partition_by", T.StringType()),
-        T.StructField("constraints", T.StringType()),
-        T.StructField("parameters", T.StringType()),
-        T.StructField("txn_app", T.StringType()),
-        T.StructField("txn_version", T.LongType()),
-    ]
+HISTORY_COLUMNS = (
+    "version bigint, timestamp timestamp, operation string, num_rows bigint, rows_inserted bigint, "
+    "rows_updated bigint, rows_deleted bigint, schema_json string, partition_by array<string>, "
+    "constraints map<string, string>, parameters map<string, string>, folders map<string, bigint>"
 )
 
 
@@ -80,6 +60,11 @@ def _expr(e: str | Column) -> Column:
     return F.expr(e) if isinstance(e, str) else e
 
 
+def _folder() -> Column:
+    """The stored folder of a row, from its write's folder on (URL-encoded)."""
+    return F.regexp_extract("_metadata.file_path", f"({WRITE}=.*)/[^/]*$", 1)
+
+
 class VersionedTable:
     """A table with history and time travel, stored under ``root``."""
 
@@ -87,270 +72,153 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.name = name or self.root.rsplit("/", 1)[-1]
-        self._history: list | None = None
+        self.data_root = f"{self.root}/data"
+        self._versions: list[dict] | None = None
+        self._in_sql = False
 
     # ------------------------------------------------------------------
     # History
 
-    @property
-    def data_root(self) -> str:
-        return f"{self.root}/data"
-
-    def _history_rows(self) -> list:
-        if self._history is None:
+    def _entries(self) -> list[dict]:
+        if self._versions is None:
             try:
-                rows = (
-                    self.spark.read.schema(HISTORY_SCHEMA)
-                    .option("recursiveFileLookup", "true")
-                    .parquet(f"{self.root}/_history")
-                    .collect()
-                )
-            except Exception as exc:  # a table that was never committed
-                if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                    rows = []
-                else:
+                rows = self.spark.read.schema(HISTORY_COLUMNS).parquet(f"{self.root}/_history").collect()
+            except AnalysisException as exc:
+                if exc.getCondition() != "PATH_NOT_FOUND":
                     raise
-            self._history = sorted(rows, key=lambda r: r["version"])
-        return self._history
+                rows = []  # never committed
+            self._versions = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return self._versions
 
     def reload(self) -> None:
         """Forget the cached history; the next call reads it from storage."""
-        self._history = None
+        self._versions = None
 
     def exists(self) -> bool:
-        return bool(self._history_rows())
+        return bool(self._entries())
 
-    def history_entry(self, version: int):
-        """The history row of a committed version."""
-        return self._entry(version)
+    def history_entry(self, version: int | None = None) -> dict:
+        """The history row of a committed version, by default the latest."""
+        found = [r for r in self._entries() if version is None or r["version"] == version]
+        if not found:
+            raise VersionNotFound(f"table {self.name} has no version" + ("" if version is None else f" {version}"))
+        return found[-1]
 
     def latest_version(self) -> int:
-        rows = self._history_rows()
-        if not rows:
-            raise VersionNotFound(f"table {self.name} has no committed version")
-        return int(rows[-1]["version"])
-
-    def _entry(self, version: int):
-        for r in self._history_rows():
-            if r["version"] == version:
-                return r
-        raise VersionNotFound(f"table {self.name} has no version {version}")
+        return self.history_entry()["version"]
 
     def schema(self, version: int | None = None) -> T.StructType:
-        v = self.latest_version() if version is None else version
-        return T.StructType.fromJson(json.loads(self._entry(v)["schema_json"]))
-
-    def partition_by(self, version: int | None = None) -> list[str]:
-        v = self.latest_version() if version is None else version
-        return json.loads(self._entry(v)["partition_by"])
-
-    def constraints(self, version: int | None = None) -> dict[str, str]:
-        v = self.latest_version() if version is None else version
-        return json.loads(self._entry(v)["constraints"])
+        return T.StructType.fromJson(json.loads(self.history_entry(version)["schema_json"]))
 
     def history(self) -> DataFrame:
         """One row per committed operation, newest first."""
-        rows = list(reversed(self._history_rows()))
-        return self.spark.createDataFrame(rows, HISTORY_SCHEMA)
-
-    def committed_txn(self, app: str, txn_version: int) -> bool:
-        """Whether a write tagged (app, txn_version) was already committed."""
-        return any(r["txn_app"] == app and r["txn_version"] == txn_version for r in self._history_rows())
+        rows = [tuple(r.values()) for r in reversed(self._entries())]
+        return self.spark.createDataFrame(rows, HISTORY_COLUMNS)
 
     def version_at(self, timestamp: dt.datetime) -> int:
         """The latest version committed at or before ``timestamp``."""
-        ts = timestamp if timestamp.tzinfo else timestamp.astimezone(dt.timezone.utc)
-        chosen = None
-        for r in self._history_rows():
-            committed = r["timestamp"]
-            committed = committed if committed.tzinfo else committed.astimezone(dt.timezone.utc)
-            if committed <= ts:
-                chosen = int(r["version"])
-        if chosen is None:
+        utc = dt.timezone.utc
+        found = [r["version"] for r in self._entries() if r["timestamp"].astimezone(utc) <= timestamp.astimezone(utc)]
+        if not found:
             raise VersionNotFound(f"table {self.name} has no version at or before {timestamp}")
-        return chosen
+        return found[-1]
 
     # ------------------------------------------------------------------
     # Reads
 
-    def _read_schema(self, schema: T.StructType, partition_by: Sequence[str]) -> T.StructType:
-        parts = [f for f in schema.fields if f.name in partition_by]
-        data = [f for f in schema.fields if f.name not in partition_by]
-        meta = [
-            T.StructField(ROW_VERSION, T.LongType()),
-            T.StructField(ROW_ID, T.LongType()),
-            T.StructField(VERSION, T.LongType()),
-            T.StructField(CHANGE, T.StringType()),
-        ]
-        return T.StructType(data + meta + parts)
-
-    def _changes(self, lo: int, hi: int, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame | None:
-        paths = [
-            f"{self.data_root}/{VERSION}={int(r['version'])}"
-            for r in self._history_rows()
-            if lo <= r["version"] <= hi and r["data_written"]
-        ]
-        if not paths:
-            return None
-        return (
-            self.spark.read.schema(self._read_schema(schema, partition_by))
-            .option("basePath", self.data_root)
-            .parquet(*paths)
-        )
-
-    def _snapshot_base(self, version: int) -> int:
-        base = None
-        for r in self._history_rows():
-            if r["version"] <= version and r["snapshot"]:
-                base = int(r["version"])
-        if base is None:
-            raise VersionNotFound(f"table {self.name} has no snapshot at or before version {version}")
-        return base
-
-    def _state(self, version: int, with_identity: bool = False) -> DataFrame:
-        self._entry(version)
-        schema = self.schema(version)
-        parts = self.partition_by(version)
-        base = self._snapshot_base(version)
-        changes = self._changes(base, version, schema, parts)
-        cols = [F.col(f.name) for f in schema.fields] + ([F.col(c) for c in IDENTITY] if with_identity else [])
-        if changes is None:
-            empty = T.StructType(schema.fields + ([T.StructField(c, T.LongType()) for c in IDENTITY] if with_identity else []))
-            return self.spark.createDataFrame([], empty)
-        inserts = changes.where(F.col(CHANGE) == INSERT)
-        removed = sum(int(r["rows_deleted"] or 0) for r in self._history_rows() if base < r["version"] <= version)
-        if removed == 0:
-            return inserts.select(*cols)
-        deletes = changes.where(F.col(CHANGE) == DELETE).select(*IDENTITY)
-        return inserts.join(deletes, IDENTITY, "left_anti").select(*cols)
+    def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
+        """The rows of stored folders; columns they lack are NULL."""
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(WRITE, T.StringType())]))
+        rows = stored.option("basePath", self.data_root).parquet(*[f"{self.data_root}/{f}" for f in folders])
+        return rows.select(*schema.fieldNames())
 
     def read(self, version: int | None = None, timestamp: dt.datetime | None = None) -> DataFrame:
         """The state after ``version`` (or at ``timestamp``); latest by default."""
         if timestamp is not None:
             version = self.version_at(timestamp)
-        return self._state(self.latest_version() if version is None else version)
+        return self._scan(list(self.history_entry(version)["folders"]), self.schema(version))
+
+    def register(self, version: int | None = None) -> None:
+        """Make the table readable in SQL under its name, which then follows
+        later changes made here; a given version is readable under
+        ``<name>_version_<version>`` and stays as it is."""
+        if version is None:
+            self._in_sql = True
+            self.read().createOrReplaceTempView(self.name)
+        else:
+            self.read(version).createOrReplaceTempView(f"{self.name}_version_{version}")
 
     def diff(self, from_version: int, to_version: int) -> DataFrame:
         """Bag difference between two states: rows of ``to_version`` not
         matched by an equal row of ``from_version`` (``change`` = 'insert')
         and the reverse ('delete').  Equal rows match one for one, NULLs
-        equal.  Between versions without a snapshot only the change rows
-        are compared, never the whole table."""
+        equal.  Folders that both states share aren't read."""
         schema = self.schema(to_version)
-        names = schema.fieldNames()
-        lo, hi = sorted((from_version, to_version))
-        snapshot_between = any(r["snapshot"] for r in self._history_rows() if lo < r["version"] <= hi)
-        if snapshot_between or self.schema(lo) != schema:
-            old = self._state(from_version).select(*names)
-            new = self._state(to_version).select(*names)
-        else:
-            changes = self._changes(lo + 1, hi, schema, self.partition_by(hi))
-            if changes is None:
-                return self.spark.createDataFrame([], T.StructType([T.StructField("change", T.StringType())] + schema.fields))
-            ins = changes.where(F.col(CHANGE) == INSERT)
-            dels = changes.where(F.col(CHANGE) == DELETE)
-            added = ins.join(dels.select(*IDENTITY), IDENTITY, "left_anti").select(*names)
-            removed = dels.where(F.col(ROW_VERSION) <= lo).select(*names)
-            old, new = (removed, added) if from_version <= to_version else (added, removed)
-        return new.exceptAll(old).select(F.lit(INSERT).alias("change"), *names).unionByName(
-            old.exceptAll(new).select(F.lit(DELETE).alias("change"), *names)
+        before, after = (self.history_entry(v)["folders"] for v in (from_version, to_version))
+        old = self._scan([f for f in before if f not in after], schema)
+        new = self._scan([f for f in after if f not in before], schema)
+        return new.exceptAll(old).select(F.lit("insert").alias("change"), "*").unionByName(
+            old.exceptAll(new).select(F.lit("delete").alias("change"), "*")
         )
 
     # ------------------------------------------------------------------
     # Writes
 
-    def _next_version(self) -> int:
-        return self.latest_version() + 1 if self.exists() else 0
-
-    def _write(self, version: int, rows: DataFrame, partition_by: Sequence[str],
-               known: dict[str, int] | None = None, max_rows_per_file: int | None = None) -> dict[str, int]:
-        """Write one version's change rows (with ``_change``) and return the
-        number of rows per change kind: ``known`` when the caller counted
-        them in its pre-write check, else read back from what was written."""
-        out = f"{self.data_root}/{VERSION}={version}"
-        writer = rows.write.mode("overwrite").partitionBy(CHANGE, *partition_by)
-        if max_rows_per_file:
-            writer = writer.option("maxRecordsPerFile", str(max_rows_per_file))
-        writer.parquet(out)
-        if known is not None:
-            return {INSERT: known.get(INSERT, 0), DELETE: known.get(DELETE, 0)}
-        # Counting only needs the change kind, a directory name: the scan
-        # reads Parquet footers, not row data.
-        written = self.spark.read.schema(T.StructType([T.StructField(CHANGE, T.StringType())])).parquet(out)
-        got = {r[CHANGE]: int(r["count"]) for r in written.groupBy(CHANGE).count().collect()}
-        return {INSERT: got.get(INSERT, 0), DELETE: got.get(DELETE, 0)}
-
-    def _commit(
-        self,
-        version: int,
-        operation: str,
-        inserted: int,
-        deleted: int,
-        snapshot: bool,
-        schema: T.StructType,
-        partition_by: Sequence[str],
-        constraints: Mapping[str, str],
-        parameters: Mapping[str, object] | None = None,
-        txn: tuple[str, int] | None = None,
-    ) -> int:
-        rows = self._history_rows()
-        previous = int(rows[-1]["num_rows"]) if rows else 0
-        num_rows = inserted if snapshot else previous + inserted - deleted
-        now = dt.datetime.now(dt.timezone.utc)
-        if rows:
-            last = rows[-1]["timestamp"]
-            last = last if last.tzinfo else last.astimezone(dt.timezone.utc)
-            now = max(now, last + dt.timedelta(milliseconds=1))
-        entry = (
-            version,
-            now,
-            operation,
-            num_rows,
-            inserted,
-            deleted,
-            snapshot,
-            (inserted + deleted) > 0,
-            schema.json(),
-            json.dumps(list(partition_by)),
-            json.dumps(dict(constraints)),
-            json.dumps(dict(parameters or {}), default=str),
-            txn[0] if txn else None,
-            int(txn[1]) if txn else None,
-        )
-        self.spark.createDataFrame([entry], HISTORY_SCHEMA).write.mode("overwrite").parquet(
-            f"{self.root}/_history/{version:012d}"
-        )
-        # Single writer: the committed row joins the cached history directly.
-        if self._history is not None:
-            self._history = [*rows, Row(**dict(zip(HISTORY_SCHEMA.fieldNames(), entry)))]
-        return version
-
-    def _check_constraints(self, rows: DataFrame, constraints: Mapping[str, str], what: str) -> None:
-        if not constraints:
-            return
+    def _store(self, rows: DataFrame, partition_by: Sequence[str], constraints: Mapping[str, str],
+               max_rows_per_file: int = 0) -> dict[str, int]:
+        """Write rows to new folders and return each folder with its number of
+        rows.  Raises ``RuleViolation`` if stored rows break a constraint.
+        The check reads only the constraints' columns of what was written."""
+        write = f"{WRITE}={uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).option("maxRecordsPerFile", max_rows_per_file).parquet(
+            f"{self.data_root}/{write}")
         rules = [Rule(n, e, FAIL) for n, e in constraints.items()]
-        counts = violation_counts(rows, rules)
-        broken = {n: c for n, c in counts.items() if n is not None and c > 0}
-        if broken:
-            detail = ", ".join(f"{n} ({c} rows)" for n, c in broken.items())
-            raise RuleViolation(f"{what} on {self.name} rejected: constraint violated: {detail}", counts)
-
-    @staticmethod
-    def _with_new_identity(df: DataFrame, version: int) -> DataFrame:
-        return df.withColumns({ROW_VERSION: F.lit(version).cast("long"), ROW_ID: F.monotonically_increasing_id()})
+        broken = [F.count_if(~r.holds()).alias(f"_broken{i}") for i, r in enumerate(rules)]
+        found = self._scan([write], rows.schema).groupBy(_folder().alias("_folder")).agg(
+            F.count(F.lit(1)).alias("_rows"), *broken).collect()
+        folders = {unquote(r["_folder"]): r["_rows"] for r in found}
+        counts = {r.name: sum(f[f"_broken{i}"] for f in found) for i, r in enumerate(rules)}
+        if any(counts.values()):
+            detail = ", ".join(f"{n} ({c} rows)" for n, c in counts.items() if c)
+            raise RuleViolation(f"write to {self.name} rejected: constraint violated: {detail}",
+                                {None: sum(folders.values()), **counts})
+        return folders
+
+    def _commit(self, operation: str, folders: Mapping[str, int], inserted: int = 0, updated: int = 0,
+                deleted: int = 0, parameters: Mapping[str, object] | None = None, **changed: object) -> int:
+        """Add the history row of a new version.  ``changed`` holds the schema,
+        partitioning or constraints where they differ from the last version's."""
+        last = self._entries()[-1] if self.exists() else {"version": -1}
+        now = dt.datetime.now(dt.timezone.utc)
+        if "timestamp" in last:
+            now = max(now, last["timestamp"].astimezone(dt.timezone.utc) + dt.timedelta(milliseconds=1))
+        entry = {
+            "version": last["version"] + 1, "timestamp": now, "operation": operation,
+            "num_rows": sum(folders.values()), "rows_inserted": inserted, "rows_updated": updated,
+            "rows_deleted": deleted,
+            **{k: changed.get(k, last.get(k)) for k in ("schema_json", "partition_by", "constraints")},
+            "parameters": {k: str(v) for k, v in (parameters or {}).items()}, "folders": dict(folders),
+        }
+        self.spark.createDataFrame([tuple(entry.values())], HISTORY_COLUMNS).coalesce(1).write.mode("append").parquet(
+            f"{self.root}/_history")
+        self._versions = [*self._entries(), entry] if last["version"] >= 0 else [entry]
+        if self._in_sql:
+            self.register()
+        return entry["version"]
 
     def overwrite(self, df: DataFrame, partition_by: Sequence[str] | None = None, operation: str = "overwrite",
                   schema: T.StructType | None = None) -> int:
         """Replace the contents (creating the table if needed); earlier
-        versions stay readable.  The new rows are a snapshot."""
-        version = self._next_version()
-        parts = list(partition_by) if partition_by is not None else (self.partition_by() if self.exists() else [])
+        versions stay readable."""
+        last = self.history_entry() if self.exists() else {"partition_by": [], "constraints": {}}
+        parts = last["partition_by"] if partition_by is None else list(partition_by)
         target = schema or df.schema
-        constraints = self.constraints() if self.exists() else {}
-        rows, _, n = checked_for_write(df, target, constraints)
-        counts = self._write(version, self._with_new_identity(rows, version).withColumn(CHANGE, F.lit(INSERT)), parts,
-                             {INSERT: n})
-        return self._commit(version, operation, counts[INSERT], 0, True, target, parts, constraints)
+        rows, _ = conform(df, target)
+        folders = self._store(rows, parts, last["constraints"])
+        return self._commit(operation, folders, inserted=sum(folders.values()), schema_json=target.json(),
+                            partition_by=parts, constraints=last["constraints"])
 
     def create(self, df: DataFrame, partition_by: Sequence[str] = (), schema: T.StructType | None = None) -> int:
         """Create the table at version 0; an existing table is an error."""
@@ -358,23 +226,19 @@ class VersionedTable:
             raise ValueError(f"table {self.name} already exists")
         return self.overwrite(df, partition_by, operation="create", schema=schema)
 
-    def append(self, df: DataFrame, evolve: bool = False, operation: str = "append",
-               txn: tuple[str, int] | None = None) -> int:
+    def append(self, df: DataFrame, evolve: bool = False, operation: str = "append") -> int:
         """Add rows without de-duplication.  Values must fit the column types
         (names match without regard to case, omitted columns are NULL).  A
         column the table lacks is an error unless ``evolve``; then it is
         added and earlier rows read it as NULL."""
+        last = self.history_entry()
         schema = self.schema()
-        constraints = self.constraints()
-        rows, new_cols, n = checked_for_write(df, schema, constraints, allow_new_columns=evolve)
-        if new_cols:
-            schema = T.StructType(schema.fields + [df.schema[c] for c in new_cols])
-        version = self._next_version()
-        parts = self.partition_by()
-        counts = self._write(version, self._with_new_identity(rows, version).withColumn(CHANGE, F.lit(INSERT)), parts,
-                             {INSERT: n})
-        params = {"new_columns": new_cols} if new_cols else {}
-        return self._commit(version, operation, counts[INSERT], 0, False, schema, parts, constraints, params, txn)
+        rows, new_columns = conform(df, schema, allow_new_columns=evolve)
+        folders = self._store(rows, last["partition_by"], last["constraints"])
+        wider = T.StructType(schema.fields + [df.schema[c] for c in new_columns])
+        return self._commit(operation, {**last["folders"], **folders}, inserted=sum(folders.values()),
+                            parameters={"new_columns": ", ".join(new_columns)} if new_columns else None,
+                            schema_json=wider.json())
 
     def insert_values(self, rows: Sequence[Sequence[object]], columns: Sequence[str] | None = None) -> int:
         """Insert literal rows by column list (all columns in declared order
@@ -385,55 +249,50 @@ class VersionedTable:
         as_text = [tuple(None if v is None else str(v) for v in row) for row in rows]
         return self.append(self.spark.createDataFrame(as_text, text_schema), operation="write")
 
+    def _replace(self, touched: Sequence[str], rows: DataFrame) -> tuple[dict[str, int], int]:
+        """Store ``rows`` in place of the touched folders.  Returns the new
+        state's folders and by how many rows the table grew."""
+        last = self.history_entry()
+        stored = self._store(rows, last["partition_by"], last["constraints"])
+        kept = {f: n for f, n in last["folders"].items() if f not in touched}
+        return {**kept, **stored}, sum(stored.values()) - sum(last["folders"][f] for f in touched)
+
+    def _matching(self, where: Column) -> dict[str, int]:
+        """Folders of the latest state with rows where ``where`` is TRUE, and
+        the number of these rows."""
+        found = self.read().where(where).groupBy(_folder().alias("_folder")).count().collect() \
+            if self.history_entry()["folders"] else []
+        return {unquote(r["_folder"]): r["count"] for r in found}
+
     def update(self, assignments: Mapping[str, str | Column], where: str | Column) -> int:
         """Set columns on rows where ``where`` is TRUE (NULL leaves the row).
         Predicate and assignments all see the old row."""
-        version = self._next_version()
-        schema, parts, constraints = self.schema(), self.partition_by(), self.constraints()
-        state = self._state(self.latest_version(), with_identity=True)
-        matched = state.where(F.coalesce(_expr(where), F.lit(False)))
-        by_lower = {f.name.lower(): f for f in schema.fields}
-        new_values = {}
-        for col, value in assignments.items():
-            field = by_lower.get(col.lower())
-            if field is None:
-                raise ValueError(f"cannot update missing column {col!r}")
-            new_values[field.name] = _expr(value).cast(field.dataType)
-        updated = matched.select(*[new_values.get(f.name, F.col(f.name)).alias(f.name) for f in schema.fields])
-        _, _, n = checked_for_write(updated, schema, constraints)
-        is_insert = F.col(CHANGE) == INSERT
-        changes = matched.withColumn(CHANGE, F.explode(F.array(F.lit(DELETE), F.lit(INSERT)))).select(
-            *[F.when(is_insert, new_values[f.name]).otherwise(F.col(f.name)).alias(f.name)
-              if f.name in new_values else F.col(f.name) for f in schema.fields],
-            F.when(is_insert, F.lit(version).cast("long")).otherwise(F.col(ROW_VERSION)).alias(ROW_VERSION),
-            F.when(is_insert, F.monotonically_increasing_id()).otherwise(F.col(ROW_ID)).alias(ROW_ID),
-            F.col(CHANGE),
-        )
-        counts = self._write(version, changes, parts, {INSERT: n, DELETE: n})
-        return self._commit(version, "update", counts[INSERT], counts[DELETE], False, schema, parts, constraints,
-                            {"rows_updated": counts[INSERT]})
+        schema = self.schema()
+        values = {column.lower(): _expr(value) for column, value in assignments.items()}
+        missing = values.keys() - {f.name.lower() for f in schema.fields}
+        if missing:
+            raise ValueError(f"cannot update missing columns: {', '.join(sorted(missing))}")
+        matching = self._matching(_expr(where))
+        rows = self._scan(list(matching), schema).select(*[
+            F.when(_expr(where), values[f.name.lower()].cast(f.dataType)).otherwise(F.col(f.name)).alias(f.name)
+            if f.name.lower() in values else F.col(f.name) for f in schema.fields
+        ])
+        folders = self._replace(matching, rows)[0] if matching else self.history_entry()["folders"]
+        return self._commit("update", folders, updated=sum(matching.values()))
 
     def delete(self, where: str | Column) -> int:
         """Remove rows where ``where`` is TRUE; NULL keeps the row."""
-        version = self._next_version()
-        schema, parts, constraints = self.schema(), self.partition_by(), self.constraints()
-        state = self._state(self.latest_version(), with_identity=True)
-        removed = state.where(F.coalesce(_expr(where), F.lit(False))).withColumn(CHANGE, F.lit(DELETE))
-        counts = self._write(version, removed, parts)
-        return self._commit(version, "delete", 0, counts[DELETE], False, schema, parts, constraints,
-                            {"rows_removed": counts[DELETE]})
-
-    def _staging(self, version: int) -> str:
-        return f"{self.root}/_staging/{version}-{uuid.uuid4().hex[:8]}"
-
-    def merge(
-        self,
-        source: DataFrame,
-        on: Sequence[str],
-        update_columns: Sequence[str],
-        insert_unmatched: bool = True,
-        txn: tuple[str, int] | None = None,
-    ) -> int:
+        matching = self._matching(_expr(where))
+        rows = self._scan(list(matching), self.schema()).where(~F.coalesce(_expr(where), F.lit(False)))
+        folders = self._replace(matching, rows)[0] if matching else self.history_entry()["folders"]
+        return self._commit("delete", folders, deleted=sum(matching.values()))
+
+    def merged_as(self, batch: str) -> int | None:
+        """The version that merged the batch of that name, if any did."""
+        return next((r["version"] for r in self._entries() if r["parameters"].get("batch") == batch), None)
+
+    def merge(self, source: DataFrame, on: Sequence[str], update_columns: Sequence[str],
+              insert_unmatched: bool = True, batch: str | None = None) -> int:
         """Merge ``source`` into the table.
 
         A source row matches a target row when all ``on`` columns are equal
@@ -441,59 +300,49 @@ class VersionedTable:
         duplicates included, takes ``update_columns`` from its source row
         (possibly NULL); other columns stay.  Source rows matching nothing
         are inserted whole when ``insert_unmatched``.  If several source
-        rows match one target row nothing is written and ``MergeConflict``
-        is raised.
+        rows match one target row nothing is committed and ``MergeConflict``
+        is raised.  A named ``batch`` is merged once; merging it again
+        returns the version that holds it.
 
-        The source is staged once (so its row numbering is fixed), matched
-        against the table in one join, and the
-        matches are staged too, so the table is scanned once per merge.
+        The source is stored beside the table first, so it is computed once.
         """
-        if txn and self.committed_txn(*txn):
-            return next(int(r["version"]) for r in self._history_rows()
-                        if r["txn_app"] == txn[0] and r["txn_version"] == txn[1])
-        version = self._next_version()
-        schema, parts, constraints = self.schema(), self.partition_by(), self.constraints()
+        if batch is not None and self.merged_as(batch) is not None:
+            return self.merged_as(batch)
+        schema = self.schema()
         names = schema.fieldNames()
-        src, _ = conform(source, schema)
-        src_path = self._staging(version) + "/source"
-        src.withColumn("_src_id", F.monotonically_increasing_id()).write.mode("overwrite").parquet(src_path)
-        staged = self.spark.read.parquet(src_path)
-        renamed = staged.select(*[F.col(c).alias(f"_s_{c}") for c in names], "_src_id")
-        target = self.merge_target(staged, on)
-        cond = None
-        for k in on:
-            term = target[k] == renamed[f"_s_{k}"]
-            cond = term if cond is None else cond & term
-        matches_path = self._staging(version) + "/matches"
-        target.join(renamed, cond, "inner").write.mode("overwrite").parquet(matches_path)
-        matches = self.spark.read.parquet(matches_path)
-        conflicts = matches.groupBy(*IDENTITY).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        if not conflicts.isEmpty():
+        staged = f"{self.root}/_sources/{uuid.uuid4().hex}"
+        conform(source, schema)[0].write.parquet(staged)
+        incoming = self.spark.read.schema(schema).parquet(staged)
+
+        # One pass over the merge keys tells which folders have matches, how
+        # many, and whether a target row has several.
+        target = self.merge_target(incoming, on)
+        keys = incoming.groupBy(*on).agg(F.count(F.lit(1)).alias("_sources"))
+        found = target.select(*on, _folder().alias("_folder")).join(keys, list(on)).groupBy("_folder").agg(
+            F.count(F.lit(1)).alias("_matched"), F.max("_sources").alias("_most")).collect() \
+            if self.history_entry()["folders"] else []
+        if any(r["_most"] > 1 for r in found):
             raise MergeConflict(f"merge into {self.name}: several source rows match the same target row")
-        update_set = {c for c in update_columns}
-        upd = matches.select(
-            *[(F.col(f"_s_{c}") if c in update_set else F.col(c)).alias(c) for c in names],
-        )
-        new_rows = staged.join(matches.select("_src_id").distinct(), "_src_id", "left_anti").select(*names) \
-            if insert_unmatched else None
-        incoming = upd if new_rows is None else upd.unionByName(new_rows)
-        self._check_constraints(incoming, constraints, "merge")
-        deletes = matches.select(*names, *IDENTITY).withColumn(CHANGE, F.lit(DELETE))
-        inserts = self._with_new_identity(incoming, version).withColumn(CHANGE, F.lit(INSERT))
-        counts = self._write(version, deletes.unionByName(inserts), parts)
-        updated = counts[DELETE]
-        params = {"rows_updated": updated, "rows_inserted": counts[INSERT] - updated}
-        return self._commit(version, "merge", counts[INSERT], counts[DELETE], False, schema, parts, constraints,
-                            params, txn)
+        matching = {unquote(r["_folder"]): r["_matched"] for r in found}
+
+        news = incoming.select(*on, *[F.col(c).alias(f"_new_{c}") for c in update_columns], F.lit(True).alias("_hit"))
+        rows = self._scan(list(matching), schema).join(news, list(on), "left").select(*[
+            F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)).alias(c) if c in update_columns else F.col(c)
+            for c in names
+        ])
+        if insert_unmatched:
+            rows = rows.unionByName(incoming.join(target.select(*on), list(on), "left_anti").select(*names))
+        folders, grown = self._replace(matching, rows)
+        return self._commit("merge", folders, inserted=grown, updated=sum(matching.values()),
+                            parameters={"batch": batch} if batch is not None else None)
 
     def merge_target(self, source: DataFrame, on: Sequence[str]) -> DataFrame:
-        """The latest state, with row identity, limited to what ``source``
-        can match: a merge key that is also a partition column restricts
-        the scan to the partitions whose values occur in the source (NULL
-        never matches), when there are at most ``PRUNE_MAX_VALUES`` such
-        values."""
-        target = self._state(self.latest_version(), with_identity=True)
-        for key in [k for k in on if k in self.partition_by()]:
+        """The latest state, limited to what ``source`` can match: a merge key
+        that is also a partition column restricts the scan to the partitions
+        whose values occur in the source (NULL never matches), when there are
+        at most ``PRUNE_MAX_VALUES`` such values."""
+        target = self.read()
+        for key in [k for k in on if k in self.history_entry()["partition_by"]]:
             values = source.where(F.col(key).isNotNull()).select(key).distinct().limit(PRUNE_MAX_VALUES + 1)
             found = [r[0] for r in values.collect()]
             if len(found) <= PRUNE_MAX_VALUES:
@@ -501,76 +350,45 @@ class VersionedTable:
         return target
 
     def add_constraint(self, name: str, expression: str) -> int:
-        """Record a row rule after checking every current row passes it.
-        Returns the number of violating rows (0 when added); a rule with
-        violations is not added and creates no version."""
-        state = self.read()
-        violations = violation_counts(state, [Rule(name, expression, FAIL)])[name]
+        """Record a row rule after checking that every current row passes it.
+        A rule with violations is not added and creates no version."""
+        violations = violation_counts(self.read(), [Rule(name, expression, FAIL)])[name]
         if violations:
             raise RuleViolation(
                 f"cannot add constraint {name} to {self.name}: {violations} existing rows violate it",
                 {name: violations},
             )
-        constraints = {**self.constraints(), name: expression}
-        version = self._next_version()
-        return self._commit(version, "add constraint", 0, 0, False, self.schema(), self.partition_by(), constraints,
-                            {"name": name, "expr": expression})
+        last = self.history_entry()
+        return self._commit("add constraint", last["folders"], parameters={"name": name, "expr": expression},
+                            constraints={**last["constraints"], name: expression})
 
     def compact(self, target_rows_per_file: int | None = None) -> int:
-        """Rewrite the latest state as a snapshot in fewer files: one file per
-        partition value, or about ``target_rows_per_file`` rows per file.
-        Rows are unchanged; earlier versions stay readable."""
-        schema, parts, constraints = self.schema(), self.partition_by(), self.constraints()
-        state = self._state(self.latest_version(), with_identity=True)
-        if target_rows_per_file:
-            # Spread each partition value over as many writers as its size
-            # needs, so a large value is not written by a single task.
-            sizes = state.groupBy(*parts).agg(F.count(F.lit(1)).alias("_n")) if parts else None
-            if sizes is not None:
-                buckets = sizes.select(
-                    *[F.col(p).alias(f"_b_{p}") for p in parts],
-                    F.ceil(F.col("_n") / target_rows_per_file).alias("_files"),
-                )
-                # NULL is a partition value too, so the sizes join is NULL-safe.
-                cond = None
-                for p in parts:
-                    term = state[p].eqNullSafe(buckets[f"_b_{p}"])
-                    cond = term if cond is None else cond & term
-                state = state.join(buckets, cond, "left").drop(*[f"_b_{p}" for p in parts])
-                # Rows are spread by their identity: copies of a row don't share a
-                # writer, and a repeated task deals them out the same way.
-                salt = F.pmod(F.xxhash64(*IDENTITY), F.col("_files"))
-                laid_out = state.repartition(*[F.col(c) for c in parts], salt).drop("_files")
-            else:
-                total = state.count()
-                laid_out = state.repartition(max(1, -(-total // target_rows_per_file)))
+        """Rewrite the latest state in fewer files: one file per partition
+        value, or about ``target_rows_per_file`` rows per file.  Rows are
+        unchanged; earlier versions stay readable."""
+        last = self.history_entry()
+        parts, names = last["partition_by"], self.schema().fieldNames()
+        state = self.read()
+        if not target_rows_per_file:
+            laid_out = state.repartition(*parts) if parts else state.coalesce(1)
+        elif parts and last["folders"]:
+            # Each partition value gets as many writers as its size needs.  Rows
+            # are dealt out by where they lie, so copies don't share a writer.
+            # NULL is a partition value too, so the sizes join is NULL-safe.
+            sizes = state.groupBy(*[F.col(p).alias(f"_{i}") for i, p in enumerate(parts)]).agg(
+                F.ceil(F.count(F.lit(1)) / target_rows_per_file).alias("_files"))
+            placed = state.select("*", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("_place"))
+            same = [F.col(p).eqNullSafe(F.col(f"_{i}")) for i, p in enumerate(parts)]
+            laid_out = placed.join(sizes, same).repartition(*parts, F.pmod("_place", "_files")).select(*names)
         else:
-            laid_out = state.repartition(*[F.col(c) for c in parts]) if parts else state.coalesce(1)
-        laid_out = laid_out.drop(*IDENTITY)
-        version = self._next_version()
-        counts = self._write(version, self._with_new_identity(laid_out, version).withColumn(CHANGE, F.lit(INSERT)),
-                             parts, max_rows_per_file=target_rows_per_file)
-        return self._commit(version, "optimize", counts[INSERT], 0, True, schema, parts, constraints,
-                            {"target_rows_per_file": target_rows_per_file})
+            laid_out = state.repartition(max(1, -(-last["num_rows"] // target_rows_per_file)))
+        folders = self._store(laid_out, parts, {}, target_rows_per_file or 0)
+        return self._commit("optimize", folders, parameters={"target_rows_per_file": target_rows_per_file})
 
     def file_counts(self, version: int | None = None) -> DataFrame:
-        """Data files holding each partition's rows at ``version``: the
-        files of every change folder read for that state."""
-        v = self.latest_version() if version is None else version
-        base = self._snapshot_base(v)
-        paths = [
-            f"{self.data_root}/{VERSION}={int(r['version'])}"
-            for r in self._history_rows()
-            if base <= r["version"] <= v and r["data_written"]
-        ]
-        files = (
-            self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.parquet").load(paths).select("path")
-        )
-        parts = self.partition_by(v)
-        out = files
-        for p in parts:
-            out = out.withColumn(p, F.regexp_extract("path", f"/{p}=([^/]*)/", 1))
-        return out.where(~F.col("path").contains(f"/{CHANGE}={DELETE}/")).groupBy(*parts).agg(
-            F.count(F.lit(1)).alias("files")
-        )
+        """Data files holding each partition's rows at ``version``."""
+        entry = self.history_entry(version)
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").option(
+            "pathGlobFilter", "*.parquet").load([f"{self.data_root}/{f}" for f in entry["folders"]]).select("path")
+        parts = [F.regexp_extract("path", f"/{p}=([^/]*)/", 1).alias(p) for p in entry["partition_by"]]
+        return files.groupBy(*parts).agg(F.count(F.lit(1)).alias("files"))

@@ -7,9 +7,9 @@ Its state holds one entry per group, so it stays bounded when the group
 keys are (location pairs, zones, days).
 
 ``merge_each_batch`` applies every micro-batch to a versioned table by
-merge.  Each batch commits one version tagged with the stream's name and
-batch id; a batch replayed after a failure finds its tag and is skipped,
-so it is never applied twice.
+merge.  Each batch is one version, which records the batch's name; a batch
+replayed after a failure is found there and skipped, so it is never applied
+twice.
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def merge_each_batch(spark: SparkSession, changes: DataFrame, table: VersionedTa
         # checkpoints apart and outlives restarts.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         table.reload()
-        table.merge(batch, on, update_columns, txn=(f"{name}-{query_id}", int(batch_id)))
+        table.merge(batch, on, update_columns, batch=f"{name}-{query_id}-{batch_id}")
 
     query = (
         changes.writeStream.option("checkpointLocation", checkpoint)

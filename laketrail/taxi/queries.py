@@ -516,8 +516,8 @@ def versioned_table_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forward flags per vendor in GreenTaxis, latest and at version 4, in SQL."""
     tables.prepare(spark)
     table = _scenario(spark, data_dir)
-    table.read().createOrReplaceTempView("GreenTaxis")
-    table.read(version=4).createOrReplaceTempView("GreenTaxis_version_4")
+    table.register()
+    table.register(version=4)
     return spark.sql(FORWARD_FLAGS_BY_STATE)
 
 

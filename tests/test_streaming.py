@@ -58,9 +58,8 @@ def test_merge_stream_applies_each_batch_once(spark, tmp_path):
     assert got == {(1, "Y", 1.0): 1, (2, "N", 1.0): 1, (7, "N", 1.0): 1}
     assert table.latest_version() == 2
     # Replaying an already committed batch is a no-op.
-    tag = next(r["txn_app"] for r in table._history_rows() if r["txn_app"])
-    version = table.merge(frame(spark, [trip(flag="N", pu=7)]), GREEN_MERGE_KEYS, ["store_and_fwd_flag"],
-                          txn=(tag, 0))
+    first = table.history_entry(1)["parameters"]["batch"]
+    version = table.merge(frame(spark, [trip(flag="N", pu=7)]), GREEN_MERGE_KEYS, ["store_and_fwd_flag"], batch=first)
     assert version == 1 and table.latest_version() == 2
     # Another checkpoint is another stream, whose batches are new.
     streams.green_changes_stream_merge(spark, str(landing) + "/c1.parque[t]", table, checkpoint + "2")

@@ -214,3 +214,41 @@ def test_change_sequence_skips_a_conflicting_merge(spark):
     assert ops == ["create", "overwrite", "write", "append", "update", "add constraint"]
     assert any(m.startswith("merge:") for m in result.rejected)
     assert result.table.read().count() == 4
+
+
+def test_changes_keep_the_folders_without_matches(spark):
+    """Partition values that need escaping in folder names are found as well."""
+    places = ["a b:c+d/é%", "x=1", None]
+    table = VersionedTable(spark, run_dir(spark, "kept-folders"), "places")
+    table.create(spark.createDataFrame([(p, i) for i, p in enumerate(places)], "place string, n int"), ["place"])
+    table.update({"n": "n + 10"}, "n = 0")
+    table.delete("place = 'x=1'")
+    table.merge(spark.createDataFrame([(places[0], 10, "new")], "place string, n int, note string").drop("note"),
+                ["place", "n"], ["n"])
+    first, *later = [set(table.history_entry(v)["folders"]) for v in range(4)]
+    assert [len(first & kept) for kept in later] == [2, 1, 1]
+    assert bag(table.read()) == Counter({(places[0], 10): 1, (None, 2): 1})
+    assert bag(table.read(version=0)) == Counter({(p, i): 1 for i, p in enumerate(places)})
+    assert bag(table.diff(1, 2)) == Counter({("delete", "x=1", 1): 1})
+
+
+def test_sql_follows_later_changes(spark):
+    table = VersionedTable(spark, run_dir(spark, "in-sql"), "numbers_in_sql")
+    table.create(spark.range(3))
+    table.register()
+    table.register(version=0)
+    table.append(spark.range(2))
+    sizes = [spark.sql(f"SELECT COUNT(*) FROM {name}").first()[0] for name in ("NUMBERS_in_sql", "numbers_in_sql_version_0")]
+    assert sizes == [5, 3]
+
+
+def test_tables_without_rows(spark):
+    table = VersionedTable(spark, run_dir(spark, "no-rows"), "e")
+    table.create(spark.range(0))
+    table.update({"id": "id + 1"}, "id = 1")
+    table.delete("id = 1")
+    table.compact(target_rows_per_file=5)
+    assert table.read().count() == 0 and table.diff(0, 3).count() == 0
+    table.merge(spark.range(2), ["id"], ["id"])
+    table.delete("id >= 0")
+    assert table.read().count() == 0 and table.read(version=4).count() == 2
