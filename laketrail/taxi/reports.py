@@ -299,7 +299,7 @@ def restatement(before: DataFrame, after: DataFrame) -> DataFrame:
     sums = []
     for later, name in enumerate(("before", "after")):
         own = F.col("later") == later
-        sums += [(f"trips_{name}", F.count_if(own)), (f"revenue_{name}", F.coalesce(F.sum(F.when(own, F.col("TotalAmount"))), F.lit(0.0)))]
+        sums += [(f"trips_{name}", F.count_if(own)), (f"revenue_{name}", F.coalesce(exact_sum(F.when(own, F.col("TotalAmount"))), F.lit(0.0)))]
     by_date = rows.groupBy(F.to_date("PickupTime").alias("trip_date")).agg(*[column.alias(name) for name, column in sums])
     return by_date.select("trip_date", "trips_before", "trips_after", "revenue_before", "revenue_after")
 
