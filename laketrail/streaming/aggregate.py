@@ -2,7 +2,8 @@
 
 ``maintain_aggregate`` keeps a grouped aggregate current as rows arrive:
 the running state lives in the checkpoint (so it survives a restart) and
-each micro-batch replaces the published result with the updated groups.
+each micro-batch publishes the updated groups as a new version of a table,
+so readers find the last complete result at any time.
 Its state holds one entry per group, so it stays bounded when the group
 keys are (location pairs, zones, days).
 
@@ -35,10 +36,10 @@ def fail_on(rules: Sequence[Rule]) -> Column:
     return check
 
 
-def maintain_aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], target: str,
+def maintain_aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[Column], target: VersionedTable,
                        checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Publish ``rows`` grouped by ``keys`` to the Parquet folder ``target``,
-    rewritten after every micro-batch; runs until the landed input is done.
+    """Publish ``rows`` grouped by ``keys`` as the contents of ``target``, one
+    version per micro-batch; runs until the landed input is done.
 
     ``state_partitions`` fixes how many partitions hold the aggregate state
     when the checkpoint is first created (later runs keep it).  The state
@@ -48,7 +49,8 @@ def maintain_aggregate(rows: DataFrame, keys: Sequence[str], measures: Sequence[
     spark = rows.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(target)
+        target.reload()
+        target.overwrite(batch)
 
     with ingest.state_partitions(spark, state_partitions):
         query = (

@@ -61,7 +61,8 @@ def quarantine_green_lines(spark: SparkSession, landing: str, quarantine: str, c
 
 def gold_by_location_stream(spark: SparkSession, source: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep the gold per-location summary current; returns it."""
+    """Keep the gold per-location summary current in the versioned table
+    under ``target``; returns it."""
     reader = spark.readStream.schema(YELLOW).format("parquet").options(**ingest.ALL_FILES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -79,9 +80,10 @@ def gold_by_location_stream(spark: SparkSession, source: str, target: str, check
     ]
     # One state entry per location pair: a few partitions per core suffice.
     state_partitions = 2 * parallelism(spark)
-    aggregate.maintain_aggregate(silver, ["PickupLocationId", "DropLocationId"], measures, target, checkpoint,
+    summary = VersionedTable(spark, target)
+    aggregate.maintain_aggregate(silver, ["PickupLocationId", "DropLocationId"], measures, summary, checkpoint,
                                  state_partitions)
-    return spark.read.parquet(target)
+    return summary.read()
 
 
 def green_changes_stream_merge(spark: SparkSession, source: str, table: VersionedTable, checkpoint: str,
