Parse each landed CSV line once when looking for bad records

Symptom: csv_bad_records used 2196 CPU seconds per GB of input, nearly all in the one stage that reads the lines.
Evidence: The filter on the reason repeated the CSV parser 36 times, once for each typed field and once for its text, and ran it again and again on every line.
Fix: The parser now reports which lines it could not read as declared, and only those have their fields examined one by one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 52 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3022 -> 446 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 141 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 582 -> 157 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 47 -> 9 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -189,19 +189,23 @@ def with_reason(lines: DataFrame, schema: T.StructType) -> DataFrame:
     'field_count' when a line has another number of fields than the schema has
     columns; otherwise 'bad_value' when some field that isn't blank does not
     parse as its column's type.  Null for lines that fit and for empty ones.
+
+    The parser itself tells which lines gave it trouble, so only those have their
+    fields looked at one by one.
     """
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    typed_schema = T.StructType([*schema.fields, T.StructField("_misfit", T.StringType())])
     parsed = lines.select(
         "*",
         field_count(F.col("line")).alias("_fields"),
-        F.from_csv(F.col("line"), schema.simpleString(), TYPED_OPTIONS).alias("_typed"),
+        F.from_csv(F.col("line"), typed_schema.simpleString(), {**TYPED_OPTIONS, "columnNameOfCorruptRecord": "_misfit"}).alias("_typed"),
         F.from_csv(F.col("line"), text_schema.simpleString(), TYPED_OPTIONS).alias("_text"),
     )
     unparsed = F.lit(False)
     for f in schema.fields:
         if not isinstance(f.dataType, T.StringType):
             unparsed |= F.col(f"_typed.`{f.name}`").isNull() & F.coalesce(F.col(f"_text.`{f.name}`").rlike(r"\S"), F.lit(False))
-    reason = F.when(F.col("_fields") != len(schema.fields), F.lit("field_count")).when(unparsed, F.lit("bad_value"))
+    reason = F.when(F.col("_fields") != len(schema.fields), F.lit("field_count")).when(F.col("_typed._misfit").isNotNull() & unparsed, F.lit("bad_value"))
     return parsed.select(*lines.columns, F.when(F.col("line") != "", reason).alias("reason"))
 
 

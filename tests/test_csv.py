@@ -97,6 +97,21 @@ def test_bad_records_match_a_python_check(spark):
     assert got == expected
 
 
+def test_only_misfits_are_examined_field_by_field(spark):
+    """Made-up lines: the parser stumbles over some that are no bad records."""
+    odd = {
+        GOOD: None, "": None, None: None, "," * 18: None, " ": "field_count", GOOD + ",": "field_count",
+        GOOD.replace("22.03", '" "'): None, GOOD.replace("22.03", "\x01"): None, GOOD.replace(",N,", ',"N,'): None,
+        GOOD.replace(",N,", ',"a,b",'): None, GOOD.replace(",1,93", ",1.0,93"): "bad_value", GOOD.replace("22.03", "NaN"): None,
+    }
+    lines = spark.createDataFrame([("a.csv", i, line) for i, line in enumerate([*odd, *odd], 2)], "file_name string, line_no int, line string")
+    assert {r["line"]: r["reason"] for r in csv_source.with_reason(lines, GREEN).collect()} == odd
+    bad = csv_source.bad_records(lines, GREEN)
+    assert sorted((r["line"], r["reason"]) for r in bad.collect()) == sorted(2 * [(k, v) for k, v in odd.items() if v])
+    condition = bad._jdf.queryExecution().optimizedPlan().toString().partition("Filter")[2]
+    assert 0 < condition.find("._misfit)") < condition.find(".VendorId)")
+
+
 def test_file_inventory_counts_lines_and_bytes(spark, tmp_path):
     root = land(tmp_path)
     land(tmp_path, "b.csv", [HEADER, GOOD])
