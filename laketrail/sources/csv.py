Load CSV files by header without a text pattern for every number

Symptom: green_mixed_headers_load used 1071 CPU seconds per GB of input, most of them in the stage that turns the fields into typed values.
Evidence: Each number and time went through a regular expression that strips white space; in a trial run this alone took over half of that stage's time.
Fix: Numbers are cast directly, since such casts skip white space themselves, and times are trimmed by the plain trim function.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 540 -> 534 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 2300 -> 1619 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.28 -> 20.28 GB, longest task 37 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 657 -> 476 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 3.38 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -100,8 +100,11 @@ def _value(text: Column, kind: T.DataType) -> Column:
     """A field's text as ``kind``; white space around numbers and times goes."""
     if isinstance(kind, T.StringType):
         return text
-    bare = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.try_to_timestamp(bare, F.lit(TIMESTAMP_FORMAT)) if isinstance(kind, T.TimestampType) else bare.try_cast(kind)
+    if isinstance(kind, T.NumericType):
+        return text.try_cast(kind)  # casts to numbers skip white space themselves
+    if isinstance(kind, T.TimestampType):
+        return F.try_to_timestamp(F.btrim(text, F.lit(" \t\n\v\f\r")), F.lit(TIMESTAMP_FORMAT))
+    return F.regexp_replace(text, r"^\s+|\s+$", "").try_cast(kind)
 
 
 def read_csv_by_name(spark: SparkSession, path: str, schema: T.StructType, recursive: bool = True) -> DataFrame:

@@ -221,3 +221,19 @@ def test_columns_bind_to_each_files_own_header(spark, tmp_path):
         (1, "2025-01-02 03:04:05.000006", " A ", 1.5), (None, None, None, None), (2, None, None, 2.5), (3, None, None, None),
         (4, None, 'say "a, b"', None), (5, None, None, None),
     ], key=str)
+
+
+def test_white_space_around_numbers_and_times_goes_without_a_pattern(spark, tmp_path):
+    """Made-up values with white space and control characters around them."""
+    schema = T.StructType.fromDDL("n int, x double, at timestamp, note string")
+    moment = "2025-01-02 03:04:05.000006"
+    blanks = ["", " ", "\t ", "\v\f", " \r"]
+    lines = [f"{a}7{b},{a}-1.5e1{b},{a}{moment}{b},{a}N{b}" for a in blanks[:-1] for b in blanks]
+    lines += [" , ,\t,", "7 7,1.5 x,2025-01-02,N", "7.5,NaN, 03:04:05 ,N"]
+    found = csv_source.read_csv_by_name(spark, land(tmp_path, lines=["n,x,at,note", *lines]), schema)
+    rows = found.select("n", "x", F.col("at").cast("string"), "note").collect()
+    assert sorted(r["note"] for r in rows if r["at"]) == sorted(f"{a}N{b}" for a in blanks[:-1] for b in blanks)
+    assert {tuple(r)[:3] for r in rows if r["at"]} == {(7, -15.0, moment)}
+    assert sorted(str(tuple(r)) for r in rows if not r["at"]) == sorted(
+        ["(None, None, None, None)", "(None, None, None, 'N')", "(None, nan, None, 'N')"])
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
